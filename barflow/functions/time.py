@@ -9,7 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00:00 as TIMESTAMP_NTZ."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c) -> Column:
@@ -28,7 +32,7 @@ def add_minutes(ts, minutes) -> Column:
 
 def epoch_to_local(epoch_seconds, zone: str = "Asia/Kolkata") -> Column:
     """Epoch seconds (UTC) to the exchange's wall-clock time as TIMESTAMP_NTZ."""
-    utc_wall = F.timestamp_add("MICROSECOND", F.round(_col(epoch_seconds) * 1_000_000).cast("long"), EPOCH_NTZ)
+    utc_wall = F.timestamp_add("MICROSECOND", F.round(_col(epoch_seconds) * 1_000_000).cast("long"), epoch_ntz())
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
 
 

@@ -1,4 +1,4 @@
-"""The trade ledger: every signal followed through its ticks.
+"""The trade ledger: every signal followed through its price path.
 
 Stages, with d = +1 for BUY and -1 for SELL, and each price causing at most
 one transition:
@@ -18,13 +18,18 @@ when 0 < lots <= remaining; a position left with no lots takes no further
 events. Targets are rebased on the fill price. At the session stop an open
 position is squared off at the last price seen and an unfilled signal expires.
 
-Each stage's event is the *first* tick after the previous event that meets the
-stage's condition. That is a keyed minimum, so the ledger is built as five
-rounds of (join ticks to per-signal state, filter, min per signal). Minimums
+Each stage's event is the *first* price after the previous event that meets
+the stage's condition. That is a keyed minimum, so the ledger is built as five
+rounds of (join prices to per-signal state, filter, min per signal). Minimums
 aggregate partially on the map side, so a signal on a very busy instrument is
 reduced inside every input task instead of being gathered into one task, and
-redelivered copies of a tick cannot change a minimum. The per-signal state is
-one row per signal.
+redelivered copies of a tick cannot change a minimum. The per-signal state
+(one row per signal) is checkpointed between rounds.
+
+The price path is pluggable: :class:`TickPath` evaluates every tick once in
+(ts, seq) order; :class:`SampledPath` evaluates a price sampled once per step,
+where one price can hold over many steps. The rules are pluggable too
+(:class:`CurrentRules`, and the long-only legacy ladder in ``legacy``).
 """
 
 from __future__ import annotations
@@ -33,6 +38,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.levels import direction_sign, ladder_columns
+from barflow.functions.time import add_seconds
 from barflow.session import materialize
 
 KEY = ["config_id", "session_date"]
@@ -41,63 +47,133 @@ EVENT_COLUMNS = [
 ]
 EXIT_STAGES = ["exited_sl1", "exited_sl2", "exited_sl3", "exited_sl4"]
 TARGET_STAGES = ["t1_hit", "t2_hit", "t3_hit", "t4_hit"]
-TERMINAL_STAGES = EXIT_STAGES + ["t4_hit", "squared_off_stoptime", "expired_stoptime"]
+TERMINAL_STAGES = EXIT_STAGES + ["exited_sl", "t4_hit", "squared_off_stoptime", "expired_stoptime"]
+
+SIGNAL_STATE_COLUMNS = (
+    KEY
+    + ["symbol", "direction", "signal_ts", "stop_ts", "trigger_price", "initial_stop", "entry_lots", "product_type"]
+    + [f"tgt{k}_lots" for k in range(1, 5)]
+    + [f"t{k}_percent" for k in range(1, 5)]
+    + [f"sl{k}_points" for k in range(1, 5)]
+)
+
+
+def _window_days(from_ts: str, to_ts: str) -> Column:
+    """Dates touched by [from_ts, to_ts): one, or two for an overnight window."""
+    return F.explode(F.sequence(F.to_date(from_ts), F.to_date(F.col(to_ts) - F.expr("INTERVAL 1 MICROSECOND"))))
+
 
+class TickPath:
+    """Every valid tick once, in (ts, seq) order. ``ticks``: symbol, ts, seq, ltp."""
 
-def _after(prev_ts: Column, prev_seq: Column) -> Column:
-    """Strictly after the previous event in (ts, seq) order."""
-    return (F.col("ts") > prev_ts) | ((F.col("ts") == prev_ts) & (F.col("seq") > prev_seq))
+    def __init__(self, ticks: DataFrame):
+        self.ticks = ticks.select("symbol", "ts", "seq", "ltp", F.to_date("ts").alias("_d"))
 
+    def _armed(self, state: DataFrame) -> DataFrame:
+        # Equi-join on (symbol, date) then the range predicate, so no symbol is
+        # paired with every signal of every day.
+        days = state.withColumn("_d", _window_days("from_ts", "stop_ts"))
+        return self.ticks.join(days, ["symbol", "_d"]).where(
+            (F.col("ts") >= F.col("from_ts")) & (F.col("ts") < F.col("stop_ts"))
+        )
+
+    def first_and_last(self, state: DataFrame, crossed: Column) -> DataFrame:
+        """Per key: the first price meeting ``crossed`` and the last price, from
+        ``from_ts`` (inclusive) to ``stop_ts``."""
+        armed = self._armed(state)
+        point = F.struct("ts", "seq", "ltp")
+        return armed.groupBy(*KEY).agg(F.min(F.when(crossed, point)).alias("entry"), F.max(point).alias("last"))
+
+    def first_after(self, state: DataFrame, is_stop: Column, is_target: Column, name: str) -> DataFrame:
+        """Per key: the first price strictly after (from_ts, from_seq) meeting the
+        stop or target condition, flagged ``is_stop``."""
+        armed = self._armed(state)
+        after = (F.col("ts") > F.col("from_ts")) | ((F.col("ts") == F.col("from_ts")) & (F.col("seq") > F.col("from_seq")))
+        hit = F.struct("ts", "seq", "ltp", is_stop.alias("is_stop"))
+        return armed.where(after).groupBy(*KEY).agg(F.min(F.when(is_stop | is_target, hit)).alias(name))
 
-def _armed(ticks: DataFrame, state: DataFrame) -> DataFrame:
-    """Ticks of each state row's symbol inside [from_ts, stop_ts).
 
-    The state is expanded to the dates its window covers (one, or two for an
-    overnight session) so the join has an equi-key on (symbol, date) and no
-    symbol is paired with every signal.
+class SampledPath:
+    """A price sampled every ``step`` seconds, repeated while no tick arrives.
+
+    ``runs``: symbol, run_start, run_end, ltp — the price holds at sample points
+    run_start, run_start + step, ... < run_end (see ``sampling.price_runs``).
+    A run is one row however long it lasts, so the work grows with the number
+    of price changes, not with the number of sample points.
     """
-    days = state.withColumn(
-        "_d", F.explode(F.sequence(F.to_date("from_ts"), F.to_date(F.col("stop_ts") - F.expr("INTERVAL 1 MICROSECOND"))))
-    )
-    t = ticks.select("symbol", "ts", "seq", "ltp", F.to_date("ts").alias("_d"))
-    return t.join(days, ["symbol", "_d"]).where((F.col("ts") >= F.col("from_ts")) & (F.col("ts") < F.col("stop_ts")))
 
+    def __init__(self, runs: DataFrame, step: int = 1):
+        self.runs = runs
+        self.step = step
 
-def _tick(ts="ts", seq="seq", ltp="ltp") -> Column:
-    return F.struct(F.col(ts).alias("ts"), F.col(seq).alias("seq"), F.col(ltp).alias("ltp"))
+    def _ceil(self, ts: Column) -> Column:
+        micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+        unit = self.step * 1_000_000
+        up = F.ceil(micros / F.lit(unit)).cast("long") * unit
+        return F.timestamp_add("MICROSECOND", up, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
+    def _armed(self, state: DataFrame, lower: Column) -> DataFrame:
+        days = state.withColumn("_lower", lower).withColumn("_d", _window_days("_lower", "stop_ts"))
+        runs = self.runs.withColumn(
+            "_d", F.explode(F.sequence(F.to_date("run_start"), F.to_date(F.col("run_end") - F.expr("INTERVAL 1 MICROSECOND"))))
+        )
+        j = runs.join(days, ["symbol", "_d"])
+        # The earliest sample point of this run at or after the lower bound,
+        # and the last one before the run ends and before the stop.
+        first_pt = F.greatest(F.col("run_start"), F.col("_lower"))
+        last_pt = F.least(
+            F.timestamp_add("SECOND", F.lit(-self.step), F.col("run_end")),
+            F.timestamp_add("SECOND", F.lit(-self.step), self._ceil(F.col("stop_ts"))),
+        )
+        return j.withColumn("_p", first_pt).withColumn("_q", last_pt).where(
+            (F.col("_p") < F.col("run_end")) & (F.col("_p") < F.col("stop_ts"))
+        ).dropDuplicates(KEY + ["run_start"])
 
-def _base(signals: DataFrame) -> DataFrame:
-    cols = (
-        KEY
-        + ["symbol", "direction", "signal_ts", "stop_ts", "trigger_price", "initial_stop", "entry_lots"]
-        + [f"tgt{k}_lots" for k in range(1, 5)]
-        + [f"t{k}_percent" for k in range(1, 5)]
-        + [f"sl{k}_points" for k in range(1, 5)]
-    )
-    return signals.select(*cols).withColumn("d", direction_sign())
-
-
-def entries_and_last(ticks: DataFrame, signals: DataFrame) -> DataFrame:
-    """Round one: per signal, the entry tick and the last armed tick."""
-    base = _base(signals)
-    state = base.select(*KEY, "symbol", "d", "trigger_price", "entry_lots", F.col("signal_ts").alias("from_ts"), "stop_ts")
-    armed = _armed(ticks, state)
-    crossed = (F.col("entry_lots") > 0) & (F.col("d") * F.col("ltp") >= F.col("d") * F.col("trigger_price"))
-    agg = armed.groupBy(*KEY).agg(
-        F.min(F.when(crossed, _tick())).alias("entry"),
-        F.max(_tick()).alias("last"),
-    )
-    return base.join(agg, KEY, "left")
+    def first_and_last(self, state: DataFrame, crossed: Column) -> DataFrame:
+        armed = self._armed(state, self._ceil(F.col("from_ts")))
+        first = F.struct(F.col("_p").alias("ts"), F.lit(0).cast("long").alias("seq"), F.col("ltp"))
+        last = F.struct(F.col("_q").alias("ts"), F.lit(0).cast("long").alias("seq"), F.col("ltp"))
+        return armed.groupBy(*KEY).agg(F.min(F.when(crossed, first)).alias("entry"), F.max(last).alias("last"))
+
+    def first_after(self, state: DataFrame, is_stop: Column, is_target: Column, name: str) -> DataFrame:
+        armed = self._armed(state, add_seconds(F.col("from_ts"), self.step))
+        hit = F.struct(F.col("_p").alias("ts"), F.lit(0).cast("long").alias("seq"), F.col("ltp"), is_stop.alias("is_stop"))
+        return armed.groupBy(*KEY).agg(F.min(F.when(is_stop | is_target, hit)).alias(name))
+
+
+class CurrentRules:
+    """Long and short; targets from the fill by percentage; stops per the table above."""
+
+    stop_labels = ["exited_sl1", "exited_sl2", "exited_sl3", "exited_sl4"]
+    emits_expiry = True
+
+    def direction(self) -> Column:
+        return direction_sign()
+
+    def trigger(self) -> Column:
+        return F.col("trigger_price")
 
+    def targets(self, price: Column) -> dict[str, Column]:
+        lad = ladder_columns(price, prefix="r")
+        return {k: v for k, v in lad.items() if k.startswith("rt")}
 
-def _stage_levels(filled: DataFrame) -> DataFrame:
+    def stops(self) -> list[Column]:
+        d = F.col("d")
+        return [
+            F.col("initial_stop"),
+            F.col("rt1") - d * F.col("sl2_points"),
+            F.col("rt2") - d * F.col("sl3_points"),
+            F.col("rt3") - d * F.col("sl4_points"),
+        ]
+
+    def squares_off(self) -> Column:
+        return F.lit(True)
+
+
+def _stage_levels(filled: DataFrame, rules) -> DataFrame:
     """Per filled signal, each stage's stop, target, target guard and lots."""
-    lad = ladder_columns(F.col("entry.ltp"), prefix="r")
-    out = filled.withColumns(lad)
-    d = F.col("d")
-    stops = [F.col("initial_stop"), F.col("rt1") - d * F.col("sl2_points"),
-             F.col("rt2") - d * F.col("sl3_points"), F.col("rt3") - d * F.col("sl4_points")]
+    out = filled.withColumns(rules.targets(F.col("entry.ltp")))
+    stops = rules.stops()
     rem = [F.col("entry_lots")]
     for k in range(1, 4):
         rem.append(rem[-1] - F.col(f"tgt{k}_lots"))
@@ -114,41 +190,35 @@ def _stage_levels(filled: DataFrame) -> DataFrame:
     return out.withColumns(cols)
 
 
-def _next_event(ticks: DataFrame, state: DataFrame, k: int) -> DataFrame:
-    """Round k+1: the first tick after the previous event meeting stage k's
-    stop or (guarded) target condition. ``state`` has KEY, symbol, d,
-    prev (struct ts, seq), stop_ts and the stage columns."""
-    s = state.select(
-        *KEY, "symbol", "d", "stop_ts",
-        F.col("prev.ts").alias("from_ts"), F.col("prev.seq").alias("from_seq"),
-        F.col(f"stop{k}").alias("_stop"), F.col(f"rt{k}").alias("_target"), F.col(f"guard{k}").alias("_guard"),
-    )
-    armed = _armed(ticks, s).where(_after(F.col("from_ts"), F.col("from_seq")))
-    d = F.col("d")
-    is_stop = d * F.col("ltp") <= d * F.col("_stop")
-    is_target = F.col("_guard") & (d * F.col("ltp") >= d * F.col("_target"))
-    hit = F.struct("ts", "seq", "ltp", is_stop.alias("is_stop"))
-    return armed.groupBy(*KEY).agg(F.min(F.when(is_stop | is_target, hit)).alias(f"e{k}"))
-
-
-def trade_events(ticks: DataFrame, signals: DataFrame) -> DataFrame:
+def trade_events(path, signals: DataFrame, rules=None) -> DataFrame:
     """The ordered ledger of entries, target exits, stop exits, square-offs and
     expiries, one row per event, numbered from 1 within each signal.
 
-    ``ticks``: valid ticks (symbol, ts, seq, ltp); copies are harmless.
-    ``signals``: first_signals output (levels, settings and stop_ts).
-
-    Each round's per-signal result is checkpointed: it is one row per signal,
-    and storing it keeps every later round's plan a join against a leaf.
+    ``path``: a :class:`TickPath` or :class:`SampledPath`. ``signals``: one row
+    per (config_id, session_date) with the signal, its stop_ts and the
+    configuration's settings columns.
     """
-    round1 = materialize(entries_and_last(ticks, materialize(signals)))
-    filled = _stage_levels(round1.where(F.col("entry").isNotNull()))
+    rules = rules or CurrentRules()
+    base = materialize(signals.select(*SIGNAL_STATE_COLUMNS).withColumn("d", rules.direction()).withColumn(
+        "trigger_price", rules.trigger()
+    ))
+    d = F.col("d")
+    crossed = (F.col("entry_lots") > 0) & (d * F.col("ltp") >= d * F.col("trigger_price"))
+    start = base.select(*KEY, "symbol", "d", "trigger_price", "entry_lots", F.col("signal_ts").alias("from_ts"), "stop_ts")
+    round1 = materialize(base.join(path.first_and_last(start, crossed), KEY, "left"))
+    filled = _stage_levels(round1.where(F.col("entry").isNotNull()), rules)
 
     prev = filled.select(*KEY, F.struct("entry.ts", "entry.seq").alias("prev"))
     found = []
     for k in range(1, 5):
-        alive = filled.join(prev.where(F.col("prev").isNotNull()), KEY).where(F.col(f"rem_before{k}") > 0)
-        hit = materialize(_next_event(ticks, alive, k))
+        alive = filled.join(prev, KEY).where(F.col(f"rem_before{k}") > 0)
+        state = alive.select(
+            *KEY, "symbol", "d", "stop_ts", F.col("prev.ts").alias("from_ts"), F.col("prev.seq").alias("from_seq"),
+            F.col(f"stop{k}").alias("_stop"), F.col(f"rt{k}").alias("_target"), F.col(f"guard{k}").alias("_guard"),
+        )
+        is_stop = d * F.col("ltp") <= d * F.col("_stop")
+        is_target = F.col("_guard") & (d * F.col("ltp") >= d * F.col("_target"))
+        hit = materialize(path.first_after(state, is_stop, is_target, f"e{k}"))
         found.append(hit)
         prev = hit.where(~F.col(f"e{k}.is_stop")).select(
             *KEY, F.struct(F.col(f"e{k}.ts").alias("ts"), F.col(f"e{k}.seq").alias("seq")).alias("prev")
@@ -156,54 +226,43 @@ def trade_events(ticks: DataFrame, signals: DataFrame) -> DataFrame:
     state = filled
     for hit in found:
         state = state.join(hit, KEY, "left")
-    return _assemble(round1, state)
+    return _assemble(round1, state, rules)
 
 
-def _assemble(round1: DataFrame, state: DataFrame) -> DataFrame:
+def _assemble(round1: DataFrame, state: DataFrame, rules) -> DataFrame:
     """Turn per-signal stage results into ordered event rows."""
-    d = F.col("d")
     events = [
         F.struct(
-            F.lit(0).alias("order"), F.col("entry.ts").alias("ts"), F.lit("in_position").alias("stage"),
-            F.col("entry.ltp").alias("price"), F.col("entry_lots").alias("lots"),
-            F.col("entry_lots").alias("remaining_lots"),
+            F.col("entry.ts").alias("ts"), F.lit("in_position").alias("stage"),
+            F.col("entry.ltp").alias("price"), F.col("entry_lots").cast("long").alias("lots"),
+            F.col("entry_lots").cast("long").alias("remaining_lots"),
         )
     ]
-    reached = F.lit(True)
+    open_lots = F.col("entry_lots")
+    terminal = F.lit(False)
     for k in range(1, 5):
         e = F.col(f"e{k}")
-        fired = reached & e.isNotNull()
         is_stop = e["is_stop"]
         rem_before = F.col(f"rem_before{k}")
         lots = F.when(is_stop, rem_before).otherwise(F.col(f"close{k}"))
+        left = F.when(is_stop, F.lit(0)).otherwise(rem_before - lots)
         events.append(
             F.when(
-                fired,
+                e.isNotNull(),
                 F.struct(
-                    F.lit(k).alias("order"), e["ts"].alias("ts"),
-                    F.when(is_stop, F.lit(f"exited_sl{k}")).otherwise(F.lit(f"t{k}_hit")).alias("stage"),
-                    e["ltp"].alias("price"), lots.cast("long").alias("lots"),
-                    F.when(is_stop, F.lit(0)).otherwise(rem_before - lots).cast("long").alias("remaining_lots"),
+                    e["ts"].alias("ts"),
+                    F.when(is_stop, F.lit(rules.stop_labels[k - 1])).otherwise(F.lit(f"t{k}_hit")).alias("stage"),
+                    e["ltp"].alias("price"), lots.cast("long").alias("lots"), left.cast("long").alias("remaining_lots"),
                 ),
             )
         )
-        reached = fired & ~is_stop
-    # Lots still open after the last stage event, for the square-off.
-    open_lots = F.lit(None).cast("long")
-    for k in range(4, 0, -1):
-        e = F.col(f"e{k}")
-        open_lots = F.when(
-            open_lots.isNotNull(), open_lots
-        ).when(e.isNotNull(), F.when(e["is_stop"] | F.lit(k == 4), F.lit(0)).otherwise(F.col(f"rem_before{k}") - F.col(f"close{k}")))
-    open_lots = F.coalesce(open_lots, F.col("entry_lots"))
-    terminal = F.col("e4").isNotNull()
-    for k in range(1, 5):
-        terminal = terminal | F.coalesce(F.col(f"e{k}.is_stop"), F.lit(False))
+        open_lots = F.when(e.isNotNull(), left).otherwise(open_lots)
+        terminal = terminal | F.coalesce(is_stop, F.lit(False)) | (F.lit(k == 4) & e.isNotNull())
     events.append(
         F.when(
-            ~terminal & (open_lots > 0),
+            ~terminal & (open_lots > 0) & rules.squares_off(),
             F.struct(
-                F.lit(5).alias("order"), F.col("stop_ts").alias("ts"), F.lit("squared_off_stoptime").alias("stage"),
+                F.col("stop_ts").alias("ts"), F.lit("squared_off_stoptime").alias("stage"),
                 F.col("last.ltp").alias("price"), open_lots.cast("long").alias("lots"),
                 F.lit(0).cast("long").alias("remaining_lots"),
             ),
@@ -212,18 +271,21 @@ def _assemble(round1: DataFrame, state: DataFrame) -> DataFrame:
     filled_rows = state.select(
         *KEY, "symbol", "direction", F.filter(F.array(*events), lambda x: x.isNotNull()).alias("events")
     )
-    expired = round1.where(F.col("entry").isNull()).select(
-        *KEY, "symbol", "direction",
-        F.array(
-            F.struct(
-                F.lit(6).alias("order"), F.col("stop_ts").alias("ts"), F.lit("expired_stoptime").alias("stage"),
-                F.lit(None).cast("double").alias("price"), F.col("entry_lots").cast("long").alias("lots"),
-                F.col("entry_lots").cast("long").alias("remaining_lots"),
-            )
-        ).alias("events"),
-    )
-    rows = filled_rows.unionByName(expired).select(*KEY, "symbol", "direction", F.posexplode("events").alias("pos", "ev"))
-    return rows.select(
+    rows = filled_rows
+    if rules.emits_expiry:
+        expired = round1.where(F.col("entry").isNull()).select(
+            *KEY, "symbol", "direction",
+            F.array(
+                F.struct(
+                    F.col("stop_ts").alias("ts"), F.lit("expired_stoptime").alias("stage"),
+                    F.lit(None).cast("double").alias("price"), F.col("entry_lots").cast("long").alias("lots"),
+                    F.col("entry_lots").cast("long").alias("remaining_lots"),
+                )
+            ).alias("events"),
+        )
+        rows = rows.unionByName(expired)
+    exploded = rows.select(*KEY, "symbol", "direction", F.posexplode("events").alias("pos", "ev"))
+    return exploded.select(
         *KEY, (F.col("pos") + 1).cast("int").alias("event_no"), "symbol", "ev.ts", "ev.stage", "direction",
         "ev.price", "ev.lots", "ev.remaining_lots",
     )

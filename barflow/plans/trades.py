@@ -12,7 +12,7 @@ from barflow.sources.ticks import valid_ticks
 
 
 def ledger_events(spark: SparkSession, root: str) -> DataFrame:
-    return ledger.trade_events(valid_ticks(tables.messages(spark, root)), signals_full(spark, root))
+    return ledger.trade_events(ledger.TickPath(valid_ticks(tables.messages(spark, root))), signals_full(spark, root))
 
 
 def trade_ledger(spark: SparkSession, root: str) -> DataFrame:
