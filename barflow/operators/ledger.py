@@ -93,6 +93,25 @@ class TickPath:
         return armed.where(after).groupBy(*KEY).agg(F.min(F.when(is_stop | is_target, hit)).alias(name))
 
 
+class ConfigPath:
+    """Ticks already assigned to configurations (config_id, ts, seq, ltp), e.g.
+    the in-session ticks of each configuration. Windows are open-ended across
+    days, so the join is on config_id with the range as a filter; a busy
+    configuration's partition is split by adaptive skew handling and every
+    split is reduced by the partial minimum."""
+
+    def __init__(self, ticks: DataFrame):
+        self.ticks = ticks.select("config_id", "ts", "seq", "ltp")
+
+    def _armed(self, state: DataFrame) -> DataFrame:
+        return self.ticks.join(state.drop("symbol"), "config_id").where(
+            (F.col("ts") >= F.col("from_ts")) & (F.col("ts") < F.col("stop_ts"))
+        )
+
+    first_and_last = TickPath.first_and_last
+    first_after = TickPath.first_after
+
+
 class SampledPath:
     """A price sampled every ``step`` seconds, repeated while no tick arrives.
 
@@ -150,9 +169,6 @@ class CurrentRules:
     def direction(self) -> Column:
         return direction_sign()
 
-    def trigger(self) -> Column:
-        return F.col("trigger_price")
-
     def targets(self, price: Column) -> dict[str, Column]:
         lad = ladder_columns(price, prefix="r")
         return {k: v for k, v in lad.items() if k.startswith("rt")}
@@ -169,6 +185,10 @@ class CurrentRules:
     def squares_off(self) -> Column:
         return F.lit(True)
 
+    def exit_until(self) -> Column:
+        """End of the window in which an open position is watched."""
+        return F.col("stop_ts")
+
 
 def _stage_levels(filled: DataFrame, rules) -> DataFrame:
     """Per filled signal, each stage's stop, target, target guard and lots."""
@@ -199,9 +219,7 @@ def trade_events(path, signals: DataFrame, rules=None) -> DataFrame:
     configuration's settings columns.
     """
     rules = rules or CurrentRules()
-    base = materialize(signals.select(*SIGNAL_STATE_COLUMNS).withColumn("d", rules.direction()).withColumn(
-        "trigger_price", rules.trigger()
-    ))
+    base = materialize(signals.select(*SIGNAL_STATE_COLUMNS).withColumn("d", rules.direction()))
     d = F.col("d")
     crossed = (F.col("entry_lots") > 0) & (d * F.col("ltp") >= d * F.col("trigger_price"))
     start = base.select(*KEY, "symbol", "d", "trigger_price", "entry_lots", F.col("signal_ts").alias("from_ts"), "stop_ts")
@@ -213,7 +231,8 @@ def trade_events(path, signals: DataFrame, rules=None) -> DataFrame:
     for k in range(1, 5):
         alive = filled.join(prev, KEY).where(F.col(f"rem_before{k}") > 0)
         state = alive.select(
-            *KEY, "symbol", "d", "stop_ts", F.col("prev.ts").alias("from_ts"), F.col("prev.seq").alias("from_seq"),
+            *KEY, "symbol", "d", rules.exit_until().alias("stop_ts"),
+            F.col("prev.ts").alias("from_ts"), F.col("prev.seq").alias("from_seq"),
             F.col(f"stop{k}").alias("_stop"), F.col(f"rt{k}").alias("_target"), F.col(f"guard{k}").alias("_guard"),
         )
         is_stop = d * F.col("ltp") <= d * F.col("_stop")

@@ -73,3 +73,16 @@ def bars_asof(spark: SparkSession, root: str) -> DataFrame:
 def first_bar_seen(spark: SparkSession, root: str) -> DataFrame:
     """The bar each configuration observes at its session's first check."""
     return first_bar_seen_op(bars_asof(spark, root))
+
+
+def banded_targets(spark: SparkSession, root: str) -> DataFrame:
+    """First-target percentage by price band for non-option configurations:
+    1 up to 2000, 0.5 up to 5000, 0.25 above; and the first target it gives."""
+    sig = signals_full(spark, root).where(F.col("market") != "IO")
+    tp = F.col("trigger_price")
+    band = F.when(tp <= 2000, F.lit(1.0)).when(tp <= 5000, F.lit(0.5)).otherwise(F.lit(0.25))
+    d = F.when(F.col("direction") == "BUY", F.lit(1)).otherwise(F.lit(-1))
+    return sig.select(
+        "config_id", "session_date", "trigger_price", band.alias("band_percent"),
+        (tp + d * (tp * band / F.lit(100))).alias("t1"),
+    )

@@ -1,21 +1,196 @@
-"""Trade jobs: the ledger and its views (entries, exits, square-offs, expiries)."""
+"""Trade jobs: the ledger and its views (entries, exits, square-offs, expiries),
+order requests, the sampled-price ledger and the audit journal."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.functions.levels import direction_sign, ladder_columns
 from barflow.operators import ledger
+from barflow.operators.orders import order_intents as intents_op
+from barflow.operators.positions import stage_counts as stage_counts_op
+from barflow.operators.ranking import rank_within
+from barflow.operators.sampling import price_runs
 from barflow.plans import tables
-from barflow.plans.signals import signals_full
-from barflow.sources.ticks import valid_ticks
+from barflow.plans.signals import first_bar_seen, signals_full
+from barflow.session import scratch_table_path
+from barflow.sources.ticks import distinct_ticks, valid_ticks
 
+KEY = ledger.KEY
 
-def ledger_events(spark: SparkSession, root: str) -> DataFrame:
-    return ledger.trade_events(ledger.TickPath(valid_ticks(tables.messages(spark, root))), signals_full(spark, root))
+
+def tick_path(spark: SparkSession, root: str) -> ledger.TickPath:
+    return ledger.TickPath(valid_ticks(tables.messages(spark, root)))
+
+
+def ledger_events(spark: SparkSession, root: str, signals: DataFrame | None = None) -> DataFrame:
+    return ledger.trade_events(tick_path(spark, root), signals if signals is not None else signals_full(spark, root))
 
 
 def trade_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Every signal followed through the ticks: entries, target and stop exits,
     square-offs and expiries, with lots and stage after each event."""
     return ledger_events(spark, root).select(*ledger.EVENT_COLUMNS)
+
+
+def armed_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Each signal's valid ticks from its signal time up to its session stop,
+    numbered by (ts, seq)."""
+    sig = signals_full(spark, root).select(*KEY, "symbol", "signal_ts", "stop_ts")
+    ticks = distinct_ticks(tables.messages(spark, root)).select("symbol", "ts", "seq", "ltp", F.to_date("ts").alias("_d"))
+    days = sig.withColumn("_d", ledger._window_days("signal_ts", "stop_ts"))
+    armed = ticks.join(days, ["symbol", "_d"]).where((F.col("ts") >= F.col("signal_ts")) & (F.col("ts") < F.col("stop_ts")))
+    return rank_within(armed.select(*KEY, "seq", "ts", "ltp"), KEY).select(*KEY, "n", "seq", "ts", "ltp")
+
+
+def entry_fills(spark: SparkSession, root: str) -> DataFrame:
+    """The first armed tick crossing each signal's trigger, with its price."""
+    sig = signals_full(spark, root)
+    path = tick_path(spark, root)
+    d = direction_sign()
+    start = sig.select(
+        *KEY, "symbol", "trigger_price", "entry_lots", d.alias("d"), F.col("signal_ts").alias("from_ts"), "stop_ts"
+    )
+    crossed = (F.col("entry_lots") > 0) & (F.col("d") * F.col("ltp") >= F.col("d") * F.col("trigger_price"))
+    found = path.first_and_last(start, crossed).where(F.col("entry").isNotNull())
+    return found.join(sig.select(*KEY, "entry_lots"), KEY).select(
+        *KEY, F.col("entry.ts").alias("entry_ts"), F.col("entry.seq").alias("seq"),
+        F.col("entry.ltp").alias("fill_price"), F.col("entry_lots").cast("long").alias("lots"),
+    )
+
+
+def _events_with_fill(spark: SparkSession, root: str):
+    sig = signals_full(spark, root)
+    ev = ledger_events(spark, root, sig)
+    fills = ev.where(F.col("stage") == "in_position").select(*KEY, F.col("price").alias("entry_price"))
+    return sig, ev, fills
+
+
+def stop_exits(spark: SparkSession, root: str) -> DataFrame:
+    """Stop-loss exits with the stop level that was active."""
+    sig, ev, fills = _events_with_fill(spark, root)
+    stops = ev.where(F.col("stage").isin(*ledger.EXIT_STAGES))
+    j = stops.join(fills, KEY).join(
+        sig.select(*KEY, "initial_stop", *[f"t{k}_percent" for k in range(1, 5)], *[f"sl{k}_points" for k in range(1, 5)]),
+        KEY,
+    )
+    lad = ladder_columns(F.col("entry_price"), prefix="r")
+    j = j.withColumns({k: v for k, v in lad.items() if k.startswith("rt")})
+    d = direction_sign()
+    level = (
+        F.when(F.col("stage") == "exited_sl1", F.col("initial_stop"))
+        .when(F.col("stage") == "exited_sl2", F.col("rt1") - d * F.col("sl2_points"))
+        .when(F.col("stage") == "exited_sl3", F.col("rt2") - d * F.col("sl3_points"))
+        .otherwise(F.col("rt3") - d * F.col("sl4_points"))
+    )
+    return j.select(*KEY, "ts", "stage", "price", level.alias("stop_level"), "lots")
+
+
+def partial_exits(spark: SparkSession, root: str) -> DataFrame:
+    """Target exits at T1 to T3, each closing its step's lots."""
+    ev = ledger_events(spark, root)
+    return ev.where(F.col("stage").isin("t1_hit", "t2_hit", "t3_hit")).select(
+        *KEY, "stage", "ts", "price", "lots", "remaining_lots"
+    )
+
+
+def final_exits(spark: SparkSession, root: str) -> DataFrame:
+    """Exits at T4, closing everything left."""
+    ev = ledger_events(spark, root)
+    return ev.where(F.col("stage") == "t4_hit").select(*KEY, "ts", "price", "lots")
+
+
+def square_offs(spark: SparkSession, root: str) -> DataFrame:
+    """Positions still open at the session stop, closed at the last price seen."""
+    ev = ledger_events(spark, root)
+    return ev.where(F.col("stage") == "squared_off_stoptime").select(*KEY, "ts", "price", "lots")
+
+
+def expired_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Signals never filled before their session stop."""
+    sig = signals_full(spark, root)
+    ev = ledger_events(spark, root, sig)
+    exp = ev.where(F.col("stage") == "expired_stoptime").select(*KEY, "ts")
+    return exp.join(sig.select(*KEY, "direction", "trigger_price"), KEY).select(
+        *KEY, "ts", "direction", "trigger_price"
+    )
+
+
+def rebased_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Each filled position's ladder recomputed from its fill price."""
+    sig, _, fills = _events_with_fill(spark, root)
+    j = fills.join(sig, KEY)
+    return j.withColumns(ladder_columns(F.col("entry_price"))).select(
+        *KEY, "entry_price", "initial_stop", "t1", "t2", "t3", "t4", "sl1", "sl2", "sl3", "sl4"
+    )
+
+
+def order_intents(spark: SparkSession, root: str) -> DataFrame:
+    """A flat market-order request for every entry and exit of the ledger."""
+    return intents_op(ledger_events(spark, root), tables.settings(spark, root))
+
+
+def sampled_trade_ledger(spark: SparkSession, root: str, step: int = 1) -> DataFrame:
+    """The ledger run on prices sampled once per step, as a polling process
+    would see them: one held price can advance several stages on successive
+    samples."""
+    runs = price_runs(valid_ticks(tables.messages(spark, root)), step)
+    ev = ledger.trade_events(ledger.SampledPath(runs, step), signals_full(spark, root))
+    return ev.select(*KEY, "event_no", "ts", "stage", "price", "lots", "remaining_lots")
+
+
+def stage_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per session date: signals, buys and how the signals ended."""
+    sig = signals_full(spark, root)
+    return stage_counts_op(sig, ledger_events(spark, root, sig))
+
+
+JOURNAL_COLUMNS = ["ts", "config_id", "session_date", "kind", "symbol", "price", "lots", "message"]
+
+
+def journal_records(spark: SparkSession, root: str) -> DataFrame:
+    """First-bar, signal and ledger records in the journal's shape."""
+    sig = signals_full(spark, root)
+    ev = ledger_events(spark, root, sig)
+    cfg_symbol = sig.select(*KEY, "symbol")
+    first = first_bar_seen(spark, root).join(cfg_symbol, KEY, "left").select(
+        F.col("observed_ts").alias("ts"), *KEY, F.lit("first_bar").alias("kind"), "symbol",
+        F.col("close").alias("price"), F.lit(None).cast("long").alias("lots"),
+        F.format_string("first bar %s O %.2f H %.2f L %.2f C %.2f (%s)", F.col("bar_ts").cast("string"),
+                        "open", "high", "low", "close", "color").alias("message"),
+    )
+    signals = sig.select(
+        F.col("signal_ts").alias("ts"), *KEY, F.lit("signal").alias("kind"), "symbol",
+        F.col("trigger_price").alias("price"), F.lit(None).cast("long").alias("lots"),
+        F.format_string("%s signal on bar %s: trigger %.2f stop %.2f T1 %.2f T2 %.2f T3 %.2f T4 %.2f",
+                        "direction", F.col("bar_ts").cast("string"), "trigger_price", "initial_stop",
+                        "t1", "t2", "t3", "t4").alias("message"),
+    )
+    events = ev.select(
+        "ts", *KEY, F.col("stage").alias("kind"), "symbol", "price", "lots",
+        F.format_string("%s %s lots %d remaining %d", "stage", F.coalesce(F.format_number("price", 2), F.lit("-")),
+                        F.coalesce("lots", F.lit(0)), F.coalesce("remaining_lots", F.lit(0))).alias("message"),
+    )
+    return first.unionByName(signals).unionByName(events).select(*JOURNAL_COLUMNS)
+
+
+def append_journal(records: DataFrame, path: str) -> None:
+    """Append records not yet in the journal at ``path`` (partitioned by
+    session_date); earlier records are never rewritten."""
+    from barflow.sources.paths import path_exists
+
+    spark = records.sparkSession
+    keys = ["config_id", "session_date", "kind", "ts"]
+    new = records
+    if path_exists(spark, path):
+        have = spark.read.parquet(path).select(*keys)
+        new = records.join(have, keys, "left_anti")
+    new.write.mode("append").partitionBy("session_date").parquet(path)
+
+
+def trade_journal(spark: SparkSession, root: str, journal_path: str | None = None) -> DataFrame:
+    """Append the run's journal records and return the journal as read back."""
+    path = journal_path or scratch_table_path(spark, "trade-journal")
+    append_journal(journal_records(spark, root), path)
+    return spark.read.parquet(path).select(*JOURNAL_COLUMNS)
