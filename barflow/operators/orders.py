@@ -67,16 +67,16 @@ def order_lookup(changes: DataFrame, entries: DataFrame) -> DataFrame:
     snapshots = orders.select("snapshot_id", "taken_at").distinct()
     at = _latest_snapshot_at(changes.select("seq", F.col("changed_at").alias("at")), snapshots)
     keyed = orders.select(
-        "snapshot_id", "book_pos", "id", "alt_id", "status", F.explode(F.array_distinct(F.array("id", "alt_id"))).alias("match_id")
+        F.col("snapshot_id").alias("m_snapshot_id"), "book_pos", "id", "alt_id", "status",
+        F.explode(F.array_distinct(F.array("id", "alt_id"))).alias("match_id"),
     ).where(F.col("match_id").isNotNull())
     req = changes.select("seq", "order_id").join(at, "seq", "left")
-    matched = req.join(
-        keyed, (req.snapshot_id == keyed.snapshot_id) & (req.order_id == keyed.match_id), "left"
-    ).groupBy(req.seq, req.order_id).agg(
-        F.min_by(F.struct(keyed.snapshot_id, "book_pos", "id", "alt_id", "status"), keyed.book_pos).alias("m")
+    cond = (F.col("snapshot_id") == F.col("m_snapshot_id")) & (F.col("order_id") == F.col("match_id"))
+    matched = req.join(keyed, cond, "left").groupBy("seq", "order_id").agg(
+        F.min_by(F.struct("m_snapshot_id", "book_pos", "id", "alt_id", "status"), "book_pos").alias("m")
     )
     return matched.select(
-        "seq", "order_id", F.col("m.snapshot_id").alias("snapshot_id"), F.col("m.book_pos").alias("book_pos"),
+        "seq", "order_id", F.col("m.m_snapshot_id").alias("snapshot_id"), F.col("m.book_pos").alias("book_pos"),
         F.col("m.id").alias("found_id"), F.col("m.alt_id").alias("found_alt_id"), F.col("m.status").alias("status"),
     )
 

@@ -72,52 +72,61 @@ class PositionalRules(ops.LegacyRules):
         ).otherwise(F.col("stop_ts"))
 
 
+def _taken_keys(summary: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Walk each configuration's signals in date order and keep the ones taken.
+
+    ``summary``: one row per signal (config_id, session_date, block_date), where
+    block_date is the last date its trade occupies. ``blocked``: config_id,
+    blocked_until for configurations held by a carried position. A signal is
+    taken when its date is after the block date of the last taken one. Each
+    group is one configuration's signals (at most one per session date), so
+    the group grows with the calendar, never with the tick volume.
+    """
+    schema = "config_id string, session_date date"
+    rows = summary.join(blocked, "config_id", "left")
+
+    def walk(pdf):
+        import pandas as pd
+
+        pdf = pdf.sort_values("session_date")
+        until = pdf["blocked_until"].iloc[0]
+        keep = []
+        for day, block in zip(pdf["session_date"], pdf["block_date"]):
+            if until is None or pd.isna(until) or day > until:
+                keep.append(day)
+                until = block
+        return pd.DataFrame({"config_id": pdf["config_id"].iloc[0], "session_date": keep})
+
+    return rows.groupBy("config_id").applyInPandas(walk, schema)
+
+
 def positional_ledger(spark: SparkSession, root: str, signals: DataFrame, blocked: DataFrame | None = None) -> DataFrame:
     """Follow legacy signals where a positional trade carries across days.
 
     A configuration holds at most one trade at a time: an open trade blocks
-    new signals and an exit blocks the rest of its day. Each round takes every
-    configuration's next eligible signal and runs the ledger for all of them at
-    once over the configuration's in-session ticks; rounds repeat until no
-    configuration has a signal left, so the number of rounds is the largest
-    number of trades of one configuration, not the number of configurations.
-    ``blocked`` (config_id, blocked_until DATE) holds configurations that may
-    not signal up to and including that date.
+    new signals and an exit blocks the rest of its day. A trade's course
+    depends only on its own signal and the ticks after it, so the ledger runs
+    once for every signal at once over each configuration's in-session ticks;
+    then a walk over one summary row per signal picks the trades that are
+    actually taken. ``blocked`` (config_id, blocked_until DATE) holds
+    configurations that may not signal up to and including that date.
     """
     cfg = tables.settings(spark, root)
     path = ledger.ConfigPath(in_session_ticks(cfg, valid_ticks(tables.messages(spark, root))))
-    rules = PositionalRules()
     pending = materialize(signals)
-    until = blocked if blocked is not None else pending.select("config_id").limit(0).withColumn(
-        "blocked_until", F.lit(None).cast("date")
+    events = materialize(ledger.trade_events(path, pending, PositionalRules()))
+    last = events.groupBy(*KEY).agg(F.max_by(F.struct("ts", "stage", "remaining_lots"), "event_no").alias("e"))
+    done = F.col("e.stage").isin(*ledger.TERMINAL_STAGES) | (F.col("e.remaining_lots") == 0)
+    block_date = (
+        F.when(F.col("e").isNull(), F.col("session_date"))
+        .when(done, F.greatest(F.to_date("e.ts"), F.col("session_date")))
+        .otherwise(F.lit("9999-12-31").cast("date"))
     )
-    until = materialize(until)
-    rounds = []
-    while True:
-        eligible = pending.join(until, "config_id", "left").where(
-            F.col("blocked_until").isNull() | (F.col("session_date") > F.col("blocked_until"))
-        ).drop("blocked_until")
-        nxt = eligible.groupBy("config_id").agg(F.min("session_date").alias("session_date"))
-        picked = materialize(eligible.join(nxt, KEY))
-        if picked.isEmpty():
-            break
-        ev = materialize(ledger.trade_events(path, picked, rules))
-        rounds.append(ev)
-        last = ev.groupBy(*KEY).agg(F.max_by(F.struct("ts", "stage", "remaining_lots"), "event_no").alias("e"))
-        ended = picked.select(*KEY).join(last, KEY, "left")
-        done = F.col("e.stage").isin(*ledger.TERMINAL_STAGES) | (F.col("e.remaining_lots") == 0)
-        block_date = (
-            F.when(F.col("e").isNull(), F.col("session_date"))
-            .when(done, F.greatest(F.to_date("e.ts"), F.col("session_date")))
-            .otherwise(F.lit("9999-12-31").cast("date"))
-        )
-        until = materialize(ended.select("config_id", block_date.alias("blocked_until")))
-    if not rounds:
-        return ledger.trade_events(path, pending.limit(0), rules)
-    out = rounds[0]
-    for ev in rounds[1:]:
-        out = out.unionByName(ev)
-    return out
+    summary = pending.select(*KEY).join(last, KEY, "left").select(*KEY, block_date.alias("block_date"))
+    if blocked is None:
+        blocked = spark.createDataFrame([], "config_id string, blocked_until date")
+    taken = _taken_keys(summary, blocked)
+    return events.join(taken, KEY, "left_semi")
 
 
 def positional_trades(spark: SparkSession, root: str) -> DataFrame:
