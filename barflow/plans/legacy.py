@@ -88,14 +88,15 @@ def _taken_keys(summary: DataFrame, blocked: DataFrame) -> DataFrame:
     def walk(pdf):
         import pandas as pd
 
-        pdf = pdf.sort_values("session_date")
+        pdf = pdf.sort_values("session_date").reset_index(drop=True)
         until = pdf["blocked_until"].iloc[0]
         keep = []
         for day, block in zip(pdf["session_date"], pdf["block_date"]):
-            if until is None or pd.isna(until) or day > until:
-                keep.append(day)
+            taken = until is None or pd.isna(until) or day > until
+            keep.append(taken)
+            if taken:
                 until = block
-        return pd.DataFrame({"config_id": pdf["config_id"].iloc[0], "session_date": keep})
+        return pdf.loc[keep, ["config_id", "session_date"]]
 
     return rows.groupBy("config_id").applyInPandas(walk, schema)
 
