@@ -103,3 +103,51 @@ def time_buckets(spark: SparkSession, root: str, timeframe: int = DEFAULT_TIMEFR
     return ticks.select(
         "seq", "ts", bucket.alias("bucket_ts"), F.timestamp_add("MINUTE", F.lit(timeframe), bucket).alias("next_ts")
     )
+
+
+# Reference SQL (DuckDB) for the tick-built bars at the default timeframe of
+# five minutes, and the daily bars: first and last tick by (ts, seq).
+FIVE_MINUTE_BARS_SQL = """
+WITH t AS (
+  SELECT DISTINCT seq, symbol, ltp, ts, qty FROM tick_messages
+  WHERE symbol IS NOT NULL AND ltp IS NOT NULL AND ltp > 0
+), b AS (
+  SELECT *, date_trunc('hour', ts) + to_minutes(CAST(floor(minute(ts) / 5) * 5 AS BIGINT)) AS bar_ts FROM t
+), r AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY symbol, bar_ts ORDER BY ts, seq) AS fa,
+    row_number() OVER (PARTITION BY symbol, bar_ts ORDER BY ts DESC, seq DESC) AS la
+  FROM b
+)
+SELECT symbol, bar_ts,
+  max(CASE WHEN fa = 1 THEN ltp END) AS open, max(ltp) AS high, min(ltp) AS low,
+  max(CASE WHEN la = 1 THEN ltp END) AS close,
+  CAST(sum(coalesce(qty, 0)) AS BIGINT) AS volume, count(*) AS tick_count
+FROM r GROUP BY symbol, bar_ts
+"""
+
+DAILY_BARS_SQL = """
+WITH t AS (
+  SELECT DISTINCT seq, symbol, ltp, ts, qty, CAST(ts AS DATE) AS date FROM tick_messages
+  WHERE symbol IS NOT NULL AND ltp IS NOT NULL AND ltp > 0
+), r AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY symbol, date ORDER BY ts, seq) AS fa,
+    row_number() OVER (PARTITION BY symbol, date ORDER BY ts DESC, seq DESC) AS la
+  FROM t
+)
+SELECT symbol, date,
+  max(CASE WHEN fa = 1 THEN ltp END) AS open, max(ltp) AS high, min(ltp) AS low,
+  max(CASE WHEN la = 1 THEN ltp END) AS close, CAST(sum(coalesce(qty, 0)) AS BIGINT) AS volume
+FROM r GROUP BY symbol, date
+"""
+
+FIVE_MINUTE_BUCKETS_SQL = """
+WITH t AS (
+  SELECT DISTINCT seq, ts FROM tick_messages
+  WHERE symbol IS NOT NULL AND ltp IS NOT NULL AND ltp > 0
+), b AS (
+  SELECT seq, ts, date_trunc('hour', ts) + to_minutes(CAST(floor(minute(ts) / 5) * 5 AS BIGINT)) AS bucket_ts FROM t
+)
+SELECT seq, ts, bucket_ts, bucket_ts + INTERVAL 5 MINUTE AS next_ts FROM b
+"""

@@ -32,3 +32,14 @@ def order_lookup(spark: SparkSession, root: str) -> DataFrame:
 def order_amendments(spark: SparkSession, root: str) -> DataFrame:
     """Each order's type, limit price and quantity after its changes."""
     return ops.order_amendments(read_order_changes(spark, table_path(root, "order_changes")), _entries(spark, root))
+
+
+# Reference SQL (DuckDB) for the flattened quotes: the first entry only; a
+# null or zero ask or bid falls back to the last price.
+QUOTES_FLAT_SQL = """
+SELECT quote_id, symbol, fetched_at,
+  d[1].v.lp AS ltp,
+  CASE WHEN d[1].v.ask IS NULL OR d[1].v.ask = 0 THEN d[1].v.lp ELSE d[1].v.ask END AS ask,
+  CASE WHEN d[1].v.bid IS NULL OR d[1].v.bid = 0 THEN d[1].v.lp ELSE d[1].v.bid END AS bid
+FROM quote_payloads
+"""

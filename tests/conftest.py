@@ -15,15 +15,16 @@ def spark():
 
     s = build_session("local[8]", app="barflow-tests", conf={"spark.sql.shuffle.partitions": "8"})
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="barflow-ckpt-"))
+    # Tests name their own checkpoint folder only when the session has none.
+    if not s.sparkContext.getCheckpointDir():
+        named = s.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        s.sparkContext.setCheckpointDir(named or tempfile.mkdtemp(prefix="barflow-ckpt-"))
     yield s
 
 
 @pytest.fixture(scope="session")
 def data_dir():
-    base = os.environ["TEST_DATA_DIR"]
-    return base
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
