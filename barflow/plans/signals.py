@@ -16,7 +16,8 @@ from barflow.operators.signals import (
     signal_level_rows,
     with_patterns,
 )
-from barflow.plans import tables
+from barflow.plans import journal, tables
+from barflow.session import scratch_table_path
 from barflow.sources.settings import signal_configs
 
 PATTERN_TIMEFRAME = 5
@@ -28,10 +29,16 @@ def signals_full(spark: SparkSession, root: str) -> DataFrame:
     return first_signals(tables.config_bars(spark, root), tables.signal_sessions(spark, root), cfg)
 
 
-def signal_scan(spark: SparkSession, root: str) -> DataFrame:
+def signal_scan(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """First two-bar reversal signal per configuration and session on tick-built
-    bars, with its trigger, initial stop and four-step ladder."""
-    return signal_columns(signals_full(spark, root))
+    bars, with its trigger, initial stop and four-step ladder. Writes the
+    signals table and appends one journal record per signal under
+    ``out_root``; returns the signals as stored."""
+    out = out_root or scratch_table_path(spark, "signals")
+    signal_columns(signals_full(spark, root)).write.mode("overwrite").parquet(f"{out}/signals")
+    stored = spark.read.parquet(f"{out}/signals")
+    journal.append_journal(journal.signal_records(stored), f"{out}/journal")
+    return stored
 
 
 def candle_signal_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from barflow.operators.orders import order_intents as intents_op
 from barflow.operators.positions import stage_counts as stage_counts_op
 from barflow.operators.ranking import rank_within
 from barflow.operators.sampling import price_runs
-from barflow.plans import tables
+from barflow.plans import journal, tables
 from barflow.plans.signals import first_bar_seen, signals_full
 from barflow.session import scratch_table_path
 from barflow.sources.ticks import distinct_ticks, valid_ticks
@@ -28,12 +28,6 @@ def ledger_events(spark: SparkSession, root: str, signals: DataFrame | None = No
     return ledger.trade_events(tick_path(spark, root), signals if signals is not None else signals_full(spark, root))
 
 
-def trade_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Every signal followed through the ticks: entries, target and stop exits,
-    square-offs and expiries, with lots and stage after each event."""
-    return ledger_events(spark, root).select(*ledger.EVENT_COLUMNS)
-
-
 def armed_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Each signal's valid ticks from its signal time up to its session stop,
     numbered by (ts, seq)."""
@@ -146,7 +140,27 @@ def stage_counts(spark: SparkSession, root: str) -> DataFrame:
     return stage_counts_op(sig, ledger_events(spark, root, sig))
 
 
-JOURNAL_COLUMNS = ["ts", "config_id", "session_date", "kind", "symbol", "price", "lots", "message"]
+def publish_ledger(spark: SparkSession, root: str, out_root: str | None = None) -> str:
+    """Write the trade_events table (partitioned by session date), an order
+    request for every fill, and journal records for entries and exits, under
+    ``out_root``; returns that folder."""
+    out = out_root or scratch_table_path(spark, "ledger")
+    sig = signals_full(spark, root)
+    ledger_events(spark, root, sig).select(*ledger.EVENT_COLUMNS).write.mode("overwrite").partitionBy(
+        "session_date"
+    ).parquet(f"{out}/trade_events")
+    stored = spark.read.parquet(f"{out}/trade_events").select(*ledger.EVENT_COLUMNS)
+    intents_op(stored, tables.settings(spark, root)).write.mode("overwrite").parquet(f"{out}/order_intents")
+    journal.append_journal(journal.event_records(stored), f"{out}/journal")
+    return out
+
+
+def trade_ledger(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Every signal followed through the ticks: entries, target and stop exits,
+    square-offs and expiries, with lots and stage after each event. Publishes
+    the ledger's tables and returns trade_events as stored."""
+    out = publish_ledger(spark, root, out_root)
+    return spark.read.parquet(f"{out}/trade_events").select(*ledger.EVENT_COLUMNS)
 
 
 def journal_records(spark: SparkSession, root: str) -> DataFrame:
@@ -154,43 +168,12 @@ def journal_records(spark: SparkSession, root: str) -> DataFrame:
     sig = signals_full(spark, root)
     ev = ledger_events(spark, root, sig)
     cfg_symbol = sig.select(*KEY, "symbol")
-    first = first_bar_seen(spark, root).join(cfg_symbol, KEY, "left").select(
-        F.col("observed_ts").alias("ts"), *KEY, F.lit("first_bar").alias("kind"), "symbol",
-        F.col("close").alias("price"), F.lit(None).cast("long").alias("lots"),
-        F.format_string("first bar %s O %.2f H %.2f L %.2f C %.2f (%s)", F.col("bar_ts").cast("string"),
-                        "open", "high", "low", "close", "color").alias("message"),
-    )
-    signals = sig.select(
-        F.col("signal_ts").alias("ts"), *KEY, F.lit("signal").alias("kind"), "symbol",
-        F.col("trigger_price").alias("price"), F.lit(None).cast("long").alias("lots"),
-        F.format_string("%s signal on bar %s: trigger %.2f stop %.2f T1 %.2f T2 %.2f T3 %.2f T4 %.2f",
-                        "direction", F.col("bar_ts").cast("string"), "trigger_price", "initial_stop",
-                        "t1", "t2", "t3", "t4").alias("message"),
-    )
-    events = ev.select(
-        "ts", *KEY, F.col("stage").alias("kind"), "symbol", "price", "lots",
-        F.format_string("%s %s lots %d remaining %d", "stage", F.coalesce(F.format_number("price", 2), F.lit("-")),
-                        F.coalesce("lots", F.lit(0)), F.coalesce("remaining_lots", F.lit(0))).alias("message"),
-    )
-    return first.unionByName(signals).unionByName(events).select(*JOURNAL_COLUMNS)
-
-
-def append_journal(records: DataFrame, path: str) -> None:
-    """Append records not yet in the journal at ``path`` (partitioned by
-    session_date); earlier records are never rewritten."""
-    from barflow.sources.paths import path_exists
-
-    spark = records.sparkSession
-    keys = ["config_id", "session_date", "kind", "ts"]
-    new = records
-    if path_exists(spark, path):
-        have = spark.read.parquet(path).select(*keys)
-        new = records.join(have, keys, "left_anti")
-    new.write.mode("append").partitionBy("session_date").parquet(path)
+    first = journal.first_bar_records(first_bar_seen(spark, root).join(cfg_symbol, KEY, "left"))
+    return first.unionByName(journal.signal_records(sig)).unionByName(journal.event_records(ev))
 
 
 def trade_journal(spark: SparkSession, root: str, journal_path: str | None = None) -> DataFrame:
     """Append the run's journal records and return the journal as read back."""
     path = journal_path or scratch_table_path(spark, "trade-journal")
-    append_journal(journal_records(spark, root), path)
-    return spark.read.parquet(path).select(*JOURNAL_COLUMNS)
+    journal.append_journal(journal_records(spark, root), path)
+    return spark.read.parquet(path).select(*journal.JOURNAL_COLUMNS)
