@@ -17,16 +17,23 @@ from barflow.operators.signals import (
     with_patterns,
 )
 from barflow.plans import journal, tables
-from barflow.session import scratch_table_path
+from barflow.session import materialize, scratch_table_path
 from barflow.sources.settings import signal_configs
 
 PATTERN_TIMEFRAME = 5
 
 
 def signals_full(spark: SparkSession, root: str) -> DataFrame:
-    """Every session's first signal with all settings columns and the stop time."""
+    """Every session's first signal with all settings columns and the stop time.
+
+    Bars and sessions each feed several branches of the search; they are
+    stored once (both are far smaller than the ticks) so the ticks are
+    scanned once for each rather than once per branch.
+    """
     cfg = signal_configs(tables.settings(spark, root))
-    return first_signals(tables.config_bars(spark, root), tables.signal_sessions(spark, root), cfg)
+    bars = materialize(tables.config_bars(spark, root))
+    sessions = materialize(tables.signal_sessions(spark, root))
+    return materialize(first_signals(bars, sessions, cfg))
 
 
 def signal_scan(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

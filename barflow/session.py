@@ -58,10 +58,14 @@ def scratch_table_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Cut a DataFrame's lineage by checkpointing it to the shared checkpoint folder.
+    """Cut a DataFrame's lineage by writing it as a Parquet table under the
+    shared checkpoint folder and reading it back.
 
     Used for small per-key state that later rounds of an iterative job read
-    several times, so each round plans and runs against a stored leaf.
+    several times. Unlike an RDD checkpoint, the stored table carries its real
+    size, so the planner broadcasts this small side and streams the large one.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_table_path(spark, "state")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
