@@ -32,39 +32,50 @@ def _latest_snapshot_at(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each request (seq, at), the snapshot with the largest taken_at <= at,
     ties to the larger snapshot_id.
 
-    The as-of search runs per hour bucket (one sort per hour of requests and
-    snapshots, so no task holds more than an hour of activity). Requests with
-    no snapshot earlier in their hour fall back to the last snapshot of an
-    earlier hour, found from a one-row-per-hour summary.
+    The as-of search runs per hour bucket: requests and snapshots of the same
+    hour share one sorted window partition, so no task holds more than an
+    hour of activity. A request with no snapshot earlier in its hour falls
+    back to the last snapshot of an earlier hour, read from a summary with
+    one row per hour that has snapshots or requests (its running maximum is
+    the only unpartitioned step, and it grows with the calendar, not with
+    the data).
     """
+    hour = F.date_trunc("hour", "t").cast("timestamp_ntz")
     snap = snapshots.select("snapshot_id", F.col("taken_at").alias("t"))
+    found_type = "struct<t:timestamp_ntz,snapshot_id:bigint>"
     line = snap.select(
-        F.date_trunc("hour", "t").alias("day"), "t", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("seq"),
+        hour.alias("hour"), "t", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("seq"),
         F.struct("t", "snapshot_id").alias("s"),
     ).unionByName(
-        requests.select(
-            F.date_trunc("hour", "at").alias("day"), F.col("at").alias("t"), F.lit(1).alias("kind"), "seq",
-            F.lit(None).cast("struct<t:timestamp_ntz,snapshot_id:bigint>").alias("s"),
+        requests.select(F.col("at").alias("t"), "seq").select(
+            hour.alias("hour"), "t", F.lit(1).alias("kind"), "seq", F.lit(None).cast(found_type).alias("s"),
         )
     )
-    w = Window.partitionBy("day").orderBy("t", "kind", F.col("s.snapshot_id")).rowsBetween(
+    w = Window.partitionBy("hour").orderBy("t", "kind", F.col("s.snapshot_id")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    same_day = line.withColumn("found", F.last("s", ignorenulls=True).over(w)).where("kind = 1")
-    per_day = snap.groupBy(F.date_trunc("hour", "t").alias("day")).agg(F.max(F.struct("t", "snapshot_id")).alias("last"))
-    wd = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_day.select("day", F.max("last").over(wd).alias("carried"))
-    resolved = same_day.join(carried, "day", "left").select(
+    same_hour = line.withColumn("found", F.last("s", ignorenulls=True).over(w)).where("kind = 1")
+    per_hour = (
+        snap.groupBy(hour.alias("hour")).agg(F.max(F.struct("t", "snapshot_id")).alias("last"))
+        .unionByName(same_hour.select("hour").distinct().withColumn("last", F.lit(None).cast(found_type)))
+        .groupBy("hour").agg(F.max("last").alias("last"))
+    )
+    secs = F.unix_micros(F.col("hour").cast("timestamp")) / 1_000_000
+    earlier = Window.orderBy(secs.cast("long")).rangeBetween(Window.unboundedPreceding, -1)
+    carried = per_hour.select("hour", F.max("last").over(earlier).alias("carried"))
+    return same_hour.join(carried, "hour", "left").select(
         "seq", F.coalesce(F.col("found.snapshot_id"), F.col("carried.snapshot_id")).alias("snapshot_id")
     )
-    return resolved
 
 
-def order_lookup(changes: DataFrame, entries: DataFrame) -> DataFrame:
+def order_lookup(changes: DataFrame, snapshots: DataFrame, entries: DataFrame) -> DataFrame:
     """For each change request, the entry it names in the latest orders book
-    taken by then: smallest book position whose id or alt_id equals order_id."""
+    taken by then: smallest book position whose id or alt_id equals order_id.
+
+    ``snapshots``: (snapshot_id, taken_at) of every orders book, empty ones
+    included; ``entries``: their entries with book positions.
+    """
     orders = entries.where(F.col("book") == "orders")
-    snapshots = orders.select("snapshot_id", "taken_at").distinct()
     at = _latest_snapshot_at(changes.select("seq", F.col("changed_at").alias("at")), snapshots)
     keyed = orders.select(
         F.col("snapshot_id").alias("m_snapshot_id"), "book_pos", "id", "alt_id", "status",

@@ -151,3 +151,84 @@ WITH t AS (
 )
 SELECT seq, ts, bucket_ts, bucket_ts + INTERVAL 5 MINUTE AS next_ts FROM b
 """
+
+# Fetched history: one row per (symbol, timeframe, bar_ts) complete in some
+# payload (bar end <= fetched_at), from the latest complete copy. Epoch
+# seconds are UTC; exchange time is UTC+05:30 all year.
+HISTORY_BARS_SQL = """
+WITH c AS (
+  SELECT p.request_id, p.symbol, p.fetched_at,
+    CASE WHEN p.resolution = 'D' THEN 1440 ELSE CAST(p.resolution AS INTEGER) END AS timeframe,
+    unnest(p.candles) AS candle
+  FROM candle_payloads p
+), r AS (
+  SELECT *, TIMESTAMP '1970-01-01 05:30:00' + to_seconds(CAST(candle[1] AS BIGINT)) AS bar_ts FROM c
+), k AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY symbol, timeframe, bar_ts ORDER BY fetched_at DESC, request_id DESC) AS rn
+  FROM r WHERE bar_ts + to_minutes(timeframe) <= fetched_at
+)
+SELECT symbol, timeframe, bar_ts, candle[2] AS open, candle[3] AS high, candle[4] AS low,
+  candle[5] AS close, CAST(candle[6] AS BIGINT) AS volume, request_id
+FROM k WHERE rn = 1
+"""
+
+WEEKLY_BARS_SQL = f"""
+WITH h AS ({HISTORY_BARS_SQL}), d AS (
+  SELECT *, CAST(bar_ts AS DATE) AS date FROM h WHERE timeframe = 1440
+), w AS (
+  SELECT *, date + CAST((5 - isodow(date) + 7) % 7 AS INTEGER) AS week_end FROM d
+)
+SELECT symbol, week_end,
+  arg_min(open, bar_ts) FILTER (WHERE open IS NOT NULL) AS open,
+  max(high) AS high, min(low) AS low,
+  arg_max(close, bar_ts) FILTER (WHERE close IS NOT NULL) AS close,
+  CAST(sum(volume) AS BIGINT) AS volume
+FROM w GROUP BY symbol, week_end
+"""
+
+MONTHLY_BARS_SQL = f"""
+WITH h AS ({HISTORY_BARS_SQL}), d AS (
+  SELECT *, CAST(bar_ts AS DATE) AS date FROM h WHERE timeframe = 1440
+), r AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY symbol, year(date), month(date) ORDER BY bar_ts) AS fa,
+    row_number() OVER (PARTITION BY symbol, year(date), month(date) ORDER BY bar_ts DESC) AS la
+  FROM d
+)
+SELECT symbol, max(date) AS period_end,
+  max(CASE WHEN fa = 1 THEN open END) AS open, max(high) AS high, min(low) AS low,
+  max(CASE WHEN la = 1 THEN close END) AS close, CAST(sum(volume) AS BIGINT) AS volume
+FROM r GROUP BY symbol, year(date), month(date)
+"""
+
+RECENT_FIVE_BARS_SQL = f"""
+WITH h AS ({HISTORY_BARS_SQL}), r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY symbol, timeframe ORDER BY bar_ts DESC) AS INTEGER) AS rank FROM h
+)
+SELECT symbol, timeframe, rank, bar_ts, open, high, low, close, volume FROM r WHERE rank <= 5
+"""
+
+ORDERED_BARS_SQL = f"""
+WITH h AS ({HISTORY_BARS_SQL})
+SELECT symbol, timeframe,
+  CAST(row_number() OVER (PARTITION BY symbol, timeframe ORDER BY bar_ts) - 1 AS INTEGER) AS pos,
+  bar_ts, open, high, low, close, volume
+FROM h
+"""
+
+# Reversal patterns on five-minute tick bars: the previous bar of the symbol,
+# across gaps and days; all comparisons strict.
+FIVE_MINUTE_PATTERNS_SQL = f"""
+WITH b AS ({FIVE_MINUTE_BARS_SQL}), p AS (
+  SELECT *, lag(high) OVER (PARTITION BY symbol ORDER BY bar_ts) AS prev_high,
+    lag(low) OVER (PARTITION BY symbol ORDER BY bar_ts) AS prev_low
+  FROM b
+)
+SELECT symbol, bar_ts,
+  CASE WHEN close > open AND high < prev_high AND low < prev_low THEN 'BUY' ELSE 'SELL' END AS direction,
+  open, high, low, close, prev_high, prev_low
+FROM p
+WHERE (close > open AND high < prev_high AND low < prev_low)
+   OR (close < open AND high > prev_high AND low > prev_low)
+"""
