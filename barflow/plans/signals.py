@@ -17,6 +17,8 @@ from barflow.operators.signals import (
     with_patterns,
 )
 from barflow.plans import journal, tables
+from barflow.plans.ingest import CLEAN_SETTINGS_SQL
+from barflow.plans.ticks import SESSION_CALENDAR_SQL
 from barflow.session import materialize, scratch_table_path
 from barflow.sources.settings import signal_configs
 
@@ -100,3 +102,81 @@ def banded_targets(spark: SparkSession, root: str) -> DataFrame:
         "config_id", "session_date", "trigger_price", band.alias("band_percent"),
         (tp + d * (tp * band / F.lit(100))).alias("t1"),
     )
+
+
+# Reference SQL (DuckDB) for the first signal of every session: bars at each
+# configuration's timeframe from valid ticks, patterns against the previous
+# bar of the series, the latest bar complete at the first check (an as-of
+# join) or the earliest pattern bar completing before the stop, then levels.
+SIGNAL_SCAN_SQL = f"""
+WITH cfg AS ({CLEAN_SETTINGS_SQL}), sc AS (
+  SELECT * FROM cfg WHERE timeframe IS NOT NULL AND timeframe > 0 AND timeframe <= 60 AND 60 % timeframe = 0
+), sess AS (
+  SELECT s.* FROM ({SESSION_CALENDAR_SQL}) s WHERE s.config_id IN (SELECT config_id FROM sc)
+), t AS (
+  SELECT DISTINCT seq, symbol, ltp, ts FROM tick_messages
+  WHERE symbol IS NOT NULL AND ltp IS NOT NULL AND ltp > 0
+), bt AS (
+  SELECT t.*, s.timeframe,
+    date_trunc('hour', t.ts) + to_minutes(CAST(floor(minute(t.ts) / s.timeframe) * s.timeframe AS BIGINT)) AS bar_ts
+  FROM t JOIN (SELECT DISTINCT symbol, timeframe FROM sc) s ON s.symbol = t.symbol
+), r AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY symbol, timeframe, bar_ts ORDER BY ts, seq) AS fa,
+    row_number() OVER (PARTITION BY symbol, timeframe, bar_ts ORDER BY ts DESC, seq DESC) AS la
+  FROM bt
+), bars AS (
+  SELECT symbol, timeframe, bar_ts, max(CASE WHEN fa = 1 THEN ltp END) AS open, max(ltp) AS high,
+    min(ltp) AS low, max(CASE WHEN la = 1 THEN ltp END) AS close
+  FROM r GROUP BY symbol, timeframe, bar_ts
+), p AS (
+  SELECT *, bar_ts + to_minutes(timeframe) AS end_ts,
+    lag(high) OVER (PARTITION BY symbol, timeframe ORDER BY bar_ts) AS ph,
+    lag(low) OVER (PARTITION BY symbol, timeframe ORDER BY bar_ts) AS pl
+  FROM bars
+), pat AS (
+  SELECT *, CASE WHEN close > open AND high < ph AND low < pl THEN 'BUY'
+                 WHEN close < open AND high > ph AND low > pl THEN 'SELL' END AS direction
+  FROM p
+), at_check AS (
+  SELECT s.config_id, s.session_date, s.first_check_ts, a.end_ts, a.bar_ts, a.direction, a.high, a.low
+  FROM sess s ASOF JOIN pat a ON a.symbol = s.symbol AND a.timeframe = s.timeframe AND a.end_ts <= s.first_check_ts
+), cand AS (
+  SELECT config_id, session_date, first_check_ts AS signal_ts, end_ts, bar_ts, direction, high, low
+  FROM at_check WHERE direction IS NOT NULL
+  UNION ALL
+  SELECT s.config_id, s.session_date, a.end_ts AS signal_ts, a.end_ts, a.bar_ts, a.direction, a.high, a.low
+  FROM sess s JOIN pat a ON a.symbol = s.symbol AND a.timeframe = s.timeframe
+  WHERE a.direction IS NOT NULL AND a.end_ts > s.first_check_ts AND a.end_ts < s.stop_ts
+), firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY config_id, session_date ORDER BY end_ts) AS rn FROM cand
+  ) WHERE rn = 1
+), lv AS (
+  SELECT f.config_id, f.session_date, c.symbol, c.timeframe, f.signal_ts, f.bar_ts, f.direction,
+    f.high AS sig_high, f.low AS sig_low, c.market,
+    CASE WHEN f.direction = 'BUY' THEN 1 ELSE -1 END AS d,
+    CASE WHEN f.direction = 'BUY' THEN f.high ELSE f.low END AS x,
+    CASE WHEN f.direction = 'BUY' THEN f.low ELSE f.high END AS y,
+    c.t1_percent, c.t2_percent, c.t3_percent, c.t4_percent,
+    c.sl1_points, c.sl2_points, c.sl3_points, c.sl4_points
+  FROM firsts f JOIN sc c ON c.config_id = f.config_id
+), tr AS (
+  SELECT *,
+    x + d * ((CASE WHEN upper(market) = 'IO' THEN sqrt(x) ELSE pow(x, 1.0 / 3) END) * 0.2611) AS trigger_price,
+    y - d * ((CASE WHEN upper(market) = 'IO' THEN sqrt(y) ELSE pow(y, 1.0 / 3) END) * 0.2611) AS initial_stop
+  FROM lv
+), tg AS (
+  SELECT *,
+    trigger_price + d * (trigger_price * t1_percent / 100) AS t1,
+    trigger_price + d * (trigger_price * t2_percent / 100) AS t2,
+    trigger_price + d * (trigger_price * t3_percent / 100) AS t3,
+    trigger_price + d * (trigger_price * t4_percent / 100) AS t4
+  FROM tr
+)
+SELECT config_id, session_date, symbol, timeframe, signal_ts, bar_ts, direction, sig_high, sig_low,
+  trigger_price, initial_stop, t1, t2, t3, t4,
+  trigger_price - d * sl1_points AS sl1, t1 - d * sl2_points AS sl2, t2 - d * sl3_points AS sl3,
+  t3 - d * sl4_points AS sl4
+FROM tg
+"""
