@@ -13,7 +13,9 @@ from barflow.operators.positions import stage_counts as stage_counts_op
 from barflow.operators.ranking import rank_within
 from barflow.operators.sampling import price_runs
 from barflow.plans import journal, tables
-from barflow.plans.signals import first_bar_seen, signals_full
+from barflow.plans.ingest import CLEAN_SETTINGS_SQL
+from barflow.plans.signals import SIGNAL_SCAN_SQL, first_bar_seen, signals_full
+from barflow.plans.ticks import SESSION_CALENDAR_SQL
 from barflow.session import scratch_table_path
 from barflow.sources.ticks import distinct_ticks, valid_ticks
 
@@ -177,3 +179,107 @@ def trade_journal(spark: SparkSession, root: str, journal_path: str | None = Non
     path = journal_path or scratch_table_path(spark, "trade-journal")
     journal.append_journal(journal_records(spark, root), path)
     return spark.read.parquet(path).select(*journal.JOURNAL_COLUMNS)
+
+
+def _ledger_sql(signal_sql: str, session_sql: str, settings_sql: str) -> str:
+    """Reference SQL (DuckDB) for the ledger: the entry, then per stage the
+    first later tick that hits the stage's stop or (guarded) target, then the
+    session-close event; one CTE per stage."""
+    stages = []
+    prev = "e0"
+    for k in range(1, 5):
+        stop = "initial_stop" if k == 1 else f"rt{k - 1} - d * sl{k}_points"
+        guard = "true" if k == 4 else f"tgt{k}_lots > 0 AND tgt{k}_lots <= rem{k}"
+        alive = f"{prev}_stop = false AND rem{k} > 0" if k > 1 else f"rem{k} > 0"
+        stages.append(f"""
+, c{k} AS (
+  SELECT l.config_id, l.session_date, a.ts, a.seq, a.ltp,
+    (l.d * a.ltp <= l.d * ({stop})) AS is_stop,
+    row_number() OVER (PARTITION BY l.config_id, l.session_date ORDER BY a.ts, a.seq) AS rn
+  FROM lv l JOIN arm a ON a.config_id = l.config_id AND a.session_date = l.session_date
+  WHERE l.{prev}_ts IS NOT NULL AND {alive.replace(f"{prev}_stop", f"l.{prev}_stop").replace(f"rem{k}", f"l.rem{k}")}
+    AND (a.ts > l.{prev}_ts OR (a.ts = l.{prev}_ts AND a.seq > l.{prev}_seq))
+    AND (l.d * a.ltp <= l.d * ({stop}) OR (({guard}) AND l.d * a.ltp >= l.d * l.rt{k}))
+), s{k} AS (SELECT * FROM c{k} WHERE rn = 1)
+, lv_{k} AS (
+  SELECT l.* EXCLUDE (e{k}_ts, e{k}_seq, e{k}_ltp, e{k}_stop),
+    s.ts AS e{k}_ts, s.seq AS e{k}_seq, s.ltp AS e{k}_ltp, s.is_stop AS e{k}_stop
+  FROM lv l LEFT JOIN s{k} s ON s.config_id = l.config_id AND s.session_date = l.session_date
+)""".replace("FROM lv l", f"FROM lv{'' if k == 1 else '_' + str(k - 1)} l"))
+        prev = f"e{k}"
+    events = []
+    for k in range(1, 5):
+        lots = f"rem{k}" if k == 4 else f"tgt{k}_lots"
+        events.append(f"""
+  SELECT config_id, session_date, symbol, direction, {k} AS stage_no, e{k}_ts AS ts,
+    CASE WHEN e{k}_stop THEN 'exited_sl{k}' ELSE 't{k}_hit' END AS stage, e{k}_ltp AS price,
+    CASE WHEN e{k}_stop THEN rem{k} ELSE {lots} END AS lots,
+    CASE WHEN e{k}_stop THEN 0 ELSE rem{k} - {lots} END AS remaining_lots
+  FROM fin WHERE e{k}_ts IS NOT NULL""")
+    open_lots = (
+        "CASE WHEN e4_ts IS NOT NULL THEN 0 WHEN e3_ts IS NOT NULL THEN (CASE WHEN e3_stop THEN 0 ELSE rem4 END) "
+        "WHEN e2_ts IS NOT NULL THEN (CASE WHEN e2_stop THEN 0 ELSE rem3 END) "
+        "WHEN e1_ts IS NOT NULL THEN (CASE WHEN e1_stop THEN 0 ELSE rem2 END) ELSE rem1 END"
+    )
+    nulls = ", ".join(
+        f"CAST(NULL AS TIMESTAMP) AS e{k}_ts, CAST(NULL AS BIGINT) AS e{k}_seq, CAST(NULL AS DOUBLE) AS e{k}_ltp, "
+        f"CAST(NULL AS BOOLEAN) AS e{k}_stop" for k in range(1, 5)
+    )
+    return f"""
+WITH cfg AS ({settings_sql}), sig AS (
+  SELECT g.*, s.stop_ts, c.entry_lots, c.tgt1_lots, c.tgt2_lots, c.tgt3_lots,
+    c.t1_percent, c.t2_percent, c.t3_percent, c.t4_percent,
+    c.sl1_points, c.sl2_points, c.sl3_points, c.sl4_points,
+    CASE WHEN g.direction = 'BUY' THEN 1 ELSE -1 END AS d
+  FROM ({signal_sql}) g JOIN ({session_sql}) s ON s.config_id = g.config_id AND s.session_date = g.session_date
+  JOIN cfg c ON c.config_id = g.config_id
+), t AS (
+  SELECT DISTINCT seq, symbol, ltp, ts FROM tick_messages
+  WHERE symbol IS NOT NULL AND ltp IS NOT NULL AND ltp > 0
+), arm AS (
+  SELECT s.config_id, s.session_date, t.ts, t.seq, t.ltp
+  FROM sig s JOIN t ON t.symbol = s.symbol AND t.ts >= s.signal_ts AND t.ts < s.stop_ts
+), last_tick AS (
+  SELECT config_id, session_date, ltp AS last_ltp FROM (
+    SELECT *, row_number() OVER (PARTITION BY config_id, session_date ORDER BY ts DESC, seq DESC) AS rn FROM arm
+  ) WHERE rn = 1
+), entry AS (
+  SELECT * FROM (
+    SELECT a.config_id, a.session_date, a.ts, a.seq, a.ltp,
+      row_number() OVER (PARTITION BY a.config_id, a.session_date ORDER BY a.ts, a.seq) AS rn
+    FROM arm a JOIN sig s ON s.config_id = a.config_id AND s.session_date = a.session_date
+    WHERE s.entry_lots > 0 AND s.d * a.ltp >= s.d * s.trigger_price
+  ) WHERE rn = 1
+), lv AS (
+  SELECT s.*, e.ts AS e0_ts, e.seq AS e0_seq, e.ltp AS e0_ltp, false AS e0_stop,
+    e.ltp + s.d * (e.ltp * s.t1_percent / 100) AS rt1, e.ltp + s.d * (e.ltp * s.t2_percent / 100) AS rt2,
+    e.ltp + s.d * (e.ltp * s.t3_percent / 100) AS rt3, e.ltp + s.d * (e.ltp * s.t4_percent / 100) AS rt4,
+    s.entry_lots AS rem1, s.entry_lots - s.tgt1_lots AS rem2,
+    s.entry_lots - s.tgt1_lots - s.tgt2_lots AS rem3, s.entry_lots - s.tgt1_lots - s.tgt2_lots - s.tgt3_lots AS rem4,
+    {nulls}
+  FROM sig s JOIN entry e ON e.config_id = s.config_id AND e.session_date = s.session_date
+){"".join(stages)}
+, fin AS (SELECT f.*, lt.last_ltp FROM lv_4 f LEFT JOIN last_tick lt
+    ON lt.config_id = f.config_id AND lt.session_date = f.session_date)
+, ev AS (
+  SELECT config_id, session_date, symbol, direction, 0 AS stage_no, e0_ts AS ts, 'in_position' AS stage,
+    e0_ltp AS price, entry_lots AS lots, entry_lots AS remaining_lots FROM fin
+  UNION ALL {" UNION ALL ".join(events)}
+  UNION ALL
+  SELECT config_id, session_date, symbol, direction, 5, stop_ts, 'squared_off_stoptime', last_ltp, {open_lots}, 0
+  FROM fin WHERE {open_lots} > 0
+    AND NOT coalesce(e1_stop OR e2_stop OR e3_stop OR e4_stop OR e4_ts IS NOT NULL, false)
+  UNION ALL
+  SELECT s.config_id, s.session_date, s.symbol, s.direction, 0, s.stop_ts, 'expired_stoptime',
+    CAST(NULL AS DOUBLE), s.entry_lots, s.entry_lots
+  FROM sig s WHERE NOT EXISTS (
+    SELECT 1 FROM entry e WHERE e.config_id = s.config_id AND e.session_date = s.session_date)
+)
+SELECT config_id, session_date,
+  CAST(row_number() OVER (PARTITION BY config_id, session_date ORDER BY stage_no) AS INTEGER) AS event_no,
+  symbol, ts, stage, direction, price, CAST(lots AS BIGINT) AS lots, CAST(remaining_lots AS BIGINT) AS remaining_lots
+FROM ev
+"""
+
+
+TRADE_LEDGER_SQL = _ledger_sql(SIGNAL_SCAN_SQL, SESSION_CALENDAR_SQL, CLEAN_SETTINGS_SQL)
