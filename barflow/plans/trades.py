@@ -283,3 +283,41 @@ FROM ev
 
 
 TRADE_LEDGER_SQL = _ledger_sql(SIGNAL_SCAN_SQL, SESSION_CALENDAR_SQL, CLEAN_SETTINGS_SQL)
+
+# Views of the ledger, stated over the reference ledger above.
+PARTIAL_EXITS_SQL = f"""
+SELECT config_id, session_date, stage, ts, price, lots, remaining_lots FROM ({TRADE_LEDGER_SQL})
+WHERE stage IN ('t1_hit', 't2_hit', 't3_hit')
+"""
+
+FINAL_EXITS_SQL = f"""
+SELECT config_id, session_date, ts, price, lots FROM ({TRADE_LEDGER_SQL}) WHERE stage = 't4_hit'
+"""
+
+SQUARE_OFFS_SQL = f"""
+SELECT config_id, session_date, ts, price, lots FROM ({TRADE_LEDGER_SQL}) WHERE stage = 'squared_off_stoptime'
+"""
+
+EXPIRED_SIGNALS_SQL = f"""
+SELECT l.config_id, l.session_date, l.ts, s.direction, s.trigger_price
+FROM ({TRADE_LEDGER_SQL}) l JOIN ({SIGNAL_SCAN_SQL}) s
+  ON s.config_id = l.config_id AND s.session_date = l.session_date
+WHERE l.stage = 'expired_stoptime'
+"""
+
+STAGE_COUNTS_SQL = f"""
+WITH s AS ({SIGNAL_SCAN_SQL}), l AS ({TRADE_LEDGER_SQL}), f AS (
+  SELECT config_id, session_date, arg_max(stage, event_no) AS final_stage FROM l GROUP BY config_id, session_date
+)
+SELECT s.session_date, count(*) AS signals, count(*) FILTER (WHERE s.direction = 'BUY') AS buys,
+  count(*) FILTER (WHERE f.final_stage = 'expired_stoptime') AS expired,
+  count(*) FILTER (WHERE f.final_stage = 'exited_sl1') AS sl1,
+  count(*) FILTER (WHERE f.final_stage = 'exited_sl2') AS sl2,
+  count(*) FILTER (WHERE f.final_stage = 'exited_sl3') AS sl3,
+  count(*) FILTER (WHERE f.final_stage = 'exited_sl4') AS sl4,
+  count(*) FILTER (WHERE f.final_stage = 't4_hit') AS t4,
+  count(*) FILTER (WHERE f.final_stage = 'squared_off_stoptime') AS squared_off,
+  count(*) FILTER (WHERE f.final_stage IN ('in_position', 't1_hit', 't2_hit', 't3_hit')) AS still_open
+FROM s LEFT JOIN f ON f.config_id = s.config_id AND f.session_date = s.session_date
+GROUP BY s.session_date
+"""
