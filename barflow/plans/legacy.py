@@ -101,29 +101,49 @@ def _taken_keys(summary: DataFrame, blocked: DataFrame) -> DataFrame:
     return rows.groupBy("config_id").applyInPandas(walk, schema)
 
 
+class SessionBoundRules(ops.LegacyRules):
+    """Legacy rules watched only up to the session stop, with no square-off for
+    positional products: the first, bounded pass of the positional ledger."""
+
+
 def positional_ledger(spark: SparkSession, root: str, signals: DataFrame, blocked: DataFrame | None = None) -> DataFrame:
     """Follow legacy signals where a positional trade carries across days.
 
     A configuration holds at most one trade at a time: an open trade blocks
     new signals and an exit blocks the rest of its day. A trade's course
     depends only on its own signal and the ticks after it, so the ledger runs
-    once for every signal at once over each configuration's in-session ticks;
-    then a walk over one summary row per signal picks the trades that are
-    actually taken. ``blocked`` (config_id, blocked_until DATE) holds
-    configurations that may not signal up to and including that date.
+    for every signal at once; then a walk over one summary row per signal
+    picks the trades that are actually taken.
+
+    The ledger runs in two passes so that the cost of carrying stays with the
+    trades that carry: first every signal within its own session; then, only
+    for positions still open at the session stop, again with no end, over the
+    configuration's in-session ticks of the following days. ``blocked``
+    (config_id, blocked_until DATE) holds configurations that may not signal
+    up to and including that date.
     """
     cfg = tables.settings(spark, root)
     path = ledger.ConfigPath(in_session_ticks(cfg, valid_ticks(tables.messages(spark, root))))
     pending = materialize(signals)
-    events = materialize(ledger.trade_events(path, pending, PositionalRules()))
-    last = events.groupBy(*KEY).agg(F.max_by(F.struct("ts", "stage", "remaining_lots"), "event_no").alias("e"))
+    first = materialize(ledger.trade_events(path, pending, SessionBoundRules()))
+    last = first.groupBy(*KEY).agg(F.max_by(F.struct("stage", "remaining_lots"), "event_no").alias("e"))
+    still_open = last.where(
+        ~F.col("e.stage").isin(*ledger.TERMINAL_STAGES) & (F.col("e.remaining_lots") > 0)
+    ).select(*KEY)
+    carried = pending.join(still_open, KEY, "left_semi").where(F.col("product_type") == "positional")
+    rest = materialize(ledger.trade_events(path, carried, PositionalRules()))
+    events = first.join(carried.select(*KEY), KEY, "left_anti").unionByName(rest)
+    ends = events.groupBy(*KEY).agg(F.max_by(F.struct("ts", "stage", "remaining_lots"), "event_no").alias("e"))
     done = F.col("e.stage").isin(*ledger.TERMINAL_STAGES) | (F.col("e.remaining_lots") == 0)
     block_date = (
         F.when(F.col("e").isNull(), F.col("session_date"))
         .when(done, F.greatest(F.to_date("e.ts"), F.col("session_date")))
+        .when(F.col("product_type") != "positional", F.col("session_date"))
         .otherwise(F.lit("9999-12-31").cast("date"))
     )
-    summary = pending.select(*KEY).join(last, KEY, "left").select(*KEY, block_date.alias("block_date"))
+    summary = pending.select(*KEY, "product_type").join(ends, KEY, "left").select(
+        *KEY, block_date.alias("block_date")
+    )
     if blocked is None:
         blocked = spark.createDataFrame([], "config_id string, blocked_until date")
     taken = _taken_keys(summary, blocked)
