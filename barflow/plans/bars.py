@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barflow.functions.time import hour_grid_floor
 from barflow.operators import bars as ops
 from barflow.plans import tables
+from barflow.plans.ingest import CLEAN_SETTINGS_SQL
 from barflow.sources.candles import bars_known_at, history_bars
 from barflow.sources.settings import signal_configs
 from barflow.sources.ticks import distinct_ticks
@@ -232,3 +233,10 @@ FROM p
 WHERE (close > open AND high < prev_high AND low < prev_low)
    OR (close < open AND high > prev_high AND low > prev_low)
 """
+
+# Fetched bars of each configuration's symbol and timeframe.
+BARS_BY_CONFIG_SQL = f"""
+WITH cfg AS ({CLEAN_SETTINGS_SQL}), h AS ({HISTORY_BARS_SQL})
+SELECT c.config_id, h.bar_ts, h.open, h.high, h.low, h.close, h.volume
+FROM cfg c JOIN h ON h.symbol = c.symbol AND h.timeframe = c.timeframe
+"""

@@ -321,3 +321,55 @@ SELECT s.session_date, count(*) AS signals, count(*) FILTER (WHERE s.direction =
 FROM s LEFT JOIN f ON f.config_id = s.config_id AND f.session_date = s.session_date
 GROUP BY s.session_date
 """
+
+
+def _armed_sql(signal_sql: str, session_sql: str) -> str:
+    return f"""
+SELECT g.config_id, g.session_date, g.symbol, g.direction, g.trigger_price, t.ts, t.seq, t.ltp,
+  row_number() OVER (PARTITION BY g.config_id, g.session_date ORDER BY t.ts, t.seq) AS n
+FROM ({signal_sql}) g
+JOIN ({session_sql}) s ON s.config_id = g.config_id AND s.session_date = g.session_date
+JOIN (SELECT DISTINCT seq, symbol, ltp, ts FROM tick_messages
+      WHERE symbol IS NOT NULL AND ltp IS NOT NULL AND ltp > 0) t
+  ON t.symbol = g.symbol AND t.ts >= g.signal_ts AND t.ts < s.stop_ts
+"""
+
+
+# Each signal's valid ticks from its signal time up to its session stop,
+# numbered by (ts, seq).
+ARMED_TICKS_SQL = f"""
+SELECT config_id, session_date, n, seq, ts, ltp FROM ({_armed_sql(SIGNAL_SCAN_SQL, SESSION_CALENDAR_SQL)})
+"""
+
+# The first armed tick crossing the trigger, when the configuration has lots.
+ENTRY_FILLS_SQL = f"""
+WITH a AS ({_armed_sql(SIGNAL_SCAN_SQL, SESSION_CALENDAR_SQL)}), cfg AS ({CLEAN_SETTINGS_SQL}), x AS (
+  SELECT a.*, c.entry_lots,
+    row_number() OVER (PARTITION BY a.config_id, a.session_date ORDER BY a.ts, a.seq) AS k
+  FROM a JOIN cfg c ON c.config_id = a.config_id
+  WHERE c.entry_lots > 0
+    AND (CASE WHEN a.direction = 'BUY' THEN 1 ELSE -1 END) * a.ltp
+        >= (CASE WHEN a.direction = 'BUY' THEN 1 ELSE -1 END) * a.trigger_price
+)
+SELECT config_id, session_date, ts AS entry_ts, seq, ltp AS fill_price, CAST(entry_lots AS BIGINT) AS lots
+FROM x WHERE k = 1
+"""
+
+# The ladder recomputed from each fill price; the initial stop is kept.
+REBASED_LEVELS_SQL = f"""
+WITH l AS ({TRADE_LEDGER_SQL}), g AS ({SIGNAL_SCAN_SQL}), cfg AS ({CLEAN_SETTINGS_SQL}), e AS (
+  SELECT l.config_id, l.session_date, l.price AS entry_price, g.initial_stop,
+    CASE WHEN l.direction = 'BUY' THEN 1 ELSE -1 END AS d, c.*
+  FROM l JOIN g ON g.config_id = l.config_id AND g.session_date = l.session_date
+  JOIN cfg c ON c.config_id = l.config_id
+  WHERE l.stage = 'in_position'
+), t AS (
+  SELECT config_id, session_date, entry_price, initial_stop, d, sl1_points, sl2_points, sl3_points, sl4_points,
+    entry_price + d * (entry_price * t1_percent / 100) AS t1, entry_price + d * (entry_price * t2_percent / 100) AS t2,
+    entry_price + d * (entry_price * t3_percent / 100) AS t3, entry_price + d * (entry_price * t4_percent / 100) AS t4
+  FROM e
+)
+SELECT config_id, session_date, entry_price, initial_stop, t1, t2, t3, t4,
+  entry_price - d * sl1_points AS sl1, t1 - d * sl2_points AS sl2, t2 - d * sl3_points AS sl3, t3 - d * sl4_points AS sl4
+FROM t
+"""
