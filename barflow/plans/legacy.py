@@ -12,7 +12,9 @@ from barflow.operators import ledger
 from barflow.operators import legacy as ops
 from barflow.operators.sessions import in_session_ticks
 from barflow.plans import tables
-from barflow.plans.ingest import state_restore
+from barflow.plans.ingest import CLEAN_SETTINGS_SQL, state_restore
+from barflow.plans.signals import CONFIG_SERIES_BARS_SQL
+from barflow.plans.ticks import SESSION_CALENDAR_SQL
 from barflow.session import materialize, scratch_table_path
 from barflow.sources.settings import signal_configs
 from barflow.sources.ticks import valid_ticks
@@ -196,3 +198,75 @@ def legacy_positional_run(spark: SparkSession, root: str, state_path: str | None
     ).select("config_id", "s.*")
     final.write.mode("overwrite").parquet(path)
     return result
+
+
+# Reference SQL (DuckDB) for the legacy opening rules.
+OPENING_BAR_SQL = f"""
+WITH cfg AS ({CLEAN_SETTINGS_SQL}), s AS (
+  SELECT s.*, s.start_ts - to_minutes(s.timeframe) AS open_ts
+  FROM ({SESSION_CALENDAR_SQL}) s JOIN cfg c ON c.config_id = s.config_id WHERE c.start_minute IS NOT NULL
+), c AS (
+  SELECT s.config_id, s.session_date, b.bar_ts, b.open, b.high, b.low, b.close,
+    row_number() OVER (PARTITION BY s.config_id, s.session_date ORDER BY b.bar_ts) AS rn
+  FROM s JOIN ({CONFIG_SERIES_BARS_SQL}) b ON b.symbol = s.symbol AND b.timeframe = s.timeframe
+  WHERE b.bar_ts = s.open_ts OR (b.bar_ts > s.open_ts AND CAST(b.bar_ts AS DATE) = s.session_date)
+)
+SELECT config_id, session_date, bar_ts, open, high, low, close FROM c WHERE rn = 1
+"""
+
+OPENING_SIGNALS_SQL = f"""
+WITH ob AS ({OPENING_BAR_SQL}), s AS ({SESSION_CALENDAR_SQL}), b AS (
+  SELECT *, lag(high) OVER w AS ph, lag(low) OVER w AS pl
+  FROM ({CONFIG_SERIES_BARS_SQL}) WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY bar_ts)
+), o AS (
+  SELECT ob.*, s.symbol, s.timeframe, s.stop_ts, s.first_check_ts
+  FROM ob JOIN s ON s.config_id = ob.config_id AND s.session_date = ob.session_date
+), green AS (
+  SELECT config_id, session_date, bar_ts, timeframe, first_check_ts, true AS is_opening_bar, high, low
+  FROM o WHERE close > open
+), later AS (
+  SELECT * FROM (
+    SELECT o.config_id, o.session_date, b.bar_ts, o.timeframe, o.first_check_ts, false AS is_opening_bar,
+      b.high, b.low, row_number() OVER (PARTITION BY o.config_id, o.session_date ORDER BY b.bar_ts) AS rn
+    FROM o JOIN b ON b.symbol = o.symbol AND b.timeframe = o.timeframe
+    WHERE NOT (o.close > o.open) AND b.bar_ts > o.bar_ts AND CAST(b.bar_ts AS DATE) = o.session_date
+      AND b.bar_ts + to_minutes(o.timeframe) < o.stop_ts
+      AND b.close > b.open AND b.high < b.ph AND b.low < b.pl
+  ) WHERE rn = 1
+), sig AS (
+  SELECT config_id, session_date, bar_ts, timeframe, first_check_ts, is_opening_bar, high, low FROM green
+  UNION ALL
+  SELECT config_id, session_date, bar_ts, timeframe, first_check_ts, is_opening_bar, high, low FROM later
+)
+SELECT config_id, session_date, bar_ts, greatest(bar_ts + to_minutes(timeframe), first_check_ts) AS signal_ts,
+  is_opening_bar, high AS sig_high, low AS sig_low
+FROM sig
+"""
+
+LEGACY_LEVELS_SQL = f"""
+WITH g AS ({OPENING_SIGNALS_SQL}), s AS ({SESSION_CALENDAR_SQL}), cfg AS ({CLEAN_SETTINGS_SQL}), x AS (
+  SELECT g.config_id, g.session_date, s.symbol, s.stop_ts, g.signal_ts, c.t2_percent, c.t3_percent, c.t4_percent,
+    c.sl1_points, c.sl2_points, c.sl3_points, c.sl4_points,
+    g.sig_high + sqrt(g.sig_high) * 0.2611 AS trigger_price, g.sig_low - sqrt(g.sig_low) * 0.2611 AS initial_stop
+  FROM g JOIN s ON s.config_id = g.config_id AND s.session_date = g.session_date
+  JOIN cfg c ON c.config_id = g.config_id
+), f AS (
+  SELECT * FROM (
+    SELECT x.config_id, x.session_date, t.ltp,
+      row_number() OVER (PARTITION BY x.config_id, x.session_date ORDER BY t.ts, t.seq) AS rn
+    FROM x JOIN (SELECT DISTINCT seq, symbol, ltp, ts FROM tick_messages
+                 WHERE symbol IS NOT NULL AND ltp IS NOT NULL AND ltp > 0) t
+      ON t.symbol = x.symbol AND t.ts >= x.signal_ts AND t.ts < x.stop_ts AND t.ltp >= x.trigger_price
+  ) WHERE rn = 1
+), e AS (
+  SELECT x.*, coalesce(f.ltp, x.trigger_price) AS ep
+  FROM x LEFT JOIN f ON f.config_id = x.config_id AND f.session_date = x.session_date
+), t AS (
+  SELECT *, ep + ep * 0.1306 AS t1, ep + ep * t2_percent / 100 AS t2, ep + ep * t3_percent / 100 AS t3,
+    ep + ep * t4_percent / 100 AS t4
+  FROM e
+)
+SELECT config_id, session_date, trigger_price, initial_stop, ep, t1, t2, t3, t4,
+  t1 - sl1_points AS sl1, t2 - sl2_points AS sl2, t3 - sl3_points AS sl3, t4 - sl4_points AS sl4
+FROM t
+"""

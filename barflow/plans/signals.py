@@ -180,3 +180,55 @@ SELECT config_id, session_date, symbol, timeframe, signal_ts, bar_ts, direction,
   t3 - d * sl4_points AS sl4
 FROM tg
 """
+
+
+# Tick bars of every series a signalling configuration uses (timeframe
+# dividing 60), first and last tick by (ts, seq).
+CONFIG_SERIES_BARS_SQL = f"""
+WITH cfg AS ({CLEAN_SETTINGS_SQL}), series AS (
+  SELECT DISTINCT symbol, timeframe FROM cfg
+  WHERE timeframe IS NOT NULL AND timeframe > 0 AND timeframe <= 60 AND 60 % timeframe = 0
+), t AS (
+  SELECT DISTINCT seq, symbol, ltp, ts FROM tick_messages
+  WHERE symbol IS NOT NULL AND ltp IS NOT NULL AND ltp > 0
+), bt AS (
+  SELECT t.*, s.timeframe,
+    date_trunc('hour', t.ts) + to_minutes(CAST(floor(minute(t.ts) / s.timeframe) * s.timeframe AS BIGINT)) AS bar_ts
+  FROM t JOIN series s ON s.symbol = t.symbol
+), r AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY symbol, timeframe, bar_ts ORDER BY ts, seq) AS fa,
+    row_number() OVER (PARTITION BY symbol, timeframe, bar_ts ORDER BY ts DESC, seq DESC) AS la
+  FROM bt
+)
+SELECT symbol, timeframe, bar_ts, max(CASE WHEN fa = 1 THEN ltp END) AS open, max(ltp) AS high,
+  min(ltp) AS low, max(CASE WHEN la = 1 THEN ltp END) AS close
+FROM r GROUP BY symbol, timeframe, bar_ts
+"""
+
+# The latest bar complete at each session's first check and the bar before
+# it, both within 17 days before the check's date.
+BARS_ASOF_SQL = f"""
+WITH b AS ({CONFIG_SERIES_BARS_SQL}), p AS (
+  SELECT *, bar_ts + to_minutes(timeframe) AS end_ts,
+    lag(bar_ts) OVER w AS pb, lag(high) OVER w AS ph, lag(low) OVER w AS pl
+  FROM b WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY bar_ts)
+), a AS (
+  SELECT s.config_id, s.session_date, s.first_check_ts AS probe_ts, p.bar_ts, p.open, p.high, p.low, p.close,
+    p.pb, p.ph, p.pl, CAST(CAST(s.first_check_ts AS DATE) - 17 AS TIMESTAMP) AS floor_ts
+  FROM ({SESSION_CALENDAR_SQL}) s
+  ASOF JOIN p ON p.symbol = s.symbol AND p.timeframe = s.timeframe AND p.end_ts <= s.first_check_ts
+)
+SELECT config_id, session_date, probe_ts, bar_ts AS last_bar_ts, open AS last_open, high AS last_high,
+  low AS last_low, close AS last_close,
+  CASE WHEN pb >= floor_ts THEN pb END AS prev_bar_ts, CASE WHEN pb >= floor_ts THEN ph END AS prev_high,
+  CASE WHEN pb >= floor_ts THEN pl END AS prev_low
+FROM a WHERE bar_ts >= floor_ts
+"""
+
+FIRST_BAR_SEEN_SQL = f"""
+SELECT config_id, session_date, probe_ts AS observed_ts, last_bar_ts AS bar_ts, last_open AS open,
+  last_high AS high, last_low AS low, last_close AS close,
+  CASE WHEN last_close > last_open THEN 'GREEN' ELSE 'RED' END AS color
+FROM ({BARS_ASOF_SQL})
+"""
