@@ -9,6 +9,7 @@ from barflow.functions.time import hour_grid_floor
 from barflow.operators import bars as ops
 from barflow.plans import tables
 from barflow.plans.ingest import CLEAN_SETTINGS_SQL
+from barflow.plans.signals import CONFIG_SERIES_BARS_SQL
 from barflow.sources.candles import bars_known_at, history_bars
 from barflow.sources.settings import signal_configs
 from barflow.sources.ticks import distinct_ticks
@@ -240,3 +241,25 @@ WITH cfg AS ({CLEAN_SETTINGS_SQL}), h AS ({HISTORY_BARS_SQL})
 SELECT c.config_id, h.bar_ts, h.open, h.high, h.low, h.close, h.volume
 FROM cfg c JOIN h ON h.symbol = c.symbol AND h.timeframe = c.timeframe
 """
+
+
+# Reference SQL (DuckDB): the default evaluation time, 12:30 on the last date
+# with a valid tick, and each configuration's two latest bars complete by then.
+DEFAULT_AS_OF_SQL = """
+SELECT CAST(max(CAST(ts AS DATE)) AS TIMESTAMP) + INTERVAL 12 HOUR + INTERVAL 30 MINUTE AS t
+FROM tick_messages WHERE symbol IS NOT NULL AND ltp IS NOT NULL AND ltp > 0
+"""
+
+LAST_TWO_BARS_SQL = f"""
+WITH a AS ({DEFAULT_AS_OF_SQL}), cfg AS ({CLEAN_SETTINGS_SQL}), b AS ({CONFIG_SERIES_BARS_SQL}), r AS (
+  SELECT c.config_id, b.bar_ts, b.open, b.close,
+    CASE WHEN b.close > b.open THEN 'GREEN' ELSE 'RED' END AS color,
+    row_number() OVER (PARTITION BY c.config_id ORDER BY b.bar_ts DESC) AS rn
+  FROM cfg c JOIN b ON b.symbol = c.symbol AND b.timeframe = c.timeframe, a
+  WHERE b.bar_ts + to_minutes(b.timeframe) <= a.t
+)
+SELECT l.config_id, p.bar_ts AS prev_bar_ts, p.open AS prev_open, p.close AS prev_close, p.color AS prev_color,
+  l.bar_ts AS last_bar_ts, l.open AS last_open, l.close AS last_close, l.color AS last_color
+FROM r l LEFT JOIN r p ON p.config_id = l.config_id AND p.rn = 2
+WHERE l.rn = 1
+"""

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from barflow.operators import positions as ops
 from barflow.plans import tables
-from barflow.plans.bars import config_last_two
-from barflow.plans.signals import signals_full
-from barflow.plans.trades import ledger_events
+from barflow.plans.bars import DEFAULT_AS_OF_SQL, LAST_TWO_BARS_SQL, config_last_two
+from barflow.plans.ingest import CLEAN_SETTINGS_SQL
+from barflow.plans.signals import SIGNAL_SCAN_SQL, signals_full
+from barflow.plans.ticks import SESSION_CALENDAR_SQL
+from barflow.plans.trades import TRADE_LEDGER_SQL, ledger_events
 from barflow.session import scratch_table_path
 from barflow.sources.state import read_positions_snapshot, write_positions_snapshot
 from barflow.sources.ticks import valid_ticks
@@ -82,3 +84,99 @@ def status_board(spark: SparkSession, root: str, as_of=None) -> DataFrame:
         tables.settings(spark, root), positions_at(spark, root, as_of), _prices_at(spark, root, as_of),
         config_last_two(spark, root, as_of), as_of,
     )
+
+
+# Reference SQL (DuckDB) for the views at the default time (DEFAULT_AS_OF_SQL).
+POSITION_REFRESH_SQL = f"""
+WITH a AS ({DEFAULT_AS_OF_SQL}), g AS ({SIGNAL_SCAN_SQL}), l AS ({TRADE_LEDGER_SQL}), cfg AS ({CLEAN_SETTINGS_SQL}),
+sm AS (
+  SELECT l.config_id, l.session_date, arg_max(l.stage, l.event_no) AS last_stage,
+    arg_max(l.remaining_lots, l.event_no) AS last_rem,
+    max(CASE WHEN l.stage = 'in_position' THEN l.ts END) AS entry_ts,
+    max(CASE WHEN l.stage = 'in_position' THEN l.price END) AS entry_price,
+    bool_or(l.stage = 't1_hit') AS h1, bool_or(l.stage = 't2_hit') AS h2,
+    bool_or(l.stage = 't3_hit') AS h3, bool_or(l.stage = 't4_hit') AS h4
+  FROM l, a WHERE l.ts <= a.t GROUP BY l.config_id, l.session_date
+), p AS (
+  SELECT g.config_id, g.session_date, g.symbol, g.direction, CASE WHEN g.direction = 'BUY' THEN 1 ELSE -1 END AS d,
+    coalesce(sm.last_stage, 'waiting_entry') AS stage, sm.entry_ts, sm.entry_price,
+    CAST(coalesce(sm.last_rem, c.entry_lots) AS BIGINT) AS remaining_lots, g.trigger_price, g.initial_stop,
+    coalesce(sm.entry_price, g.trigger_price) AS base, c.t1_percent, c.t2_percent, c.t3_percent, c.t4_percent,
+    coalesce(sm.h1, false) AS t1_hit, coalesce(sm.h2, false) AS t2_hit,
+    coalesce(sm.h3, false) AS t3_hit, coalesce(sm.h4, false) AS t4_hit
+  FROM g CROSS JOIN a JOIN cfg c ON c.config_id = g.config_id
+  LEFT JOIN sm ON sm.config_id = g.config_id AND sm.session_date = g.session_date
+  WHERE g.signal_ts <= a.t
+)
+SELECT config_id, session_date, symbol, direction, stage, entry_ts, entry_price, remaining_lots,
+  trigger_price, initial_stop,
+  base + d * (base * t1_percent / 100) AS t1, base + d * (base * t2_percent / 100) AS t2,
+  base + d * (base * t3_percent / 100) AS t3, base + d * (base * t4_percent / 100) AS t4,
+  t1_hit, t2_hit, t3_hit, t4_hit,
+  stage IN ('exited_sl1', 'exited_sl2', 'exited_sl3', 'exited_sl4', 't4_hit', 'squared_off_stoptime',
+            'expired_stoptime') AS exited,
+  entry_price IS NOT NULL AND remaining_lots = 0 AS is_flat
+FROM p
+"""
+
+_PRICE_AT_SQL = f"""
+SELECT symbol, ltp FROM (
+  SELECT t.symbol, t.ltp, row_number() OVER (PARTITION BY t.symbol ORDER BY t.ts DESC, t.seq DESC) AS rn
+  FROM (SELECT DISTINCT seq, symbol, ltp, ts FROM tick_messages
+        WHERE symbol IS NOT NULL AND ltp IS NOT NULL AND ltp > 0) t, ({DEFAULT_AS_OF_SQL}) a
+  WHERE t.ts <= a.t
+) WHERE rn = 1
+"""
+
+OPEN_PNL_SQL = f"""
+WITH p AS ({POSITION_REFRESH_SQL}), q AS ({_PRICE_AT_SQL})
+SELECT p.config_id, p.session_date, q.ltp, p.entry_price, p.remaining_lots,
+  coalesce((q.ltp - p.entry_price) * p.remaining_lots, 0.0) AS price_move_value,
+  coalesce(CASE WHEN p.direction = 'BUY' THEN 1 ELSE -1 END * (q.ltp - p.entry_price) * p.remaining_lots, 0.0) AS pnl
+FROM p LEFT JOIN q ON q.symbol = p.symbol
+WHERE p.entry_price IS NOT NULL AND NOT p.exited
+"""
+
+STATUS_DETAIL_SQL = f"""
+WITH p AS ({POSITION_REFRESH_SQL}), q AS ({_PRICE_AT_SQL}), s AS ({SESSION_CALENDAR_SQL}), a AS ({DEFAULT_AS_OF_SQL})
+SELECT p.config_id, p.session_date, p.stage, q.ltp, p.trigger_price - q.ltp AS distance_to_entry, p.initial_stop,
+  p.t1_hit, p.t2_hit, p.t3_hit, p.t4_hit, (s.start_ts <= a.t AND a.t <= s.stop_ts) AS in_session
+FROM p CROSS JOIN a LEFT JOIN q ON q.symbol = p.symbol
+LEFT JOIN s ON s.config_id = p.config_id AND s.session_date = p.session_date
+"""
+
+BOOK_COUNTS_SQL = f"""
+WITH p AS ({POSITION_REFRESH_SQL})
+SELECT (SELECT count(*) FROM ({CLEAN_SETTINGS_SQL})) AS configs, count(*) AS signalled,
+  count(*) FILTER (WHERE entry_price IS NOT NULL) AS entered,
+  count(*) FILTER (WHERE entry_price IS NOT NULL AND NOT exited AND NOT is_flat) AS open
+FROM p
+"""
+
+ELIGIBLE_CONFIGS_SQL = f"""
+WITH p AS ({POSITION_REFRESH_SQL}), s AS ({SESSION_CALENDAR_SQL}), a AS ({DEFAULT_AS_OF_SQL})
+SELECT s.config_id, s.session_date FROM s, a
+WHERE s.session_date = CAST(a.t AS DATE)
+  AND NOT EXISTS (SELECT 1 FROM p WHERE p.config_id = s.config_id AND p.session_date = s.session_date)
+"""
+
+STATUS_BOARD_SQL = f"""
+WITH a AS ({DEFAULT_AS_OF_SQL}), cfg AS ({CLEAN_SETTINGS_SQL}), p AS ({POSITION_REFRESH_SQL}), q AS ({_PRICE_AT_SQL}),
+b AS ({LAST_TWO_BARS_SQL}), j AS (
+  SELECT c.config_id, c.symbol, p.direction, p.entry_price, p.remaining_lots, p.exited, p.config_id IS NOT NULL AS has_pos,
+    q.ltp, b.prev_bar_ts, b.prev_color, b.last_bar_ts, b.last_color
+  FROM cfg c CROSS JOIN a
+  LEFT JOIN p ON p.config_id = c.config_id AND p.session_date = CAST(a.t AS DATE)
+  LEFT JOIN q ON q.symbol = c.symbol
+  LEFT JOIN b ON b.config_id = c.config_id
+)
+SELECT config_id, symbol,
+  CASE WHEN exited THEN 'exited' WHEN entry_price IS NOT NULL THEN 'in_position'
+       WHEN has_pos THEN 'waiting_entry' ELSE 'no_signal' END AS status,
+  ltp, remaining_lots,
+  CASE WHEN entry_price IS NOT NULL AND ltp IS NOT NULL
+       THEN (CASE WHEN direction = 'BUY' THEN 1 ELSE -1 END) * (ltp - entry_price) * remaining_lots
+       ELSE 0.0 END AS pnl,
+  prev_bar_ts, prev_color, last_bar_ts, last_color
+FROM j
+"""
