@@ -232,3 +232,15 @@ SELECT config_id, session_date, probe_ts AS observed_ts, last_bar_ts AS bar_ts,
   CASE WHEN last_close > last_open THEN 'GREEN' ELSE 'RED' END AS color
 FROM ({BARS_ASOF_SQL})
 """
+
+# The optional first-target band for configurations outside options.
+BANDED_TARGETS_SQL = f"""
+WITH g AS ({SIGNAL_SCAN_SQL}), cfg AS ({CLEAN_SETTINGS_SQL}), b AS (
+  SELECT g.config_id, g.session_date, g.trigger_price, CASE WHEN g.direction = 'BUY' THEN 1 ELSE -1 END AS d,
+    CASE WHEN g.trigger_price <= 2000 THEN 1.0 WHEN g.trigger_price <= 5000 THEN 0.5 ELSE 0.25 END AS band_percent
+  FROM g JOIN cfg c ON c.config_id = g.config_id WHERE c.market <> 'IO'
+)
+SELECT config_id, session_date, trigger_price, band_percent,
+  trigger_price + d * (trigger_price * band_percent / 100) AS t1
+FROM b
+"""

@@ -373,3 +373,16 @@ SELECT config_id, session_date, entry_price, initial_stop, t1, t2, t3, t4,
   entry_price - d * sl1_points AS sl1, t1 - d * sl2_points AS sl2, t2 - d * sl3_points AS sl3, t3 - d * sl4_points AS sl4
 FROM t
 """
+
+# One market-order request per entry and exit of the reference ledger; the
+# intent id is the SHA-256 of "config_id|session_date|event_no".
+ORDER_INTENTS_SQL = f"""
+WITH l AS ({TRADE_LEDGER_SQL}), cfg AS ({CLEAN_SETTINGS_SQL})
+SELECT sha256(concat_ws('|', l.config_id, CAST(l.session_date AS VARCHAR), CAST(l.event_no AS VARCHAR))) AS intent_id,
+  l.config_id, l.session_date, l.event_no, l.symbol, l.lots AS qty, 2 AS order_type,
+  CASE WHEN l.stage = 'in_position' THEN 1 ELSE -1 END * CASE WHEN l.direction = 'BUY' THEN 1 ELSE -1 END AS side,
+  CASE WHEN c.product_type = 'positional' THEN 'MARGIN' ELSE 'INTRADAY' END AS product_type,
+  0.0 AS limit_price, 'DAY' AS validity
+FROM l LEFT JOIN cfg c ON c.config_id = l.config_id
+WHERE l.lots > 0 AND l.stage <> 'expired_stoptime'
+"""
