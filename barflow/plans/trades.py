@@ -284,7 +284,7 @@ FROM ev
 
 TRADE_LEDGER_SQL = _ledger_sql(SIGNAL_SCAN_SQL, SESSION_CALENDAR_SQL, CLEAN_SETTINGS_SQL)
 
-# Views of the ledger, stated over the reference ledger above.
+# Views of the ledger, stated over the SQL ledger above.
 PARTIAL_EXITS_SQL = f"""
 SELECT config_id, session_date, stage, ts, price, lots, remaining_lots FROM ({TRADE_LEDGER_SQL})
 WHERE stage IN ('t1_hit', 't2_hit', 't3_hit')
@@ -374,7 +374,7 @@ SELECT config_id, session_date, entry_price, initial_stop, t1, t2, t3, t4,
 FROM t
 """
 
-# One market-order request per entry and exit of the reference ledger; the
+# One market-order request per entry and exit of the SQL ledger; the
 # intent id is the SHA-256 of "config_id|session_date|event_no".
 ORDER_INTENTS_SQL = f"""
 WITH l AS ({TRADE_LEDGER_SQL}), cfg AS ({CLEAN_SETTINGS_SQL})
