@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,11 +35,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` or the SparkContext. Jobs that cut lineage
-    need it; a missing setting is an error rather than a silent local folder.
+    need it. In local mode, where every task runs on this machine, an unset
+    folder is created once for the session; on a cluster a missing setting is
+    an error rather than a machine-local folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="barflow-ckpt-")
+        sc.setCheckpointDir(path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     return path.rstrip("/")
