@@ -90,7 +90,9 @@ class TickPath:
         armed = self._armed(state)
         after = (F.col("ts") > F.col("from_ts")) | ((F.col("ts") == F.col("from_ts")) & (F.col("seq") > F.col("from_seq")))
         hit = F.struct("ts", "seq", "ltp", is_stop.alias("is_stop"))
-        return armed.where(after).groupBy(*KEY).agg(F.min(F.when(is_stop | is_target, hit)).alias(name))
+        # Only crossing prices reach the aggregate; a signal with none has no
+        # row, which callers treat like no hit.
+        return armed.where(after & (is_stop | is_target)).groupBy(*KEY).agg(F.min(hit).alias(name))
 
 
 class ConfigPath:
@@ -157,7 +159,7 @@ class SampledPath:
     def first_after(self, state: DataFrame, is_stop: Column, is_target: Column, name: str) -> DataFrame:
         armed = self._armed(state, add_seconds(F.col("from_ts"), self.step))
         hit = F.struct(F.col("_p").alias("ts"), F.lit(0).cast("long").alias("seq"), F.col("ltp"), is_stop.alias("is_stop"))
-        return armed.groupBy(*KEY).agg(F.min(F.when(is_stop | is_target, hit)).alias(name))
+        return armed.where(is_stop | is_target).groupBy(*KEY).agg(F.min(hit).alias(name))
 
 
 class CurrentRules:
