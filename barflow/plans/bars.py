@@ -10,7 +10,8 @@ from barflow.operators import bars as ops
 from barflow.plans import tables
 from barflow.plans.ingest import CLEAN_SETTINGS_SQL
 from barflow.plans.signals import CONFIG_SERIES_BARS_SQL
-from barflow.sources.candles import bars_known_at, history_bars
+from barflow.session import scratch_table_path
+from barflow.sources.candles import append_complete_candles, bars_known_at, history_bars, read_bar_table
 from barflow.sources.settings import signal_configs
 from barflow.sources.ticks import distinct_ticks
 
@@ -27,9 +28,12 @@ def daily_bars(spark: SparkSession, root: str) -> DataFrame:
     return ops.daily_bars(tables.messages(spark, root))
 
 
-def candle_history_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """History payloads merged into one bar per key with its final values."""
-    return history_bars(tables.payloads(spark, root))
+def candle_history_ingest(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """History payloads upserted into the bar table (requests already stored
+    are skipped); returns one bar per key with its final values."""
+    path = table_path or scratch_table_path(spark, "bar-table")
+    append_complete_candles(tables.payloads(spark, root), path)
+    return read_bar_table(spark, path)
 
 
 def weekly_bars(spark: SparkSession, root: str) -> DataFrame:
