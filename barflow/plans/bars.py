@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from barflow.functions.time import hour_grid_floor
 from barflow.operators import bars as ops
+from barflow.operators.sessions import session_calendar
+from barflow.operators.signals import first_signals, signal_columns
 from barflow.plans import tables
 from barflow.plans.ingest import CLEAN_SETTINGS_SQL
-from barflow.plans.signals import CONFIG_SERIES_BARS_SQL
+from barflow.plans.signals import CONFIG_SERIES_BARS_SQL, first_signal_sql
+from barflow.plans.ticks import session_calendar_sql
 from barflow.session import scratch_table_path
 from barflow.sources.candles import append_complete_candles, bars_known_at, history_bars, read_bar_table
 from barflow.sources.settings import signal_configs
@@ -267,3 +270,34 @@ SELECT l.config_id, p.bar_ts AS prev_bar_ts, p.open AS prev_open, p.close AS pre
 FROM r l LEFT JOIN r p ON p.config_id = l.config_id AND p.rn = 2
 WHERE l.rn = 1
 """
+
+
+def candle_signal_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The same first-signal search on fetched broker bars.
+
+    Sessions fall on the dates on which the configuration's symbol has a bar of
+    its timeframe; the predecessor of a bar is the previous stored bar.
+    """
+    cfg = signal_configs(tables.settings(spark, root))
+    bars = tables.history(spark, root).join(cfg.select("symbol", "timeframe").distinct(), ["symbol", "timeframe"])
+    dates = bars.select("symbol", "timeframe", F.to_date("bar_ts").alias("date")).distinct()
+    sessions = session_calendar(cfg, dates.select("symbol", "date").distinct())
+    with_dates = sessions.join(
+        dates.withColumnRenamed("date", "session_date"), ["symbol", "timeframe", "session_date"], "left_semi"
+    )
+    return signal_columns(first_signals(bars, with_dates, cfg))
+
+
+# The same search on fetched broker bars: sessions fall on the dates on which
+# the configuration's symbol has a bar of its timeframe.
+CANDLE_SIGNAL_SCAN_SQL = first_signal_sql(
+    f"SELECT symbol, timeframe, bar_ts, open, high, low, close FROM ({HISTORY_BARS_SQL})",
+    f"""
+SELECT s.* FROM ({session_calendar_sql(
+        "SELECT * FROM (" + CLEAN_SETTINGS_SQL + ") WHERE timeframe > 0 AND timeframe <= 60 AND 60 % timeframe = 0",
+        dates_sql=f"SELECT DISTINCT symbol, CAST(bar_ts AS DATE) AS d FROM ({HISTORY_BARS_SQL})",
+    )}) s
+WHERE EXISTS (SELECT 1 FROM ({HISTORY_BARS_SQL}) h
+  WHERE h.symbol = s.symbol AND h.timeframe = s.timeframe AND CAST(h.bar_ts AS DATE) = s.session_date)
+""",
+)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators.bars import intraday_bars
-from barflow.operators.sessions import session_calendar
 from barflow.operators.signals import (
     bars_asof as asof_op,
     first_bar_seen as first_bar_seen_op,
@@ -50,22 +49,6 @@ def signal_scan(spark: SparkSession, root: str, out_root: str | None = None) ->
     return stored
 
 
-def candle_signal_scan(spark: SparkSession, root: str) -> DataFrame:
-    """The same first-signal search on fetched broker bars.
-
-    Sessions fall on the dates on which the configuration's symbol has a bar of
-    its timeframe; the predecessor of a bar is the previous stored bar.
-    """
-    cfg = signal_configs(tables.settings(spark, root))
-    bars = tables.history(spark, root).join(cfg.select("symbol", "timeframe").distinct(), ["symbol", "timeframe"])
-    dates = bars.select("symbol", "timeframe", F.to_date("bar_ts").alias("date")).distinct()
-    sessions = session_calendar(cfg, dates.select("symbol", "date").distinct())
-    with_dates = sessions.join(
-        dates.withColumnRenamed("date", "session_date"), ["symbol", "timeframe", "session_date"], "left_semi"
-    )
-    return signal_columns(first_signals(bars, with_dates, cfg))
-
-
 def reversal_patterns(spark: SparkSession, root: str, timeframe: int = PATTERN_TIMEFRAME) -> DataFrame:
     """Every tick-built bar (default 5 minutes) forming a reversal with its predecessor."""
     bars = intraday_bars(tables.messages(spark, root), timeframe)
@@ -244,3 +227,56 @@ SELECT config_id, session_date, trigger_price, band_percent,
   trigger_price + d * (trigger_price * band_percent / 100) AS t1
 FROM b
 """
+
+
+def first_signal_sql(bars_sql: str, sessions_sql: str) -> str:
+    """The first-signal search over any bar table (symbol, timeframe, bar_ts,
+    open, high, low, close) and session table, with levels."""
+    return f"""
+WITH cfg AS ({CLEAN_SETTINGS_SQL}), sess AS ({sessions_sql}), p AS (
+  SELECT *, bar_ts + to_minutes(timeframe) AS end_ts,
+    lag(high) OVER w AS ph, lag(low) OVER w AS pl
+  FROM ({bars_sql}) WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY bar_ts)
+), pat AS (
+  SELECT *, CASE WHEN close > open AND high < ph AND low < pl THEN 'BUY'
+                 WHEN close < open AND high > ph AND low > pl THEN 'SELL' END AS direction
+  FROM p
+), at_check AS (
+  SELECT s.config_id, s.session_date, s.first_check_ts, a.end_ts, a.bar_ts, a.direction, a.high, a.low
+  FROM sess s ASOF JOIN pat a ON a.symbol = s.symbol AND a.timeframe = s.timeframe AND a.end_ts <= s.first_check_ts
+), cand AS (
+  SELECT config_id, session_date, first_check_ts AS signal_ts, end_ts, bar_ts, direction, high, low
+  FROM at_check WHERE direction IS NOT NULL
+  UNION ALL
+  SELECT s.config_id, s.session_date, a.end_ts, a.end_ts, a.bar_ts, a.direction, a.high, a.low
+  FROM sess s JOIN pat a ON a.symbol = s.symbol AND a.timeframe = s.timeframe
+  WHERE a.direction IS NOT NULL AND a.end_ts > s.first_check_ts AND a.end_ts < s.stop_ts
+), firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY config_id, session_date ORDER BY end_ts) AS rn FROM cand
+  ) WHERE rn = 1
+), lv AS (
+  SELECT f.config_id, f.session_date, c.symbol, c.timeframe, f.signal_ts, f.bar_ts, f.direction,
+    f.high AS sig_high, f.low AS sig_low, c.market, CASE WHEN f.direction = 'BUY' THEN 1 ELSE -1 END AS d,
+    CASE WHEN f.direction = 'BUY' THEN f.high ELSE f.low END AS x,
+    CASE WHEN f.direction = 'BUY' THEN f.low ELSE f.high END AS y,
+    c.t1_percent, c.t2_percent, c.t3_percent, c.t4_percent, c.sl1_points, c.sl2_points, c.sl3_points, c.sl4_points
+  FROM firsts f JOIN cfg c ON c.config_id = f.config_id
+), tr AS (
+  SELECT *,
+    x + d * ((CASE WHEN upper(market) = 'IO' THEN sqrt(x) ELSE pow(x, 1.0 / 3) END) * 0.2611) AS trigger_price,
+    y - d * ((CASE WHEN upper(market) = 'IO' THEN sqrt(y) ELSE pow(y, 1.0 / 3) END) * 0.2611) AS initial_stop
+  FROM lv
+), tg AS (
+  SELECT *, trigger_price + d * (trigger_price * t1_percent / 100) AS t1,
+    trigger_price + d * (trigger_price * t2_percent / 100) AS t2,
+    trigger_price + d * (trigger_price * t3_percent / 100) AS t3,
+    trigger_price + d * (trigger_price * t4_percent / 100) AS t4
+  FROM tr
+)
+SELECT config_id, session_date, symbol, timeframe, signal_ts, bar_ts, direction, sig_high, sig_low,
+  trigger_price, initial_stop, t1, t2, t3, t4,
+  trigger_price - d * sl1_points AS sl1, t1 - d * sl2_points AS sl2, t2 - d * sl3_points AS sl3,
+  t3 - d * sl4_points AS sl4
+FROM tg
+"""
