@@ -301,3 +301,47 @@ WHERE EXISTS (SELECT 1 FROM ({HISTORY_BARS_SQL}) h
   WHERE h.symbol = s.symbol AND h.timeframe = s.timeframe AND CAST(h.bar_ts AS DATE) = s.session_date)
 """,
 )
+
+# Fetched bars inside the look-back window at the default time: intraday from
+# midnight 17 days before, daily from 5 days before through the next day.
+BARS_LOOKBACK_SQL = f"""
+WITH a AS ({DEFAULT_AS_OF_SQL}), h AS ({HISTORY_BARS_SQL})
+SELECT symbol, timeframe, bar_ts, open, high, low, close, volume FROM h, a
+WHERE (timeframe <> 1440 AND bar_ts >= CAST(CAST(a.t AS DATE) - 17 AS TIMESTAMP) AND bar_ts <= a.t)
+   OR (timeframe = 1440 AND CAST(bar_ts AS DATE) BETWEEN CAST(a.t AS DATE) - 5 AND CAST(a.t AS DATE) + 1)
+"""
+
+# Bars as fetched by the default time (latest copy, complete or forming) that
+# had finished by then, in series keeping at least two.
+COMPLETED_BARS_SQL = f"""
+WITH a AS ({DEFAULT_AS_OF_SQL}), c AS (
+  SELECT p.request_id, p.symbol, p.fetched_at,
+    CASE WHEN p.resolution = 'D' THEN 1440 ELSE CAST(p.resolution AS INTEGER) END AS timeframe,
+    unnest(p.candles) AS candle
+  FROM candle_payloads p, a WHERE p.fetched_at <= a.t
+), r AS (
+  SELECT *, TIMESTAMP '1970-01-01 05:30:00' + to_seconds(CAST(candle[1] AS BIGINT)) AS bar_ts FROM c
+), k AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY symbol, timeframe, bar_ts ORDER BY fetched_at DESC, request_id DESC) AS rn
+  FROM r
+), d AS (
+  SELECT symbol, timeframe, bar_ts, candle[2] AS open, candle[3] AS high, candle[4] AS low, candle[5] AS close,
+    CAST(candle[6] AS BIGINT) AS volume
+  FROM k, a WHERE rn = 1 AND bar_ts + to_minutes(timeframe) <= a.t
+)
+SELECT symbol, timeframe, bar_ts, open, high, low, close, volume FROM (
+  SELECT *, count(*) OVER (PARTITION BY symbol, timeframe) AS cnt FROM d
+) WHERE cnt >= 2
+"""
+
+# Each configured symbol's daily close a week before the last daily bar; 0
+# when missing or null.
+CLOSE_ON_DATE_SQL = f"""
+WITH h AS ({HISTORY_BARS_SQL}), dd AS (SELECT max(CAST(bar_ts AS DATE)) AS a FROM h WHERE timeframe = 1440),
+s AS (SELECT DISTINCT symbol FROM ({CLEAN_SETTINGS_SQL})), x AS (
+  SELECT h.symbol, h.close FROM h, dd
+  WHERE h.timeframe = 1440 AND CAST(h.bar_ts AS DATE) = dd.a - 7 AND dd.a - 7 >= dd.a - 25
+)
+SELECT s.symbol, coalesce(x.close, 0.0) AS close FROM s LEFT JOIN x ON x.symbol = s.symbol
+"""
