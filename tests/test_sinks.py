@@ -39,3 +39,38 @@ def test_snapshot_export_replaces_only_the_instruments_written(spark, scratch):
     export_bar_snapshots(spark.createDataFrame([("NSE_A", 5, bar, 9.0, 9.0, 9.0, 9.0, 99)], schema), path)
     got = {r.file_symbol: r.close for r in spark.read.parquet(path).collect()}
     assert got == {"NSE_A": 9.0, "NSE_B": 3.5}
+
+
+def test_positions_snapshot_replaces_only_its_date(spark, scratch):
+    from barflow.sources.state import read_positions_snapshot, write_positions_snapshot
+
+    schema = "config_id string, session_date date, stage string"
+    path = os.path.join(scratch, "positions")
+    write_positions_snapshot(spark.createDataFrame([("A_0", DAY, "waiting_entry")], schema), path, DAY)
+    later = DAY + dt.timedelta(days=1)
+    write_positions_snapshot(spark.createDataFrame([("A_0", later, "in_position")], schema), path, later)
+    write_positions_snapshot(spark.createDataFrame([("B_1", DAY, "t1_hit")], schema), path, DAY)
+    got = sorted((r.snapshot_date, r.config_id, r.stage) for r in read_positions_snapshot(spark, path).collect())
+    assert got == [(DAY, "B_1", "t1_hit"), (later, "A_0", "in_position")]
+
+
+def test_settings_quarantine_keeps_bad_rows_with_a_reason(spark, scratch):
+    from barflow.sources.settings import RAW_SETTINGS_SCHEMA, write_settings
+
+    names = [f.name for f in RAW_SETTINGS_SCHEMA.fields]
+    good = {"row_index": 0, "symbol": " ABC ", "timeframe": "5.0", "entry_lots": "4", "start_time": "9:20",
+            "stop_time": "15:10", "market": "ul"}
+    # Made-up bad lines: text in a number, an impossible time, a blank symbol.
+    bad_number = {"row_index": 1, "symbol": "XYZ", "timeframe": "5", "entry_lots": "1,000"}
+    bad_time = {"row_index": 2, "symbol": "XYZ", "timeframe": "5", "start_time": "25:61"}
+    blank = {"row_index": 3, "symbol": "  ", "timeframe": "5"}
+    raw = spark.createDataFrame(
+        [tuple(r.get(n) for n in names) for r in (good, bad_number, bad_time, blank)], RAW_SETTINGS_SCHEMA
+    )
+    write_settings(raw, os.path.join(scratch, "clean"), os.path.join(scratch, "quarantine"))
+    clean = spark.read.parquet(os.path.join(scratch, "clean")).collect()
+    assert [(r.config_id, r.symbol, r.timeframe, r.market, r.start_minute) for r in clean] == [
+        ("ABC_0", "NSE:ABC", 5, "UL", 560)]
+    rejected = {r.row_index: r.reject_reason for r in spark.read.parquet(os.path.join(scratch, "quarantine")).collect()}
+    assert set(rejected) == {1, 2}
+    assert "entry_lots" in rejected[1] and "start_time" in rejected[2]
