@@ -74,7 +74,7 @@ class PositionalRules(ops.LegacyRules):
         ).otherwise(F.col("stop_ts"))
 
 
-def _taken_keys(summary: DataFrame, blocked: DataFrame) -> DataFrame:
+def taken_signals(summary: DataFrame, blocked: DataFrame) -> DataFrame:
     """Walk each configuration's signals in date order and keep the ones taken.
 
     ``summary``: one row per signal (config_id, session_date, block_date), where
@@ -148,7 +148,7 @@ def positional_ledger(spark: SparkSession, root: str, signals: DataFrame, blocke
     )
     if blocked is None:
         blocked = spark.createDataFrame([], "config_id string, blocked_until date")
-    taken = _taken_keys(summary, blocked)
+    taken = taken_signals(summary, blocked)
     return events.join(taken, KEY, "left_semi")
 
 
