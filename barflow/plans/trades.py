@@ -181,7 +181,36 @@ def trade_journal(spark: SparkSession, root: str, journal_path: str | None = Non
     return spark.read.parquet(path).select(*journal.JOURNAL_COLUMNS)
 
 
-def _ledger_sql(signal_sql: str, session_sql: str, settings_sql: str) -> str:
+TICK_PRICES_SQL = """
+SELECT DISTINCT seq, symbol, ltp, ts FROM tick_messages
+WHERE symbol IS NOT NULL AND ltp IS NOT NULL AND ltp > 0
+"""
+
+# The price path sampled once a second: per symbol and date, every whole
+# second from the first tick (rounded up) to the last (rounded up), with the
+# price of the last tick at or before it.
+SAMPLED_PRICES_SQL = """
+WITH t AS (
+  SELECT DISTINCT seq, symbol, ltp, ts FROM tick_messages
+  WHERE symbol IS NOT NULL AND ltp IS NOT NULL AND ltp > 0
+), span AS (
+  SELECT symbol, CAST(ts AS DATE) AS d,
+    min(date_trunc('second', ts) + CASE WHEN ts > date_trunc('second', ts) THEN INTERVAL 1 SECOND
+                                        ELSE INTERVAL 0 SECOND END) AS g0,
+    max(date_trunc('second', ts) + CASE WHEN ts > date_trunc('second', ts) THEN INTERVAL 1 SECOND
+                                        ELSE INTERVAL 0 SECOND END) AS g1
+  FROM t GROUP BY symbol, CAST(ts AS DATE)
+), grid AS (
+  SELECT symbol, unnest(generate_series(g0, g1, INTERVAL 1 SECOND)) AS g FROM span
+), o AS (
+  SELECT symbol, ts, arg_max(ltp, seq) AS ltp FROM t GROUP BY symbol, ts
+)
+SELECT 0 AS seq, grid.symbol, o.ltp, grid.g AS ts
+FROM grid ASOF JOIN o ON o.symbol = grid.symbol AND o.ts <= grid.g
+"""
+
+
+def _ledger_sql(signal_sql: str, session_sql: str, settings_sql: str, prices_sql: str | None = None) -> str:
     """Reference SQL (DuckDB) for the ledger: the entry, then per stage the
     first later tick that hits the stage's stop or (guarded) target, then the
     session-close event; one CTE per stage."""
@@ -233,10 +262,7 @@ WITH cfg AS ({settings_sql}), sig AS (
     CASE WHEN g.direction = 'BUY' THEN 1 ELSE -1 END AS d
   FROM ({signal_sql}) g JOIN ({session_sql}) s ON s.config_id = g.config_id AND s.session_date = g.session_date
   JOIN cfg c ON c.config_id = g.config_id
-), t AS (
-  SELECT DISTINCT seq, symbol, ltp, ts FROM tick_messages
-  WHERE symbol IS NOT NULL AND ltp IS NOT NULL AND ltp > 0
-), arm AS (
+), t AS ({prices_sql or TICK_PRICES_SQL}), arm AS (
   SELECT s.config_id, s.session_date, t.ts, t.seq, t.ltp
   FROM sig s JOIN t ON t.symbol = s.symbol AND t.ts >= s.signal_ts AND t.ts < s.stop_ts
 ), last_tick AS (
@@ -284,6 +310,12 @@ FROM ev
 
 TRADE_LEDGER_SQL = _ledger_sql(SIGNAL_SCAN_SQL, SESSION_CALENDAR_SQL, CLEAN_SETTINGS_SQL)
 
+# The same ledger on the once-a-second sampled price path.
+SAMPLED_TRADE_LEDGER_SQL = f"""
+SELECT config_id, session_date, event_no, ts, stage, price, lots, remaining_lots
+FROM ({_ledger_sql(SIGNAL_SCAN_SQL, SESSION_CALENDAR_SQL, CLEAN_SETTINGS_SQL, SAMPLED_PRICES_SQL)})
+"""
+
 # Views of the ledger, stated over the SQL ledger above.
 PARTIAL_EXITS_SQL = f"""
 SELECT config_id, session_date, stage, ts, price, lots, remaining_lots FROM ({TRADE_LEDGER_SQL})
