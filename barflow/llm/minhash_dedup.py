@@ -175,8 +175,8 @@ def link_group(ids: list, parts: np.ndarray, turn: int, sketches: np.ndarray, wi
 def link_members(members: DataFrame, sketched: DataFrame, settings: Settings) -> DataFrame:
     """Links (``a``, ``b``) that connect all similar texts among those that share a sketch.
 
-    ``members`` has a row (``id``, ``turn``, ``sketch``) for each text and
-    sketch. Texts and their windows are sent to each group of members once;
+    ``members`` has a row (``id``, ``digest``, ``turn``, ``sketch``) for each
+    text and sketch. Texts and their windows are sent to each group of members once;
     pairs are formed inside the tasks and only links leave them.
     """
     groups = members.groupBy("sketch", "turn").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("sum")).where("n > 1")
@@ -185,7 +185,8 @@ def link_members(members: DataFrame, sketched: DataFrame, settings: Settings) ->
     placed = members.join(groups, "sketch").withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), "parts"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     work = F.xxhash64("sketch", F.least("part", "other"), F.greatest("part", "other"))
-    work = placed.select("id", "turn", "part", work.alias("work")).join(sketched.select("id", "sketches", "windows"), "id")
+    work = placed.select("id", "digest", "turn", "part", work.alias("work"))
+    work = work.join(sketched.select("id", "digest", "sketches", "windows"), ["id", "digest"]).drop("digest")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in runs_of(batches, "work"):
@@ -212,15 +213,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", se
     """
     sketched = materialize(sketch_texts(docs, key, text, settings))
     known = sketched.where("id is not null and digest is not null")
-    first = materialize(known.groupBy("digest").agg(F.min("id").alias("first")))
-    texts = known.join(first.withColumnRenamed("digest", "_digest"), (F.col("id") == F.col("first")) & (F.col("digest") == F.col("_digest"))).dropDuplicates(["digest"])
-
-    members = texts.select(F.col("first").alias("id"), F.posexplode("sketches").alias("turn", "sketch"))
-    # A key that repeats with several texts counts with each of them.
-    links = link_members(members, texts.select(F.col("first").alias("id"), "sketches", "windows"), settings)
+    # The windows take most room; only those of texts that share a sketch are sent on.
+    first = materialize(known.groupBy("digest").agg(F.min("id").alias("first"), F.min_by("sketches", "id").alias("sketches")))
+    members = first.select(F.col("first").alias("id"), "digest", F.posexplode("sketches").alias("turn", "sketch"))
+    links = link_members(members, sketched, settings)
 
     # Rows that repeat a key tie its texts together.
-    same_key = known.select("id", "digest").join(first, "digest").where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    same_key = known.select("id", "digest").join(first.select("digest", "first"), "digest").where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     classes = connected_components(links.union(same_key), "a", "b")
     out = sketched.select("id").join(classes, F.col("id") == F.col("node"), "left")
     class_id = F.coalesce("component", "id")
