@@ -12,7 +12,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
-from barflow.llm.word_blocks import DOCUMENTS, SPACED_WORD, by_block, dealt_by_word, squeeze, unsqueeze, word_blocks, words_of
+from barflow.llm.word_blocks import SPACED_WORD, by_block, squeeze, unsqueeze, word_blocks, words_of
 
 # How the published vocabulary splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,15 +43,14 @@ def encode(docs: DataFrame, key: str, text: str, ranks: str) -> DataFrame:
             out = []
             for i in range(batch.num_rows):
                 (row,) = batch.slice(i, 1).to_pylist()
-                if row["part"] != DOCUMENTS:
-                    found = []
-                    for word in words_of(row):
-                        ids = known.get(word)
-                        if ids is None:
-                            ids = known[word] = encoder.encode_ordinary(word.decode("utf-8", "surrogatepass"))
-                        found.append(ids)
-                    row["sizes"] = squeeze(np.fromiter(map(len, found), np.int64, len(found)))
-                    row["words"] = squeeze(np.array([n for ids in found for n in ids], np.uint32))
+                found = []
+                for word in words_of(row):
+                    ids = known.get(word)
+                    if ids is None:
+                        ids = known[word] = encoder.encode_ordinary(word.decode("utf-8", "surrogatepass"))
+                    found.append(ids)
+                row["sizes"] = squeeze(np.fromiter(map(len, found), np.int64, len(found)))
+                row["words"] = squeeze(np.array([n for ids in found for n in ids], np.uint32))
                 out.append(row)
             yield pa.RecordBatch.from_pylist(out, batch.schema)
 
@@ -72,9 +71,11 @@ def encode(docs: DataFrame, key: str, text: str, ranks: str) -> DataFrame:
         lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(joined[at]))
         return pa.RecordBatch.from_arrays([pa.array(documents["keys"], pa.int64()), lists], [key, "ids"])
 
-    blocks = word_blocks(docs, key, text, SPACED_WORD.findall)
-    encoded = dealt_by_word(blocks).mapInArrow(encode_words, blocks.schema)
-    return by_block(encoded, put_together, f"`{key}` bigint, ids array<int>")
+    # Reading the texts twice costs less than sending the positions of all words through both exchanges.
+    words = word_blocks(docs, key, text, SPACED_WORD.findall, only="words")
+    documents = word_blocks(docs, key, text, SPACED_WORD.findall, only="documents")
+    encoded = words.repartition("part").mapInArrow(encode_words, words.schema)
+    return by_block(documents.union(encoded), put_together, f"`{key}` bigint, ids array<int>")
 
 
 def token_bytes(ids: np.ndarray, starts: np.ndarray, joined: np.ndarray) -> bytes:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.word_blocks import DOCUMENTS, by_block, dealt_by_word, unsqueeze, word_blocks, words_of
+from barflow.llm.word_blocks import DOCUMENTS, by_block, unsqueeze, word_blocks, words_of
 from barflow.session import materialize
 
 # Symbols beside the 256 bytes. The start of a word is a context but never a next symbol.
@@ -116,7 +116,7 @@ def count_words(blocks: DataFrame) -> DataFrame:
         for at in range(0, len(words), 100_000):
             yield pa.RecordBatch.from_arrays([pa.array(words[at : at + 100_000], pa.binary()), pa.array(counts[at : at + 100_000], pa.int64())], ["word", "n"])
 
-    return dealt_by_word(blocks.where(F.col("part") != DOCUMENTS)).mapInArrow(run, "word binary, n bigint")
+    return blocks.where(F.col("part") != DOCUMENTS).repartition("part").mapInArrow(run, "word binary, n bigint")
 
 
 def word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -202,9 +202,6 @@ def score(docs: DataFrame, key: str, text: str, training: str, settings: Setting
         for batch in batches:
             schema = batch.schema
             for row in word_rows([batch]):
-                if row["part"] == DOCUMENTS:
-                    yield pa.RecordBatch.from_pylist([row], schema)
-                    continue
                 for word, c in zip(words_of(row), unsqueeze(row["counts"]).tolist()):
                     at = place.setdefault(word, len(place))
                     if at == len(counts):
@@ -233,5 +230,5 @@ def score(docs: DataFrame, key: str, text: str, training: str, settings: Setting
         kinds = [pa.int64()] * 4 + [pa.float64()] * 2
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [key, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    scored = dealt_by_word(blocks).mapInArrow(score_words, blocks.schema)
-    return by_block(scored, add_up, f"`{key}` bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+    scored = blocks.where(F.col("part") != DOCUMENTS).repartition("part").mapInArrow(score_words, blocks.schema)
+    return by_block(blocks.where(F.col("part") == DOCUMENTS).union(scored), add_up, f"`{key}` bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

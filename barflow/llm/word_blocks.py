@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from barflow.llm.text import runs_of
 
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 6_000_000
 DOCUMENTS = -1
 
 # Unicode white space; Python's own \s has four control characters more.
@@ -40,36 +40,43 @@ def unsqueeze(data: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
-def word_blocks(docs: DataFrame, key: str, text: str, split: Callable[[str], list[str] | list[bytes]], marked: str | None = None) -> DataFrame:
+def word_blocks(docs: DataFrame, key: str, text: str, split: Callable[[str], list[str] | list[bytes]], marked: str | None = None, only: str = "") -> DataFrame:
     """Cut documents into blocks of numbered words.
 
     Of each block, the row of part -1 has the ``keys`` of its documents, their
     word counts (``sizes``) and the words' numbers (``numbers``). The other
     rows hold the distinct words of one part: ``numbers``, lengths in bytes
     (``sizes``), the words (``words``) and how often documents whose
-    ``marked`` column is true hold each (``counts``). ``docs`` should be a
-    stored table, so that a repeated task reads the same rows in the same order.
+    ``marked`` column is true hold each (``counts``). ``only`` asks for one of
+    the two kinds of rows, "documents" or "words". ``docs`` should be a stored
+    table, so that every reading finds the same rows in the same order.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = ["block", "part", "keys", "sizes", "numbers", "words", "counts"]
-    kind = pa.int64()
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [()] * len(names)
+        types = [pa.int64(), pa.int32(), pa.list_(pa.int64()), *[pa.binary()] * 4]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     def block(number: int, keys: list, texts: list[str], marks: list[bool]) -> pa.RecordBatch:
         known: dict[str, int] = {}
         found = [[known.setdefault(w, len(known)) for w in split(t)] for t in texts]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         numbers = np.fromiter((n for f in found for n in f), np.uint32, int(sizes.sum()))
+        documents = [(number, DOCUMENTS, keys, squeeze(sizes), squeeze(numbers), None, None)] if only != "words" else []
+        if only == "documents":
+            return batch_of(documents)
         counts = np.bincount(numbers[np.repeat(np.array(marks, bool), sizes)], minlength=len(known))
         words = [w if isinstance(w, bytes) else w.encode("utf-8", "surrogatepass") for w in known]
         part = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % parts
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        rows = [(number, DOCUMENTS, keys, squeeze(sizes), squeeze(numbers), None, None)]
+        rows = documents
         order = np.argsort(part, kind="stable")
         for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []:
             joined = zstandard.ZstdCompressor(level=3).compress(b"".join([words[i] for i in own]))
             rows.append((number, int(part[own[0]]), None, squeeze(lengths[own]), squeeze(own), joined, squeeze(counts[own]) if marked else None))
-        types = [pa.int64(), pa.int32(), pa.list_(kind), *[pa.binary()] * 4]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+        return batch_of(rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -90,11 +97,6 @@ def word_blocks(docs: DataFrame, key: str, text: str, split: Callable[[str], lis
     return rows.mapInArrow(run, "block bigint, part int, keys array<bigint>, sizes binary, numbers binary, words binary, counts binary")
 
 
-def dealt_by_word(blocks: DataFrame) -> DataFrame:
-    """Bring the occurrences of each word into one task; rows of documents only pass through, spread by block."""
-    return blocks.repartition(F.when(F.col("part") == DOCUMENTS, F.xxhash64("block")).otherwise(F.col("part")))
-
-
 def words_of(row: dict) -> list[bytes]:
     """The words of a row of ``word_blocks``."""
     joined, ends = zstandard.ZstdDecompressor().decompress(row["words"]), np.cumsum(unsqueeze(row["sizes"]))
