@@ -28,6 +28,9 @@ from barflow.session import materialize
 WORD_END, TEXT_END, WORD_START = 256, 257, 258
 BASE, NEXT_SYMBOLS = 259, 258
 
+# Words spelled out together in memory.
+WORDS_AT_ONCE = 50_000
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -96,8 +99,13 @@ class SuffixTree:
         return np.log10(p)
 
     def words(self, words: list[bytes]) -> np.ndarray:
-        word, size, code, symbol = spell(words, self.settings.depth)
-        return np.bincount(word, weights=self.log_probability(size, code, symbol), minlength=len(words))
+        """log10 probability of each word's spelling."""
+        found = [np.zeros(0)]
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = words[at : at + WORDS_AT_ONCE]
+            word, size, code, symbol = spell(some, self.settings.depth)
+            found.append(np.bincount(word, weights=self.log_probability(size, code, symbol), minlength=len(some)))
+        return np.concatenate(found)
 
     def text_end(self) -> float:
         return float(self.log_probability(np.array([1]), np.array([WORD_START]), np.array([TEXT_END]))[0])
@@ -136,7 +144,7 @@ def fit(words: DataFrame, texts: int, settings: Settings = Settings()) -> Suffix
         waiting: list[bytes] = []
         for batch in batches:
             waiting += batch.column(0).to_pylist()
-            if len(waiting) >= 300_000:
+            if len(waiting) >= WORDS_AT_ONCE:
                 yield grams(waiting)
                 waiting = []
         if waiting:
