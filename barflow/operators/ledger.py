@@ -148,7 +148,7 @@ class SampledPath:
         )
         return j.withColumn("_p", first_pt).withColumn("_q", last_pt).where(
             (F.col("_p") < F.col("run_end")) & (F.col("_p") < F.col("stop_ts"))
-        ).dropDuplicates(KEY + ["run_start"])
+        )
 
     def first_and_last(self, state: DataFrame, crossed: Column) -> DataFrame:
         armed = self._armed(state, self._ceil(F.col("from_ts")))

@@ -142,43 +142,42 @@ def stage_counts(spark: SparkSession, root: str) -> DataFrame:
     return stage_counts_op(sig, ledger_events(spark, root, sig))
 
 
-def publish_ledger(spark: SparkSession, root: str, out_root: str | None = None) -> str:
+def publish_ledger(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Write the trade_events table (partitioned by session date), an order
     request for every fill, and journal records for entries and exits, under
-    ``out_root``; returns that folder."""
+    ``out_root``; returns trade_events as stored."""
     out = out_root or scratch_table_path(spark, "ledger")
     sig = signals_full(spark, root)
-    ledger_events(spark, root, sig).select(*ledger.EVENT_COLUMNS).write.mode("overwrite").partitionBy(
-        "session_date"
-    ).parquet(f"{out}/trade_events")
-    stored = spark.read.parquet(f"{out}/trade_events").select(*ledger.EVENT_COLUMNS)
+    events = ledger_events(spark, root, sig).select(*ledger.EVENT_COLUMNS)
+    events.write.mode("overwrite").partitionBy("session_date").parquet(f"{out}/trade_events")
+    stored = spark.read.schema(events.schema).parquet(f"{out}/trade_events").select(*ledger.EVENT_COLUMNS)
     intents_op(stored, tables.settings(spark, root)).write.mode("overwrite").parquet(f"{out}/order_intents")
     journal.append_journal(journal.event_records(stored), f"{out}/journal")
-    return out
+    return stored
 
 
 def trade_ledger(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Every signal followed through the ticks: entries, target and stop exits,
     square-offs and expiries, with lots and stage after each event. Publishes
     the ledger's tables and returns trade_events as stored."""
-    out = publish_ledger(spark, root, out_root)
-    return spark.read.parquet(f"{out}/trade_events").select(*ledger.EVENT_COLUMNS)
+    return publish_ledger(spark, root, out_root)
 
 
 def journal_records(spark: SparkSession, root: str) -> DataFrame:
     """First-bar, signal and ledger records in the journal's shape."""
     sig = signals_full(spark, root)
     ev = ledger_events(spark, root, sig)
-    cfg_symbol = sig.select(*KEY, "symbol")
-    first = journal.first_bar_records(first_bar_seen(spark, root).join(cfg_symbol, KEY, "left"))
+    symbols = tables.settings(spark, root).select("config_id", "symbol")
+    first = journal.first_bar_records(first_bar_seen(spark, root).join(symbols, "config_id", "left"))
     return first.unionByName(journal.signal_records(sig)).unionByName(journal.event_records(ev))
 
 
 def trade_journal(spark: SparkSession, root: str, journal_path: str | None = None) -> DataFrame:
     """Append the run's journal records and return the journal as read back."""
     path = journal_path or scratch_table_path(spark, "trade-journal")
-    journal.append_journal(journal_records(spark, root), path)
-    return spark.read.parquet(path).select(*journal.JOURNAL_COLUMNS)
+    records = journal_records(spark, root)
+    journal.append_journal(records, path)
+    return spark.read.schema(records.schema).parquet(path).select(*journal.JOURNAL_COLUMNS)
 
 
 TICK_PRICES_SQL = """

@@ -34,13 +34,6 @@ def read_tick_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TICK_MESSAGE_SCHEMA).parquet(path)
 
 
-def stream_tick_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(TICK_MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
 def is_valid_tick() -> Column:
     return F.col("symbol").isNotNull() & F.col("ltp").isNotNull() & (F.col("ltp") > 0)
 
@@ -75,20 +68,32 @@ def quarantined_ticks(messages: DataFrame) -> DataFrame:
     return messages.where(~is_valid_tick()).withColumn("reason", invalid_reason())
 
 
+def append_new(rows: DataFrame, path: str, partition: str | None = None) -> None:
+    """Append rows whose ``seq`` the table at ``path`` doesn't hold yet.
+
+    With ``partition``, only the table's partitions that the rows touch are
+    searched, and each is written by as many tasks as its size asks for.
+    """
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        stored = spark.read.schema(rows.schema).parquet(path)
+        if partition:
+            stored = stored.join(rows.select(partition).distinct(), partition, "left_semi")
+        rows = rows.join(stored.select("seq"), "seq", "left_anti").select(*rows.columns)
+    if partition:
+        rows.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(path)
+    else:
+        rows.write.mode("append").parquet(path)
+
+
 def land_ticks(messages: DataFrame, ticks_path: str, quarantine_path: str) -> None:
-    """Batch landing: write clean ticks partitioned by trade date and the quarantine.
+    """Batch landing: add clean ticks, partitioned by trade date, and the quarantine.
 
-    Re-running replaces only the trade dates present in this input.
+    Messages landed before stay and are not repeated, so late ones can follow
+    for any date and a repeated load changes nothing.
     """
-    (
-        landed_ticks(messages)
-        .repartition("trade_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("trade_date")
-        .parquet(ticks_path)
-    )
-    quarantined_ticks(messages).write.mode("overwrite").parquet(quarantine_path)
+    append_new(landed_ticks(messages), ticks_path, "trade_date")
+    append_new(quarantined_ticks(messages).dropDuplicates(["seq"]), quarantine_path)
 
 
 def start_tick_landing_stream(
@@ -101,16 +106,9 @@ def start_tick_landing_stream(
     which input files were consumed, so a restart neither loses nor repeats
     messages. Returns the started StreamingQuery.
     """
-    spark = messages.sparkSession
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        batch_ticks = landed_ticks(batch)
-        if path_exists(spark, ticks_path):
-            existing = spark.read.parquet(ticks_path).select("seq", "trade_date")
-            dates = batch_ticks.select("trade_date").distinct()
-            seen = existing.join(dates, "trade_date", "left_semi").select("seq")
-            batch_ticks = batch_ticks.join(seen, "seq", "left_anti")
-        batch_ticks.write.mode("append").partitionBy("trade_date").parquet(ticks_path)
+        append_new(landed_ticks(batch), ticks_path, "trade_date")
         quarantined_ticks(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
             quarantine_path
         )
@@ -121,4 +119,6 @@ def start_tick_landing_stream(
 
 
 def read_landed_ticks(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*LANDED_COLUMNS)
+    """The landed table, also when no tick has been landed yet."""
+    schema = T.StructType([*TICK_MESSAGE_SCHEMA, T.StructField("trade_date", T.DateType(), True)])
+    return spark.read.schema(schema).parquet(path).select(*LANDED_COLUMNS)

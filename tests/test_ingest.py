@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from barflow.plans import bars, tables
 from barflow.sources.candles import append_complete_candles, history_bars, read_bar_table
-from barflow.sources.ticks import TICK_MESSAGE_SCHEMA, landed_ticks, start_tick_landing_stream
+from barflow.sources.ticks import TICK_MESSAGE_SCHEMA, land_ticks, landed_ticks, read_landed_ticks, start_tick_landing_stream
 
 
 def _same(a, b):
@@ -55,3 +55,39 @@ def test_tick_landing_stream_restarts_without_loss_or_copies(spark, sf001, scrat
     cols = landed_ticks(msgs).columns
     got = sorted(tuple(r) for r in landed.select(*cols).collect())
     assert got == sorted(tuple(r) for r in landed_ticks(msgs).collect())
+
+
+def test_ticks_landed_in_two_interleaved_parts_equal_one_load(spark, sf001, scratch):
+    msgs = tables.messages(spark, sf001)
+    ticks, bad = os.path.join(scratch, "ticks"), os.path.join(scratch, "bad")
+    for part in (F.col("seq") % 10 > 0, F.col("seq") % 10 == 0, F.lit(True)):
+        land_ticks(msgs.where(part), ticks, bad)
+    expected = landed_ticks(msgs)
+    landed = read_landed_ticks(spark, ticks).select(*expected.columns)
+    assert sorted(map(tuple, landed.collect())) == sorted(map(tuple, expected.collect()))
+    invalid = msgs.where("symbol is null or ltp is null or ltp <= 0").select("seq").distinct().count()
+    assert spark.read.parquet(bad).count() == invalid
+
+
+def test_landing_nothing_gives_an_empty_table(spark, sf001, scratch):
+    ticks = os.path.join(scratch, "ticks")
+    land_ticks(tables.messages(spark, sf001).limit(0), ticks, os.path.join(scratch, "bad"))
+    assert read_landed_ticks(spark, ticks).count() == 0
+
+
+def test_positions_before_the_first_signal_are_none(spark, sf001, scratch):
+    from datetime import datetime
+
+    from barflow.plans.views import position_refresh
+
+    path = os.path.join(scratch, "positions")
+    assert position_refresh(spark, sf001, datetime(2026, 2, 4), path).count() >= 0
+    assert position_refresh(spark, sf001, datetime(2020, 1, 1), path).count() == 0
+
+
+def test_every_journal_record_names_its_symbol(spark, sf001, scratch):
+    from barflow.plans.trades import trade_journal
+
+    journal = trade_journal(spark, sf001, os.path.join(scratch, "journal"))
+    assert journal.where("kind = 'first_bar'").count() > 0
+    assert journal.where("symbol is null").count() == 0
