@@ -18,8 +18,11 @@ from barflow.session import materialize
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """Documents as one column ``row``, beside their ids, languages and text statistics; stored, as it is read twice."""
-    found = materialize(text_statistics(docs.select(F.struct(*docs.columns).alias("row"), "text")))
+    """Documents as one column ``row``, beside their ids, languages and text statistics.
+
+    A stage measures twice, to fit and to decide: that takes less room than a stored copy of all texts.
+    """
+    found = text_statistics(docs.select(F.struct(*docs.columns).alias("row"), "text"))
     return found.select("row", F.col("row.doc_id").alias("doc_id"), F.col("row.lang").alias("lang"), *STATISTICS)
 
 
