@@ -48,12 +48,18 @@ def minute_bars(messages: DataFrame) -> DataFrame:
     )
 
 
-def _roll_minutes(minutes: DataFrame, keys: list, bucket) -> DataFrame:
-    return minutes.withColumn("bar_ts", bucket).groupBy(*keys, "bar_ts").agg(
+def _rolled_prices() -> list:
+    return [
         F.min_by("open", "minute_ts").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by("close", "minute_ts").alias("close"),
+    ]
+
+
+def _roll_minutes(minutes: DataFrame, keys: list, bucket) -> DataFrame:
+    return minutes.withColumn("bar_ts", bucket).groupBy(*keys, "bar_ts").agg(
+        *_rolled_prices(),
         F.sum("volume").cast("long").alias("volume"),
         F.sum("tick_count").cast("long").alias("tick_count"),
     )
@@ -85,6 +91,21 @@ def series_bars(messages: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
+def price_bars(messages: DataFrame, series: DataFrame) -> DataFrame:
+    """As :func:`series_bars`, but only open, high, low and close.
+
+    Copies of a tick can't change prices, so nothing is de-duplicated and
+    ticks are reduced to minutes before they are shuffled.
+    """
+    first, last = _first_last("ltp")
+    minutes = valid_ticks(messages).groupBy("symbol", F.date_trunc("minute", "ts").cast("timestamp_ntz").alias("minute_ts")).agg(
+        first.alias("open"), F.max("ltp").alias("high"), F.min("ltp").alias("low"), last.alias("close")
+    )
+    joined = minutes.join(series.select("symbol", "timeframe").distinct(), "symbol")
+    bucket = hour_grid_floor("minute_ts", F.col("timeframe")).alias("bar_ts")
+    return joined.groupBy("symbol", "timeframe", bucket).agg(*_rolled_prices())
+
+
 def daily_bars(messages: DataFrame) -> DataFrame:
     """One bar per symbol and exchange-local date of ts."""
     minutes = minute_bars(messages).withColumn("date", F.to_date("minute_ts"))

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from barflow.functions.time import hour_grid_floor
 from barflow.operators import bars as ops
+from barflow.operators.reconciliation import reconcile_bars
 from barflow.operators.sessions import session_calendar
 from barflow.operators.signals import first_signals, signal_columns
 from barflow.plans import tables
 from barflow.plans.ingest import CLEAN_SETTINGS_SQL
 from barflow.plans.signals import CONFIG_SERIES_BARS_SQL, first_signal_sql
 from barflow.plans.ticks import session_calendar_sql
-from barflow.session import scratch_table_path
+from barflow.session import materialize, scratch_table_path
 from barflow.sources.candles import append_complete_candles, bars_known_at, history_bars, read_bar_table
 from barflow.sources.settings import signal_configs
 from barflow.sources.ticks import distinct_ticks
@@ -345,3 +346,35 @@ s AS (SELECT DISTINCT symbol FROM ({CLEAN_SETTINGS_SQL})), x AS (
 )
 SELECT s.symbol, coalesce(x.close, 0.0) AS close FROM s LEFT JOIN x ON x.symbol = s.symbol
 """
+
+
+def bar_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Missing bars, bars without ticks and differing closes of the fetched
+    history, per instrument, timeframe and date of the feed."""
+    return reconcile_bars(materialize(tables.history(spark, root)), distinct_ticks(tables.messages(spark, root)))
+
+
+# Reference SQL (DuckDB): every tick against every bar of its symbol.
+BAR_RECONCILIATION_SQL = f"""
+WITH b AS MATERIALIZED ({HISTORY_BARS_SQL}), t AS MATERIALIZED (
+  SELECT DISTINCT seq, symbol, ltp, ts FROM tick_messages WHERE symbol IS NOT NULL AND ltp IS NOT NULL AND ltp > 0
+), m AS MATERIALIZED (
+  SELECT b.symbol, b.timeframe, b.bar_ts, b.close, t.seq, t.ts, t.ltp
+  FROM b JOIN t ON t.symbol = b.symbol AND t.ts >= b.bar_ts AND t.ts < b.bar_ts + to_minutes(b.timeframe)
+), l AS (
+  SELECT symbol, timeframe, bar_ts, arg_max(ltp, (ts, seq)) AS p FROM m GROUP BY symbol, timeframe, bar_ts
+), d AS (
+  SELECT b.symbol, b.timeframe, CAST(b.bar_ts AS DATE) AS date, count(*) AS bars,
+    count(*) FILTER (WHERE l.p IS NULL) AS empty_bars,
+    max(CASE WHEN b.close <> 0 THEN abs(l.p - b.close) / b.close END) AS gap
+  FROM b LEFT JOIN l ON l.symbol = b.symbol AND l.timeframe = b.timeframe AND l.bar_ts = b.bar_ts
+  GROUP BY b.symbol, b.timeframe, CAST(b.bar_ts AS DATE)
+), c AS (
+  SELECT symbol, timeframe, CAST(ts AS DATE) AS date, count(DISTINCT seq) AS n FROM m GROUP BY symbol, timeframe, CAST(ts AS DATE)
+), n AS (SELECT symbol, CAST(ts AS DATE) AS date, count(*) AS n FROM t GROUP BY symbol, CAST(ts AS DATE))
+SELECT s.symbol, s.timeframe, n.date, coalesce(d.bars, 0) AS bars, coalesce(d.empty_bars, 0) AS empty_bars,
+  n.n - coalesce(c.n, 0) AS uncovered_ticks, d.gap AS max_close_gap
+FROM (SELECT DISTINCT symbol, timeframe FROM b) s JOIN n ON n.symbol = s.symbol
+LEFT JOIN d ON d.symbol = s.symbol AND d.timeframe = s.timeframe AND d.date = n.date
+LEFT JOIN c ON c.symbol = s.symbol AND c.timeframe = s.timeframe AND c.date = n.date
+"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.operators.bars import intraday_bars
+from barflow.operators.bars import intraday_bars, price_bars
+from barflow.operators.sessions import session_calendar
 from barflow.operators.signals import (
     bars_asof as asof_op,
     first_bar_seen as first_bar_seen_op,
@@ -24,17 +25,21 @@ from barflow.sources.settings import signal_configs
 PATTERN_TIMEFRAME = 5
 
 
-def signals_full(spark: SparkSession, root: str) -> DataFrame:
-    """Every session's first signal with all settings columns and the stop time.
+def find_signals(spark: SparkSession, root: str, configs: DataFrame) -> DataFrame:
+    """First signal of every session of ``configs``, with all settings columns and the stop time.
 
-    Bars and sessions each feed several branches of the search; they are
-    stored once (both are far smaller than the ticks) so the ticks are
-    scanned once for each rather than once per branch.
+    The ticks are read once, into bars. These are stored, as they feed several
+    branches of the search and also tell on which dates an instrument trades.
     """
-    cfg = signal_configs(tables.settings(spark, root))
-    bars = materialize(tables.config_bars(spark, root))
-    sessions = materialize(tables.signal_sessions(spark, root))
-    return materialize(first_signals(bars, sessions, cfg))
+    bars = materialize(price_bars(tables.messages(spark, root), configs))
+    dates = bars.select("symbol", F.to_date("bar_ts").alias("date")).distinct()
+    sessions = materialize(session_calendar(configs, dates))
+    return materialize(first_signals(bars, sessions, configs))
+
+
+def signals_full(spark: SparkSession, root: str) -> DataFrame:
+    """Every session's first signal with all settings columns and the stop time."""
+    return find_signals(spark, root, signal_configs(tables.settings(spark, root)))
 
 
 def signal_scan(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

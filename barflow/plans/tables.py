@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.operators.bars import series_bars
+from barflow.operators.bars import price_bars
 from barflow.operators.sessions import session_calendar, trading_dates
 from barflow.sources.candles import history_bars, read_candle_payloads
 from barflow.sources.settings import load_settings, signal_configs
@@ -43,8 +43,8 @@ def signal_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def config_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Tick-built bars for every (symbol, timeframe) that a signalling configuration uses."""
-    return series_bars(messages(spark, root), signal_configs(settings(spark, root)))
+    """Tick-built prices for every (symbol, timeframe) that a signalling configuration uses."""
+    return price_bars(messages(spark, root), signal_configs(settings(spark, root)))
 
 
 def default_as_of(spark: SparkSession, root: str) -> dt.datetime:

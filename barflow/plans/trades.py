@@ -16,7 +16,7 @@ from barflow.plans import journal, tables
 from barflow.plans.ingest import CLEAN_SETTINGS_SQL
 from barflow.plans.signals import SIGNAL_SCAN_SQL, first_bar_seen, signals_full
 from barflow.plans.ticks import SESSION_CALENDAR_SQL
-from barflow.session import scratch_table_path
+from barflow.session import materialize, scratch_table_path
 from barflow.sources.ticks import distinct_ticks, valid_ticks
 
 KEY = ledger.KEY
@@ -27,7 +27,12 @@ def tick_path(spark: SparkSession, root: str) -> ledger.TickPath:
 
 
 def ledger_events(spark: SparkSession, root: str, signals: DataFrame | None = None) -> DataFrame:
-    return ledger.trade_events(tick_path(spark, root), signals if signals is not None else signals_full(spark, root))
+    """The ledger of ``signals`` (default: all). Prices of the days on which a
+    signal can act are stored once, and every stage reads those."""
+    signals = signals if signals is not None else signals_full(spark, root)
+    days = signals.select("symbol", ledger._window_days("signal_ts", "stop_ts").alias("_d")).distinct()
+    ticks = valid_ticks(tables.messages(spark, root)).select("symbol", "ts", "seq", "ltp", F.to_date("ts").alias("_d"))
+    return ledger.trade_events(ledger.TickPath(materialize(ticks.join(days, ["symbol", "_d"], "left_semi"))), signals)
 
 
 def armed_ticks(spark: SparkSession, root: str) -> DataFrame:
@@ -40,9 +45,9 @@ def armed_ticks(spark: SparkSession, root: str) -> DataFrame:
     return rank_within(armed.select(*KEY, "seq", "ts", "ltp"), KEY).select(*KEY, "n", "seq", "ts", "ltp")
 
 
-def entry_fills(spark: SparkSession, root: str) -> DataFrame:
+def entry_fills(spark: SparkSession, root: str, signals: DataFrame | None = None) -> DataFrame:
     """The first armed tick crossing each signal's trigger, with its price."""
-    sig = signals_full(spark, root)
+    sig = signals if signals is not None else signals_full(spark, root)
     path = tick_path(spark, root)
     d = direction_sign()
     start = sig.select(
@@ -106,16 +111,14 @@ def square_offs(spark: SparkSession, root: str) -> DataFrame:
 def expired_signals(spark: SparkSession, root: str) -> DataFrame:
     """Signals never filled before their session stop."""
     sig = signals_full(spark, root)
-    ev = ledger_events(spark, root, sig)
-    exp = ev.where(F.col("stage") == "expired_stoptime").select(*KEY, "ts")
-    return exp.join(sig.select(*KEY, "direction", "trigger_price"), KEY).select(
-        *KEY, "ts", "direction", "trigger_price"
-    )
+    unfilled = sig.join(entry_fills(spark, root, sig), KEY, "left_anti")
+    return unfilled.select(*KEY, F.col("stop_ts").alias("ts"), "direction", "trigger_price")
 
 
 def rebased_levels(spark: SparkSession, root: str) -> DataFrame:
     """Each filled position's ladder recomputed from its fill price."""
-    sig, _, fills = _events_with_fill(spark, root)
+    sig = signals_full(spark, root)
+    fills = entry_fills(spark, root, sig).select(*KEY, F.col("fill_price").alias("entry_price"))
     j = fills.join(sig, KEY)
     return j.withColumns(ladder_columns(F.col("entry_price"))).select(
         *KEY, "entry_price", "initial_stop", "t1", "t2", "t3", "t4", "sl1", "sl2", "sl3", "sl4"

@@ -78,7 +78,7 @@ def read_settings_csv(spark: SparkSession, path: str) -> DataFrame:
     zero-based line number among data rows (numbered before any shuffle, file
     order kept by reading the single file as one partition stream).
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"').csv(path)
     renamed = raw.toDF(*[CSV_HEADER_NAMES.get(c.strip(), c.strip().lower()) for c in raw.columns])
     for name in TEXT_FIELDS:
         if name not in renamed.columns:
