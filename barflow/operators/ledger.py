@@ -227,8 +227,35 @@ def trade_events(path, signals: DataFrame, rules=None) -> DataFrame:
     start = base.select(*KEY, "symbol", "d", "trigger_price", "entry_lots", F.col("signal_ts").alias("from_ts"), "stop_ts")
     round1 = materialize(base.join(path.first_and_last(start, crossed), KEY, "left"))
     filled = _stage_levels(round1.where(F.col("entry").isNotNull()), rules)
+    return _assemble(round1, _follow(path, filled, rules), rules)
 
-    prev = filled.select(*KEY, F.struct("entry.ts", "entry.seq").alias("prev"))
+
+def resumed_events(path, positions: DataFrame, rules) -> DataFrame:
+    """Events of positions that an earlier run left open, numbered from 1 within each.
+
+    ``positions`` has the columns of a signal, where signal_ts is the time from
+    which prices count, and ``entry_price``, ``remaining_lots`` and ``done``,
+    the number of targets reached so far.
+    """
+    closed = sum((F.when(F.col("done") >= k, F.col(f"tgt{k}_lots")).otherwise(0) for k in range(1, 4)), F.lit(0))
+    point = F.struct(F.col("signal_ts").alias("ts"), F.lit(-1).cast("long").alias("seq"), F.col("entry_price").alias("ltp"))
+    filled = positions.withColumn("d", rules.direction()).withColumns(
+        {"entry_lots": F.col("remaining_lots") + closed, "entry": point, "last": F.lit(None).cast("struct<ts:timestamp_ntz,seq:bigint,ltp:double>")}
+    )
+    filled = materialize(_stage_levels(filled.drop("remaining_lots"), rules))
+    starts = filled.select(*KEY, "done", F.struct("entry.ts", "entry.seq").alias("prev"))
+    events = _assemble(filled, _follow(path, filled, rules, starts), rules)
+    return events.where("event_no > 1").withColumn("event_no", F.col("event_no") - 1)
+
+
+def _follow(path, filled: DataFrame, rules, starts: DataFrame | None = None) -> DataFrame:
+    """``filled`` with the event of each stage as e1 to e4, null where none came.
+
+    ``starts`` (key, done, prev) lets positions begin after the targets they
+    have reached; by default all begin at their entry.
+    """
+    d = F.col("d")
+    prev = starts.where("done = 0").drop("done") if starts is not None else filled.select(*KEY, F.struct("entry.ts", "entry.seq").alias("prev"))
     found = []
     for k in range(1, 5):
         alive = filled.join(prev, KEY).where(F.col(f"rem_before{k}") > 0)
@@ -244,10 +271,12 @@ def trade_events(path, signals: DataFrame, rules=None) -> DataFrame:
         prev = hit.where(~F.col(f"e{k}.is_stop")).select(
             *KEY, F.struct(F.col(f"e{k}.ts").alias("ts"), F.col(f"e{k}.seq").alias("seq")).alias("prev")
         )
+        if starts is not None:
+            prev = prev.unionByName(starts.where(F.col("done") == k).drop("done"))
     state = filled
     for hit in found:
         state = state.join(hit, KEY, "left")
-    return _assemble(round1, state, rules)
+    return state
 
 
 def _assemble(round1: DataFrame, state: DataFrame, rules) -> DataFrame:

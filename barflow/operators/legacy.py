@@ -154,19 +154,41 @@ def day_rollover(restored: DataFrame, settings: DataFrame, today) -> DataFrame:
     with lots left, and its settings row (by row index) is positional.
     """
     t = F.lit(today).cast("date")
+    undated = F.lit("0001-01-01").cast("date")
     latest = restored.where("latest").groupBy("key").agg(
         F.max_by(
             F.struct("config_row", "saved_date", "position_state", "entry_price", "remaining_lots", "entry_taken", "exited_today"),
-            "saved_date",
+            F.coalesce("saved_date", undated),
         ).alias("r")
     ).select("key", "r.*")
     cfg = settings.select(F.col("row_index").alias("config_row"), "product_type")
     j = latest.join(cfg, "config_row", "left")
     carry = (
         F.coalesce(F.col("entry_taken"), F.lit(False))
-        & ~F.coalesce(F.col("exited_today"), F.lit(False))
+        & (F.col("exited_today") == F.lit(False))
         & (F.coalesce(F.col("remaining_lots"), F.lit(0)) > 0)
         & (F.col("product_type") == "positional")
     )
     kept = j.where((F.col("saved_date") == t) | carry)
     return kept.select("key", "config_row", "saved_date", "position_state", "entry_price", "remaining_lots")
+
+
+def open_positions(restored: DataFrame, settings: DataFrame, first_day) -> DataFrame:
+    """Saved positional trades that are still open, ready for the ledger to resume on ``first_day``.
+
+    Each settings line counts with its latest saved state (by saved date, then
+    time saved, then file); states saved on or after ``first_day`` are ignored.
+    """
+    day = F.lit(first_day).cast("date")
+    state = F.struct("position_state", "entry_taken", "exited_today", "entry_price", "remaining_lots", "initial_sl")
+    latest = restored.where(F.col("saved_date") < day).groupBy(F.col("config_row").alias("row_index")).agg(
+        F.max_by(state, F.struct("saved_date", "saved_at", "file_id", "key")).alias("s")
+    )
+    done = F.array_position(F.lit(["in_position", "t1_hit", "t2_hit", "t3_hit"]), F.col("s.position_state")) - 1
+    found = latest.where("s.entry_taken AND NOT s.exited_today AND s.remaining_lots > 0 AND s.entry_price IS NOT NULL")
+    found = found.withColumn("done", done).where("done >= 0").join(settings.where("product_type = 'positional'"), "row_index")
+    start = day.cast("timestamp_ntz")
+    return found.withColumns({
+        "session_date": day, "direction": F.lit("BUY"), "signal_ts": start, "stop_ts": start,
+        "initial_stop": F.col("s.initial_sl"), "entry_price": F.col("s.entry_price"), "remaining_lots": F.col("s.remaining_lots"),
+    }).drop("s")

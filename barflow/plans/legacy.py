@@ -17,6 +17,7 @@ from barflow.plans.signals import CONFIG_SERIES_BARS_SQL
 from barflow.plans.ticks import SESSION_CALENDAR_SQL
 from barflow.session import materialize, scratch_table_path
 from barflow.sources.settings import signal_configs
+from barflow.sources.state import read_state_files, restore_positions, state_files
 from barflow.sources.ticks import valid_ticks
 
 KEY = ledger.KEY
@@ -152,10 +153,41 @@ def positional_ledger(spark: SparkSession, root: str, signals: DataFrame, blocke
     return events.join(taken, KEY, "left_semi")
 
 
+def follow_positions(cfg: DataFrame, ticks: DataFrame, carried: DataFrame) -> DataFrame:
+    """Events of trades restored from saved state: a row 'carried' (event 0), then what follows in session."""
+    path = ledger.ConfigPath(in_session_ticks(cfg, ticks))
+    later = ledger.resumed_events(path, carried, PositionalRules()).select(*ledger.EVENT_COLUMNS)
+    lots = F.col("remaining_lots")
+    start = carried.select(
+        *KEY, F.lit(0).alias("event_no"), "symbol", F.col("signal_ts").alias("ts"), F.lit("carried").alias("stage"),
+        "direction", F.col("entry_price").alias("price"), lots.alias("lots"), lots.alias("remaining_lots"),
+    )
+    return start.unionByName(later)
+
+
+def blocked_by(events: DataFrame) -> DataFrame:
+    """Until when restored trades keep their configuration from new signals: the day of their exit, or for good."""
+    last = events.groupBy("config_id").agg(F.max_by(F.struct("ts", "remaining_lots"), "event_no").alias("e"))
+    until = F.when(F.col("e.remaining_lots") == 0, F.to_date("e.ts")).otherwise(F.lit("9999-12-31").cast("date"))
+    return last.select("config_id", until.alias("blocked_until"))
+
+
+def positional_run(spark: SparkSession, root: str, signals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Events of restored trades and of ``signals`` from the feed's first day on, and the restored trades."""
+    cfg = tables.settings(spark, root)
+    ticks = valid_ticks(tables.messages(spark, root))
+    first_day = ticks.agg(F.min(F.to_date("ts"))).first()[0] or dt.date(1970, 1, 1)
+    saved = restore_positions(read_state_files(spark, tables.table_path(root, "prior_state_files")))
+    carried = materialize(ops.open_positions(saved, cfg, first_day))
+    resumed = materialize(follow_positions(cfg, ticks, carried))
+    events = positional_ledger(spark, root, signals, blocked_by(resumed))
+    return materialize(resumed.unionByName(events.select(*ledger.EVENT_COLUMNS))), carried
+
+
 def positional_trades(spark: SparkSession, root: str) -> DataFrame:
-    """Legacy trades of positional configurations carried across days."""
-    sig = legacy_signal_rows(spark, root).where(F.col("product_type") == "positional")
-    return positional_ledger(spark, root, sig).select(*ledger.EVENT_COLUMNS)
+    """Legacy trades of positional configurations carried across days, those
+    open in the state saved before the feed included."""
+    return positional_run(spark, root, legacy_signal_rows(spark, root).where("product_type = 'positional'"))[0]
 
 
 def day_rollover(spark: SparkSession, root: str, today=None) -> DataFrame:
@@ -168,36 +200,35 @@ def day_rollover(spark: SparkSession, root: str, today=None) -> DataFrame:
     return ops.day_rollover(restored, tables.settings(spark, root), today)
 
 
-def legacy_positional_run(spark: SparkSession, root: str, state_path: str | None = None) -> DataFrame:
-    """The legacy daily run: restore saved state, roll it over to the first
-    trading date of the feed, follow legacy signals with positional carry
-    (a configuration with a carried open position stays blocked), and save the
-    resulting end-of-run state. Returns the run's events, carried positions
-    first (stage 'carried')."""
-    first_day = (
-        valid_ticks(tables.messages(spark, root)).agg(F.min(F.to_date("ts")).alias("d")).first()["d"]
-        or dt.date(1970, 1, 1)
-    )
-    carried = ops.day_rollover(state_restore(spark, root), tables.settings(spark, root), first_day)
-    carried_cfg = carried.join(
-        tables.settings(spark, root).select(F.col("row_index").alias("config_row"), "config_id", "symbol"), "config_row"
-    )
-    open_carried = carried_cfg.where(F.col("position_state").isin(*ledger.TERMINAL_STAGES) == F.lit(False))
-    blocked = open_carried.select("config_id", F.lit("9999-12-31").cast("date").alias("blocked_until")).distinct()
-    events = positional_ledger(spark, root, legacy_signal_rows(spark, root), blocked)
-    carried_rows = open_carried.select(
-        "config_id", F.lit(first_day).cast("date").alias("session_date"), F.lit(0).alias("event_no"), "symbol",
-        F.lit(first_day).cast("timestamp_ntz").alias("ts"), F.lit("carried").alias("stage"),
-        F.lit("BUY").alias("direction"), F.col("entry_price").alias("price"),
-        F.col("remaining_lots").alias("lots"), F.col("remaining_lots").alias("remaining_lots"),
+def end_states(events: DataFrame, signals: DataFrame, carried: DataFrame, settings: DataFrame, last_day) -> DataFrame:
+    """The state of each configuration's latest trade after ``last_day``, in the fields of a saved position."""
+    stops = signals.select(*KEY, "initial_stop").unionByName(carried.select(*KEY, "initial_stop"))
+    trades = events.groupBy(*KEY).agg(
+        F.max_by(F.struct("stage", "remaining_lots"), "event_no").alias("e"),
+        F.min_by("price", "event_no").alias("entry_price"),
+    ).join(stops, KEY)
+    latest = trades.groupBy("config_id").agg(F.max(F.struct("session_date", "e", "entry_price", "initial_stop")).alias("t"))
+    # A restored trade without a new event keeps the stage it was saved with.
+    stage = F.when(F.col("t.e.stage") == "carried", F.element_at(F.lit(["in_position", "t1_hit", "t2_hit", "t3_hit"]), F.col("done").cast("int") + 1))
+    known = latest.join(carried.select("config_id", "done"), "config_id", "left").join(settings, "config_id")
+    return known.select(
+        F.col("row_index").alias("file_id"), F.concat_ws("_", "symbol", "row_index").alias("key"), F.lit(last_day).alias("saved_date"),
+        F.lit(True).alias("signal_detected"), F.lit(True).alias("entry_taken"), (F.col("t.e.remaining_lots") == 0).alias("exited_today"),
+        stage.otherwise(F.col("t.e.stage")).alias("position_state"), "product_type", F.col("t.entry_price").alias("entry_price"),
+        F.col("t.e.remaining_lots").alias("remaining_lots"), F.col("t.initial_stop").alias("initial_sl"),
     )
-    result = carried_rows.unionByName(events.select(*ledger.EVENT_COLUMNS))
-    path = state_path or scratch_table_path(spark, "legacy-state")
-    final = result.groupBy("config_id").agg(
-        F.max_by(F.struct("session_date", "stage", "price", "remaining_lots"), F.struct("session_date", "event_no")).alias("s")
-    ).select("config_id", "s.*")
-    final.write.mode("overwrite").parquet(path)
-    return result
+
+
+def legacy_positional_run(spark: SparkSession, root: str, state_path: str | None = None) -> DataFrame:
+    """The legacy run: resume the positional trades saved before the feed,
+    follow them and new legacy signals across days, and write the state at the
+    end as state files that the next run restores. Returns the events."""
+    signals = materialize(legacy_signal_rows(spark, root))
+    events, carried = positional_run(spark, root, signals)
+    last = valid_ticks(tables.messages(spark, root)).agg(F.max("ts")).first()[0] or dt.datetime(1970, 1, 1)
+    states = end_states(events, signals, carried, tables.settings(spark, root), last.date())
+    state_files(states, last).write.mode("overwrite").parquet(state_path or scratch_table_path(spark, "legacy-state"))
+    return events
 
 
 # Reference SQL (DuckDB) for the legacy opening rules.
