@@ -8,7 +8,6 @@ from barflow.functions.time import (
     bar_color,
     epoch_to_local,
     hour_grid_floor,
-    minute_of_day,
     parse_hmm,
 )
 
@@ -24,7 +23,6 @@ __all__ = [
     "hour_grid_floor",
     "initial_stop",
     "ladder_columns",
-    "minute_of_day",
     "parse_hmm",
     "qualified_symbol",
     "root",

@@ -63,12 +63,6 @@ def parse_hmm(text) -> Column:
     return F.when(valid, hour * 60 + minute)
 
 
-def minute_of_day(ts) -> Column:
-    """Minute of day of a timestamp (seconds dropped)."""
-    ts = _col(ts)
-    return F.hour(ts) * 60 + F.minute(ts)
-
-
 def bar_color(open_col="open", close_col="close") -> Column:
     """GREEN when close > open, otherwise RED (an unchanged bar is RED)."""
     return F.when(_col(close_col) > _col(open_col), F.lit("GREEN")).otherwise(F.lit("RED"))

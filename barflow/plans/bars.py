@@ -15,7 +15,7 @@ from barflow.plans.ingest import CLEAN_SETTINGS_SQL
 from barflow.plans.signals import CONFIG_SERIES_BARS_SQL, first_signal_sql
 from barflow.plans.ticks import session_calendar_sql
 from barflow.session import materialize, scratch_table_path
-from barflow.sources.candles import append_complete_candles, bars_known_at, history_bars, read_bar_table
+from barflow.sources.candles import append_complete_candles, bars_known_at, read_bar_table
 from barflow.sources.settings import signal_configs
 from barflow.sources.ticks import distinct_ticks
 

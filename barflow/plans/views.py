@@ -4,7 +4,6 @@ last trading date)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barflow.operators import positions as ops
 from barflow.plans import tables

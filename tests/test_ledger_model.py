@@ -2,7 +2,6 @@
 
 from collections import defaultdict
 
-from pyspark.sql import functions as F
 
 from barflow.operators import ledger
 from barflow.plans import tables
