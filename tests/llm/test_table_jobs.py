@@ -104,14 +104,13 @@ def test_alignment_counts_windows_in_order():
     assert minhash_dedup.ordered_similarity(a, moved, 0.8) == pytest.approx(95 / 105)
 
 
-def test_vector_links_equal_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "PART", 50)
+def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((60, 32))
     found = [(base[i % 60 if i % 3 else 0] + rng.standard_normal(32) * 0.12).astype(np.float32) for i in range(300)]
     rows = [(i, v.tolist(), int(i % 2)) for i, v in enumerate(found)]
     odd = [(300, None, 0), (301, [0.0] * 32, 0), (302, [float("nan")] * 32, 0), (303, [None] * 32, 1), (304, found[0].tolist(), None), (305, [1.0, 2.0], 0), (306, [], 0), (307, [float("inf")] * 32, 0)]
-    result = embedding_dedup.near_duplicates(spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<float>, label int")).collect()
+    result = embedding_dedup.near_duplicates(spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<float>, label int"), settings=embedding_dedup.Settings(part=50)).collect()
     unit = np.array(found, np.float64)
     unit /= np.linalg.norm(unit, axis=1)[:, None]
     near = (unit @ unit.T >= 0.98) & (np.arange(300)[:, None] % 2 == np.arange(300) % 2)
@@ -124,6 +123,23 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch):
     assert all(r["n_links"] == 0 and r["kept"] for r in result if r["vec_id"] >= 300)
 
 
+def test_vector_links_of_a_large_group_with_many_copies(spark):
+    settings = embedding_dedup.Settings(part=40)
+    assert settings.grids(2_000)[1] >= 2 and settings.grids(40) == (1, 0)
+    rng = np.random.default_rng(3)
+    base = rng.standard_normal((900, 32))
+    found = np.concatenate([base, base[:600] + rng.standard_normal((600, 32)) * 0.14, base[:500] * 2, np.repeat(base[7:8], 1_000, axis=0)]).astype(np.float32)
+    rows = spark.createDataFrame([(i, v.tolist(), "one") for i, v in enumerate(found)], "vec_id bigint, embedding array<float>, label string")
+    result = {r["vec_id"]: r for r in embedding_dedup.near_duplicates(rows, settings=settings).collect()}
+    unit = found.astype(np.float64)
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    near = unit @ unit.T >= 0.98
+    np.fill_diagonal(near, False)
+    counts = np.array([result[i]["n_links"] for i in range(len(found))])
+    assert (counts <= near.sum(axis=1)).all() and counts.sum() >= 0.998 * near.sum() and (counts == near.sum(axis=1)).mean() > 0.99
+    assert result[2_500]["component_id"] == 7 and result[2_500]["n_links"] > 1_000
+
+
 URLS = {
     "http://Shop.COM/x?y=1": ("shop.com", "/x", "com/", "allow"),
     "https://www.example.com/en/1": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
