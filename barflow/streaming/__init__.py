@@ -2,6 +2,7 @@
 
 * :mod:`barflow.streaming.prices` keeps a keyed latest-price table current.
 * :mod:`barflow.streaming.bars` emits tumbling bars once they are complete.
+* :mod:`barflow.streaming.late_ticks` emits bars and sets aside every tick that came too late.
 * :mod:`barflow.streaming.engine` lands ticks and derives signals, trade
   events and a status snapshot from them on every micro-batch.
 
