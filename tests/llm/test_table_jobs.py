@@ -165,3 +165,11 @@ def test_url_trees_learn_the_look_of_hosts(spark):
     pages = spark.createDataFrame([(i, url(i)) for i in range(400, 600)], "page_id int, url string")
     verdicts = {r["page_id"]: r["verdict"] for r in url_filter.filter_urls(pages, [], labels).collect()}
     assert len(verdicts) == 200 and all(v == ("block" if i % 2 else "allow") for i, v in verdicts.items())
+
+
+def test_vector_links_of_repeated_ids_and_no_rows(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [2.0, 0.0], 1), (3, [0.0, 1.0], 1), (None, [1.0, 0.0], 1)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    found = {tuple(r) for r in embedding_dedup.near_duplicates(vectors).collect()}
+    assert found == {(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (None, 0, None, True)}
+    assert embedding_dedup.near_duplicates(vectors.limit(0)).count() == 0
