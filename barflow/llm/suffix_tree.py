@@ -1,13 +1,18 @@
 """A language model on a probabilistic suffix tree, and scores of whole texts.
 
-Words are spelled in bytes, each with a closing symbol. The tree keeps those
-contexts (the preceding symbols of the word, up to ``depth``) after which the
-next symbol is distributed clearly differently than after the context without
-its oldest symbol. A symbol's probability is that of the longest kept context,
-smoothed by the next shorter one. A word's own count is mixed with the probability of its spelling, so
-that known words score by what they are and new ones by how they look. As
-the result depends on the word alone, each distinct word is scored once (see
-``word_blocks``).
+Texts are spelled in bytes, with one space between words and a closing symbol.
+The tree keeps those contexts (the preceding symbols of the text, up to
+``depth`` and across words) after which the next symbol is distributed clearly
+differently than after the context without its oldest symbol. A symbol's
+probability is that of the longest kept context, smoothed by the next shorter
+one.
+
+A symbol and its context make one 64-bit code: the symbol in the highest byte,
+then the context from its latest symbol to its oldest. Each block of texts
+counts its distinct codes and deals them out by their latest three context
+symbols. All longer contexts with the same three meet in one task, which grows
+that branch of the tree and judges with it the codes of every block. Only the
+contexts of up to two symbols, few in any corpus, are known to all tasks.
 """
 
 from __future__ import annotations
@@ -18,29 +23,32 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.word_blocks import DOCUMENTS, by_block, unsqueeze, word_blocks, words_of
+from barflow.llm.word_blocks import DOCUMENTS, by_block, squeeze, unsqueeze, word_blocks, words_of
 from barflow.session import materialize
 
-# Symbols beside the 256 bytes. The start of a word is a context but never a next symbol.
-WORD_END, TEXT_END, WORD_START = 256, 257, 258
-BASE, NEXT_SYMBOLS = 259, 258
+# Splitting leaves no white space in words, so these bytes are free. The start of a text is a context but never a next symbol.
+TEXT_START, TEXT_END = b"\n", b"\t"
+NEXT_SYMBOLS = 256
 
-# Words spelled out together in memory.
-WORDS_AT_ONCE = 50_000
+# Context symbols that all tasks know.
+SHARED = 2
+
+# Codes that a task gathers before it adds up equal ones.
+CODES_AT_ONCE = 4_000_000
 
 
 @dataclass(frozen=True)
 class Settings:
-    """``divergence``: least gain in nats over the shorter context, for all its occurrences together.
-    ``contexts``: the most contexts the tree may keep, those of the largest gain; it bounds what every task loads.
+    """``depth``: the longest context, from 3 to 7 symbols.
+    ``divergence``: least gain in nats over the shorter context, for all its occurrences together.
     ``smoothing``: weight of the shorter context, in occurrences."""
 
-    depth: int = 5
+    depth: int = 6
     divergence: float = 12.0
-    contexts: int = 100_000
     smoothing: float = 4.0
 
 
@@ -49,82 +57,92 @@ def split(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").lower().split()
 
 
-def spell(words: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For all symbols of the words: the word's number, the context's length, its code, and the symbol."""
-    data = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
+def spell(lines: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The code of every symbol of the texts, given as words joined by spaces, and the number of its text."""
+    data = np.frombuffer(b"".join([TEXT_START + line + TEXT_END for line in lines]), np.uint8)
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines)) + 2
     ends = np.cumsum(lengths)
-    line = np.full(int(ends[-1]) if len(ends) else 0, WORD_START, np.int64)
-    inside = np.ones(len(line), bool)
-    inside[ends - 1] = inside[ends - lengths] = False
-    line[inside] = data
-    line[ends - 1] = WORD_END
-    word = np.repeat(np.arange(len(words)), lengths)
-    before = np.arange(len(line)) - np.repeat(ends - lengths, lengths)
-    code = np.zeros(len(line), np.int64)
+    starts = ends - lengths
+    code = data.astype(np.uint64) << np.uint64(56)
     for k in range(1, depth + 1):
-        here = np.flatnonzero(before >= k)
-        code[here] += line[here - k] * BASE ** (k - 1)
-    spelled = before > 0
-    return word[spelled], np.minimum(before, depth)[spelled], code[spelled], line[spelled]
-
-
-class SuffixTree:
-    """Kept contexts with their next-symbol counts, as sorted arrays by context length."""
-
-    def __init__(self, rows: pa.Table, settings: Settings):
-        self.settings = settings
-        size, context, symbol, n = (rows.column(c).to_numpy() for c in ("size", "context", "symbol", "n"))
-        self.levels = []
-        for k in range(settings.depth + 1):
-            own = np.flatnonzero(size == k)
-            keys = context[own] * BASE + symbol[own]
-            order = np.argsort(keys)
-            contexts, at = np.unique(context[own], return_inverse=True)
-            self.levels.append((contexts, np.bincount(at, weights=n[own], minlength=len(contexts)), keys[order], n[own][order]))
-
-    def log_probability(self, size: np.ndarray, code: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-        """log10 probability of each symbol after its context."""
-        p = np.full(len(symbol), 1 / NEXT_SYMBOLS)
-        for k, (contexts, totals, keys, counts) in enumerate(self.levels):
-            if not len(contexts):
-                continue
-            context = code % BASE**k
-            at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-            here = np.flatnonzero((contexts[at] == context) & (size >= k))
-            key = context[here] * BASE + symbol[here]
-            found = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-            n = np.where(keys[found] == key, counts[found], 0)
-            p[here] = (n + self.settings.smoothing * p[here]) / (totals[at[here]] + self.settings.smoothing)
-        return np.log10(p)
-
-    def words(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word's spelling."""
-        found = [np.zeros(0)]
-        for at in range(0, len(words), WORDS_AT_ONCE):
-            some = words[at : at + WORDS_AT_ONCE]
-            word, size, code, symbol = spell(some, self.settings.depth)
-            found.append(np.bincount(word, weights=self.log_probability(size, code, symbol), minlength=len(some)))
-        return np.concatenate(found)
-
-    def text_end(self) -> float:
-        return float(self.log_probability(np.array([1]), np.array([WORD_START]), np.array([TEXT_END]))[0])
+        code[k:] |= data[:-k].astype(np.uint64) << np.uint64(56 - 8 * k)
+    for k in range(1, depth):
+        # Nothing stands before the start of a text.
+        near = (starts + k)[starts + k < ends]
+        code[near] &= ~np.uint64((1 << (56 - 8 * k)) - 1)
+    symbols = np.ones(len(data), bool)
+    symbols[starts] = False
+    return code[symbols], np.repeat(np.arange(len(lines)), lengths - 1)
+
+
+def add_equal(code: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order, and the sum of ``n`` for each."""
+    if not len(code):
+        return code, n
+    order = np.argsort(code, kind="stable")
+    code = code[order]
+    new = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]]))
+    return code[new], np.add.reduceat(n[order], new)
 
 
-def count_words(blocks: DataFrame) -> DataFrame:
-    """Every word of the marked documents (``word``) and how often they hold it (``n``)."""
+@dataclass(frozen=True)
+class Level:
+    """Distinct symbols after contexts of one size: codes in order, the symbol's share after its context, and its probability."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[bytes, int] = {}
-        for row in word_rows(batches):
-            for word, n in zip(words_of(row), unsqueeze(row["counts"]).tolist()):
-                if n:
-                    total[word] = total.get(word, 0) + n
-        words, counts = list(total), list(total.values())
-        for at in range(0, len(words), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(words[at : at + 100_000], pa.binary()), pa.array(counts[at : at + 100_000], pa.int64())], ["word", "n"])
+    code: np.ndarray
+    share: np.ndarray
+    p: np.ndarray
+
+
+def grow(code: np.ndarray, n: np.ndarray, above: Level | None, sizes: range, settings: Settings) -> Level:
+    """Grow contexts of the given sizes below ``above`` and return the last level.
 
-    return blocks.where(F.col("part") != DOCUMENTS).repartition("part").mapInArrow(run, "word binary, n bigint")
+    ``code`` is distinct and in order, ``n`` counts the training texts. All
+    codes that share a context of these sizes must be given.
+    """
+    for size in sizes:
+        own, count = add_equal(code >> np.uint64(56 - 8 * size), n)
+        context, at = np.unique(own & np.uint64((1 << 8 * size) - 1), return_inverse=True)
+        total = np.bincount(at, weights=count, minlength=len(context))[at]
+        share = count / np.maximum(total, 1)
+        if above is None:
+            p, kept = np.full(len(own), 1 / NEXT_SYMBOLS), np.ones(len(own), bool)
+        else:
+            parent = np.searchsorted(above.code, own >> np.uint64(8))
+            p, seen = above.p[parent], count > 0
+            gain = np.zeros(len(own))
+            gain[seen] = count[seen] * np.log(share[seen] / above.share[parent][seen])
+            kept = (np.bincount(at, weights=gain, minlength=len(context)) >= settings.divergence)[at]
+        above = Level(own, share, np.where(kept, (count + settings.smoothing * p) / (total + settings.smoothing), p))
+    return above
+
+
+def squeeze_codes(code: np.ndarray) -> bytes:
+    """Compress codes in order by their differences."""
+    steps = np.diff(code, prepend=np.uint64(0)).astype("<u8")
+    return zstandard.ZstdCompressor(level=3).compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def unsqueeze_codes(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+    return np.cumsum(steps, dtype=np.uint64)
+
+
+def count_codes(texts: list[str], marks: np.ndarray, parts: int, depth: int) -> Iterator[tuple]:
+    """Rows for ``word_blocks``: the distinct codes of some texts (``words``) and their number in marked texts (``counts``).
+
+    Their parts are numbered from -2 downwards.
+    """
+    code, text = spell([b" ".join(split(t)) for t in texts], depth)
+    marked = marks[text]
+    known, n = np.unique(code[marked], return_counts=True)
+    other = np.setdiff1d(code[~marked], known)
+    code, n = np.concatenate([known, other]), np.concatenate([n, np.zeros(len(other), np.int64)])
+    latest = code << np.uint64(8) >> np.uint64(40)
+    part = ((latest * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((code, part))
+    for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+        yield -2 - int(part[own[0]]), None, None, None, squeeze_codes(code[own]), squeeze(n[own])
 
 
 def word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -133,53 +151,63 @@ def word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(i, 1).to_pylist()
 
 
-def fit(words: DataFrame, texts: int, settings: Settings = Settings()) -> SuffixTree:
-    """Grow the tree from all distinct words, each counted once, as it serves words not seen before.
+def count_words(blocks: DataFrame) -> DataFrame:
+    """How many words the marked documents hold (``n``) and how many distinct ones (``v``), in one row for each task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, known = 0, set()
+        for row in word_rows(batches):
+            counts = unsqueeze(row["counts"])
+            total += int(counts.sum(dtype=np.int64))
+            known.update(word for word, n in zip(words_of(row), counts.tolist()) if n)
+        yield pa.RecordBatch.from_arrays([pa.array([total]), pa.array([len(known)])], ["n", "v"])
+
+    return blocks.where("part >= 0").repartition("part").mapInArrow(run, "n bigint, v bigint")
 
-    ``texts`` is how many texts end; an end is spelled like a word of its own.
-    """
-    spark = words.sparkSession
+
+def shared_level(blocks: DataFrame, settings: Settings) -> Level:
+    """The contexts of up to ``SHARED`` symbols, counted over all blocks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for row in word_rows(batches):
+            short = unsqueeze_codes(row["words"]) >> np.uint64(56 - 8 * SHARED)
+            some = add_equal(short, unsqueeze(row["counts"]).astype(np.int64))
+            code, n = add_equal(np.concatenate([code, some[0]]), np.concatenate([n, some[1]]))
+        yield pa.RecordBatch.from_arrays([pa.array(code.astype(np.int64)), pa.array(n)], ["code", "n"])
+
+    counts = blocks.where(F.col("part") < DOCUMENTS).mapInArrow(run, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    code, n = add_equal(counts.column("code").to_numpy().astype(np.uint64) << np.uint64(56 - 8 * SHARED), counts.column("n").to_numpy())
+    return grow(code, n, None, range(SHARED + 1), settings)
+
+
+def judge_codes(blocks: DataFrame, shared: Level, settings: Settings) -> DataFrame:
+    """For every block and part, the log10 probability of its codes (``counts``), each from the code on that ``words`` has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[bytes] = []
+        rows, waiting, size = [], [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
         for batch in batches:
-            waiting += batch.column(0).to_pylist()
-            if len(waiting) >= WORDS_AT_ONCE:
-                yield grams(waiting)
-                waiting = []
-        if waiting:
-            yield grams(waiting)
-
-    def grams(found: list[bytes]) -> pa.RecordBatch:
-        _, size, code, symbol = spell(found, settings.depth)
-        keys, at = unique_pairs(size, code * BASE + symbol)
-        n = np.bincount(at, minlength=len(keys[0]))
-        return pa.RecordBatch.from_arrays([pa.array(keys[0].astype(np.int32)), pa.array(keys[1] // BASE), pa.array((keys[1] % BASE).astype(np.int32)), pa.array(n)], ["size", "context", "symbol", "n"])
-
-    spelled = words.mapInArrow(run, "size int, context bigint, symbol int, n bigint")
-    ends = spark.createDataFrame([(1, WORD_START, TEXT_END, min(texts, 1))], spelled.schema)
-    longest = spelled.union(ends).groupBy("size", "context", "symbol").agg(F.sum("n").alias("n"))
-    every = longest.withColumn("size", F.explode(F.sequence(F.lit(0), "size")))
-    every = every.withColumn("context", F.col("context") % F.pow(F.lit(BASE), F.col("size")).cast("bigint"))
-    every = materialize(every.groupBy("size", "context", "symbol").agg(F.sum("n").alias("n")))
-    totals = every.groupBy("size", "context").agg(F.sum("n").alias("total"))
-    shares = every.join(totals, ["size", "context"])
-    shorter = shares.select((F.col("size") + 1).alias("size"), F.col("context").alias("_parent"), "symbol", (F.col("n") / F.col("total")).alias("_p"))
-    shares = shares.withColumn("_parent", F.col("context") % F.pow(F.lit(BASE), F.col("size") - 1).cast("bigint"))
-    gains = shares.where("size > 0").join(shorter, ["size", "_parent", "symbol"]).groupBy("size", "context").agg(F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("_p"))).alias("gain"))
-    kept = gains.where(F.col("gain") >= settings.divergence).orderBy(F.desc("gain"), "size", "context").limit(settings.contexts)
-    rows = every.where("size = 0").union(every.join(kept, ["size", "context"], "left_semi"))
-    return SuffixTree(rows.toArrow(), settings)
-
-
-def unique_pairs(first: np.ndarray, second: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
-    """Distinct pairs of two columns, and the place of each row's pair among them; ``first`` is small."""
-    order = np.lexsort((second, first))
-    a, b = first[order], second[order]
-    new = np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]) if len(a) else np.zeros(0, bool)
-    at = np.empty(len(a), np.int64)
-    at[order] = np.cumsum(new) - 1
-    return (a[new], b[new]), at
+            schema = batch.schema
+            for row in word_rows([batch]):
+                rows.append(row)
+                waiting.append((unsqueeze_codes(row["words"]), unsqueeze(row["counts"]).astype(np.int64)))
+                row["counts"], size = None, size + len(waiting[-1][0])
+                if size >= CODES_AT_ONCE:
+                    waiting, size = [add_equal(*map(np.concatenate, zip(*waiting)))], 0
+        code, n = add_equal(*map(np.concatenate, zip(*waiting)))
+        if not rows:
+            return
+        p = np.log10(grow(code, n, shared, range(SHARED + 1, settings.depth + 1), settings).p).astype("<f4")
+        for row in rows:
+            own = unsqueeze_codes(row["words"])
+            found = p[np.searchsorted(code, own)]
+            # Codes of other parts may lie between those that differ in their first four bytes.
+            branch = own >> np.uint64(32)
+            new = np.concatenate([[True], (found[1:] != found[:-1]) | (branch[1:] != branch[:-1])])
+            row["part"], row["words"], row["counts"] = -row["part"] + (1 << 30), squeeze_codes(own[new]), squeeze(found[new].view("<u4"))
+            yield pa.RecordBatch.from_pylist([row], schema)
+
+    return blocks.where(F.col("part") < DOCUMENTS).repartition("part").mapInArrow(run, blocks.schema)
 
 
 def score(docs: DataFrame, key: str, text: str, training: str, settings: Settings = Settings()) -> DataFrame:
@@ -191,21 +219,15 @@ def score(docs: DataFrame, key: str, text: str, training: str, settings: Setting
     or empty text is an end alone. Null and repeated keys keep their own rows.
     Without training rows every symbol is equally likely.
     """
-    blocks = materialize(word_blocks(docs, key, text, split, training))
-    words = materialize(count_words(blocks))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    codes_of = lambda texts, marks: count_codes(texts, marks, parts, settings.depth)
+    blocks = materialize(word_blocks(docs, key, text, split, training, more=codes_of))
     texts = docs.where(F.col(training)).count()
-    n, v = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    n, v = count_words(blocks).agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("v"), F.lit(0))).first()
     n, v = n + texts, v + (texts > 0)
-    tree = fit(words, texts, settings)
     level, end_base = math.log10(n + v + 1), math.log10(texts + 1)
 
-    def mixed(count: np.ndarray, spelled: np.ndarray) -> np.ndarray:
-        """log10 of a token's share, with as many further tokens drawn from the tree as there are distinct ones."""
-        return np.log10((count + max(v, 1) * 10.0**spelled) / (n + max(v, 1)))
-
-    end = float(mixed(np.array(texts), np.array(tree.text_end())))
-
-    def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def total_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, place, counts = [], {}, []
         for batch in batches:
             schema = batch.schema
@@ -217,26 +239,35 @@ def score(docs: DataFrame, key: str, text: str, training: str, settings: Setting
                     counts[at] += c
                 rows.append(row)
         total = np.array(counts, np.float64)
-        spelled = mixed(total, np.maximum(tree.words(list(place)), -300))
         for row in rows:
             at = np.fromiter(map(place.__getitem__, words_of(row)), np.int64)
-            row["sizes"], row["words"], row["counts"] = None, spelled[at].astype("<f4").tobytes(), total[at].astype("<f8").tobytes()
+            row["counts"] = zstandard.ZstdCompressor(level=3).compress(total[at].astype("<f8").tobytes())
             yield pa.RecordBatch.from_pylist([row], schema)
 
     def add_up(documents: dict, parts: Iterator[dict]) -> pa.RecordBatch:
-        text, sizes = unsqueeze(documents["numbers"]), unsqueeze(documents["sizes"]).astype(np.int64)
-        size = int(text.max()) + 1 if len(text) else 0
-        seen, spelled = np.zeros(size), np.zeros(size)
+        numbers, sizes = unsqueeze(documents["numbers"]), unsqueeze(documents["sizes"]).astype(np.int64)
+        size = int(numbers.max()) + 1 if len(numbers) else 0
+        seen, words, judged = np.zeros(size), np.full(size, b"", object), []
         for row in parts:
+            if row["numbers"] is None:
+                judged.append((unsqueeze_codes(row["words"]), unsqueeze(row["counts"]).view("<f4")))
+                continue
             number = unsqueeze(row["numbers"])
-            seen[number], spelled[number] = np.frombuffer(row["counts"], "<f8"), np.frombuffer(row["words"], "<f4")
+            seen[number] = np.frombuffer(zstandard.ZstdDecompressor().decompress(row["counts"]), "<f8")
+            words[number] = words_of(row)
         doc = np.repeat(np.arange(len(sizes)), sizes)
-        per_text = lambda values: np.bincount(doc, weights=values[text], minlength=len(sizes))
+        per_text = lambda values: np.bincount(doc, weights=values[numbers], minlength=len(sizes))
         known = per_text((seen > 0).astype(float)).astype(np.int64) + (texts > 0)
         base = per_text(np.log10(seen + 1)) + end_base - (sizes + 1) * level
-        columns = [documents["keys"], sizes + 1, known, np.full(len(sizes), n), base, per_text(spelled) + end]
+        ends = np.cumsum(sizes)
+        code, line = spell([b" ".join(words[numbers[a:b]]) for a, b in zip(ends - sizes, ends)], settings.depth)
+        first, p = map(np.concatenate, zip(*judged))
+        order = np.argsort(first)
+        total = np.bincount(line, weights=p[order][np.searchsorted(first[order], code, "right") - 1], minlength=len(sizes))
+        columns = [documents["keys"], sizes + 1, known, np.full(len(sizes), n), base, total]
         kinds = [pa.int64()] * 4 + [pa.float64()] * 2
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [key, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    scored = blocks.where(F.col("part") != DOCUMENTS).repartition("part").mapInArrow(score_words, blocks.schema)
-    return by_block(blocks.where(F.col("part") == DOCUMENTS).union(scored), add_up, f"`{key}` bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+    counted = blocks.where("part >= 0").repartition("part").mapInArrow(total_words, blocks.schema)
+    judged = judge_codes(blocks, shared_level(blocks, settings), settings)
+    return by_block(blocks.where(F.col("part") == DOCUMENTS).union(counted).union(judged), add_up, f"`{key}` bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

@@ -40,7 +40,7 @@ def unsqueeze(data: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
-def word_blocks(docs: DataFrame, key: str, text: str, split: Callable[[str], list[str] | list[bytes]], marked: str | None = None, only: str = "") -> DataFrame:
+def word_blocks(docs: DataFrame, key: str, text: str, split: Callable[[str], list[str] | list[bytes]], marked: str | None = None, only: str = "", more: Callable[[list[str], np.ndarray], Iterator[tuple]] | None = None) -> DataFrame:
     """Cut documents into blocks of numbered words.
 
     Of each block, the row of part -1 has the ``keys`` of its documents, their
@@ -48,7 +48,8 @@ def word_blocks(docs: DataFrame, key: str, text: str, split: Callable[[str], lis
     rows hold the distinct words of one part: ``numbers``, lengths in bytes
     (``sizes``), the words (``words``) and how often documents whose
     ``marked`` column is true hold each (``counts``). ``only`` asks for one of
-    the two kinds of rows, "documents" or "words". ``docs`` should be a stored
+    the two kinds of rows, "documents" or "words". ``more`` adds rows of its own,
+    made from a block's texts and marks: all columns after ``block``. ``docs`` should be a stored
     table, so that every reading finds the same rows in the same order.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -76,6 +77,8 @@ def word_blocks(docs: DataFrame, key: str, text: str, split: Callable[[str], lis
         for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []:
             joined = zstandard.ZstdCompressor(level=3).compress(b"".join([words[i] for i in own]))
             rows.append((number, int(part[own[0]]), None, squeeze(lengths[own]), squeeze(own), joined, squeeze(counts[own]) if marked else None))
+        if more:
+            rows += [(number, *row) for row in more(texts, np.array(marks, bool))]
         return batch_of(rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
