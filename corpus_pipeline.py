@@ -41,9 +41,11 @@ def quality_classifier_stage(spark: SparkSession, docs: DataFrame, root: str) ->
 
 
 def near_duplicates_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each class of near-duplicates; documents without an id stay."""
-    copies = minhash_dedup.near_duplicates(docs.select("doc_id", "text")).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each class of near-duplicates, whatever their ids; rows without a text stay."""
+    # Stored, so that every reading finds the same numbers.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    copies = minhash_dedup.near_duplicates(rows.select("_row", "text"), "_row").where("not kept").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def secrets_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

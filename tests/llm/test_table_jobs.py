@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from barflow.llm import embedding_dedup, minhash_dedup, sharding, url_filter
 from barflow.llm.components import connected_components
 
@@ -173,3 +174,11 @@ def test_vector_links_of_repeated_ids_and_no_rows(spark):
     found = {tuple(r) for r in embedding_dedup.near_duplicates(vectors).collect()}
     assert found == {(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (None, 0, None, True)}
     assert embedding_dedup.near_duplicates(vectors.limit(0)).count() == 0
+
+
+def test_near_duplicate_rows_go_whatever_their_ids(spark):
+    rows = [(7, "a b c"), (7, "x y z"), (3, "x y z"), (5, "k l m"), (5, "k l m"), (None, "q r s"), (None, "q r s"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = corpus_pipeline.near_duplicates_stage(spark, docs, "")
+    assert left.columns == docs.columns
+    assert Counter(r["text"] for r in left.collect()) == {"a b c": 1, "x y z": 1, "k l m": 1, "q r s": 1, None: 1}
