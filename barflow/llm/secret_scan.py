@@ -20,16 +20,20 @@ ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_RUN = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+# A piece of a candidate between slashes, or between a slash and an end.
+SEGMENT = r"(?<![A-Za-z0-9+_=-])[A-Za-z0-9+_=-]{20,}+(?=/)|(?<=/)[A-Za-z0-9+_=-]{20,}"
 SHORTEST_VALUE = 6
 
 WINDOW = 20
 # Least peak entropy in bits, by character class; a window of 20 holds at most 4.32.
 LEAST_ENTROPY = {"[0-9a-fA-F]+": 3.0, "[A-Za-z0-9+/_=-]+": 3.7}
-# Strings that look random but aren't secrets: no digit or no letter, running alphabets, placeholders, paths and dashed identifiers.
+# Strings that look random but aren't secrets: no digit or no letter, running alphabets, placeholders and dashed identifiers.
+DASHED_ID = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
 ALLOWED = [
-    r"^[^0-9]*$", r"^[^A-Za-z]*$", r"(?i)0123456789|abcdefghij", r"(?i)example|placeholder|your[-_]", r"/.*/.*/",
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
+    r"^[^0-9]*$", r"^[^A-Za-z]*$", r"(?i)0123456789|abcdefghij", r"(?i)example|placeholder|your[-_]", DASHED_ID,
 ]
+# Letters after digits and changes of case that words, names and numbered words don't have.
+UNLIKE_WORDS = r"[0-9][A-Za-z]|[a-z][A-Z](?![a-z])|[A-Z]{2}[a-z]|[+]"
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
@@ -73,9 +77,15 @@ def peak_entropy(text: Column) -> Column:
     return F.lit(math.log2(WINDOW)) - F.aggregate(longer, state, slide, lambda s: s["least"]) / WINDOW
 
 
+def looks_like_path(text: Column) -> Column:
+    """Whether a string has three slashes and at least a quarter of it are segments that look like words; random strings have slashes too."""
+    known = F.filter(F.split(text, "/"), lambda s: ~s.rlike(UNLIKE_WORDS) | s.rlike(DASHED_ID))
+    return text.rlike("/.*/.*/") & (4 * F.length(F.array_join(known, "")) >= F.length(text))
+
+
 def random_looking(text: Column) -> Column:
     """Whether a candidate reaches the entropy of its narrowest character class and no allowed form explains it."""
-    allowed = F.lit(False)
+    allowed = looks_like_path(text)
     for pattern in ALLOWED:
         allowed = allowed | text.rlike(pattern)
     least = F.lit(math.inf)
@@ -91,10 +101,10 @@ def pattern_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
-def entropy_spans(text: Column, known: Column) -> Column:
-    """Spans of random-looking strings that overlap no known span."""
-    judged = F.transform(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), random_looking)
-    return F.filter(spans_of(text, CANDIDATE, 3, judged), lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+def entropy_spans(text: Column, known: Column, pattern: str) -> Column:
+    """Spans of random-looking strings of a pattern that overlap no known span."""
+    judged = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), random_looking)
+    return F.filter(spans_of(text, pattern, 3, judged), lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -104,8 +114,11 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     ``docs`` with these two names are replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    based = docs.withColumn("base_spans", pattern_spans(whole))
-    return based.withColumn("secret_spans", F.array_sort(F.concat("base_spans", entropy_spans(whole, F.col("base_spans")))))
+    found = docs.withColumn("base_spans", pattern_spans(whole)).withColumn("secret_spans", F.col("base_spans"))
+    # A path is no secret, but a segment of it may be one.
+    for pattern in (CANDIDATE, SEGMENT):
+        found = found.withColumn("secret_spans", F.array_sort(F.concat("secret_spans", entropy_spans(whole, F.col("secret_spans"), pattern))))
+    return found
 
 
 def span_text(spans: Column) -> Column:
