@@ -25,8 +25,12 @@ SEGMENT = r"(?<![A-Za-z0-9+_=-])[A-Za-z0-9+_=-]{20,}+(?=/)|(?<=/)[A-Za-z0-9+_=-]
 SHORTEST_VALUE = 6
 
 WINDOW = 20
-# Least peak entropy in bits, by character class; a window of 20 holds at most 4.32.
-LEAST_ENTROPY = {"[0-9a-fA-F]+": 3.0, "[A-Za-z0-9+/_=-]+": 3.7}
+# Least peak entropy in bits, by character class, the first that fits; a window of 20 holds at most 4.32.
+# One in a hundred random strings of 20 letters of one case and digits stays below 3.38. Words with a number
+# behind them often reach that too, so this form has to meet the general bar.
+LEAST_ENTROPY = {
+    "[0-9a-fA-F]+": 3.0, "([a-z]+|[A-Z]+)[0-9]+": 3.7, "[A-Z0-9]+": 3.38, "[a-z0-9]+": 3.38, "[A-Za-z0-9+/_=-]+": 3.7,
+}
 # Strings that look random but aren't secrets: no digit or no letter, running alphabets, placeholders and dashed identifiers.
 DASHED_ID = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
 ALLOWED = [
