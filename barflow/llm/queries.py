@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm import byte_bpe, embedding_dedup, minhash_dedup, packing, quality_classifier, quality_rules, secret_scan, sharding, suffix_tree, url_filter
@@ -23,8 +23,14 @@ URL_RULES = [
     url_filter.UrlRule("net/fr/", "block"),
 ]
 
-# Words in a host that mark it as spam; they label the URLs from which the filter's trees learn the look of such hosts.
-SPAM_WORDS = ["casino", "gambling", "lottery", "pills", "poker", "porn", "spam", "viagra"]
+# Hosts that label the URLs from which the filter's trees learn. Long words count anywhere in a host, short ones
+# only between dots, hyphens and digits, as they are part of many harmless words.
+BAD_HOST = "|".join([
+    "casino|gambling|jackpot|lottery|poker|betting|pills|viagra|pharmacy|porn|hentai|escort|spam|malware|phishing|warez|torrent|adserver|doubleclick|clickbait",
+    "(^|[-.0-9])(adult|ads?|adv|banners?|bets?|bingo|cams?|clicks?|crack|dating|loans?|nude|popups?|sex|slots?|track|tracker|trackers|tracking|xxx)([-.0-9]|$)",
+])
+# Names of letters alone. Others without a bad word are uncertain.
+PLAIN_HOST = "^[a-z]+([.][a-z]+)+$"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -52,11 +58,16 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     return measured.withColumn("score", model.score()).select("doc_id", "held_out", "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
 
 
+def host_label(url: Column) -> Column:
+    """1 for the usual kinds of bad hosts, 0 for plain names without such a word, null for uncertain hosts."""
+    host = url_filter.host_of(url)
+    return F.when(host.rlike(BAD_HOST), 1).when(host.rlike(PLAIN_HOST), 0)
+
+
 def judge_urls(spark: SparkSession, root: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's URL."""
     pages = table(spark, root, "pages").select("page_id", "url")
-    spam = url_filter.host_of(F.col("url")).rlike("|".join(SPAM_WORDS)).cast("int")
-    return url_filter.filter_urls(pages, URL_RULES, pages.select("url", spam.alias("label"))).select("page_id", "host", "path", "rule", "verdict")
+    return url_filter.filter_urls(pages, URL_RULES, pages.select("url", host_label(F.col("url")).alias("label"))).select("page_id", "host", "path", "rule", "verdict")
 
 
 def judge_documents(spark: SparkSession, root: str) -> DataFrame:

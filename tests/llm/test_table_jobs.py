@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from barflow.llm import embedding_dedup, minhash_dedup, sharding, url_filter
+from barflow.llm import embedding_dedup, minhash_dedup, queries, sharding, url_filter
 from barflow.llm.components import connected_components
 
 
@@ -182,3 +182,22 @@ def test_near_duplicate_rows_go_whatever_their_ids(spark):
     left = corpus_pipeline.near_duplicates_stage(spark, docs, "")
     assert left.columns == docs.columns
     assert Counter(r["text"] for r in left.collect()) == {"a b c": 1, "x y z": 1, "k l m": 1, "q r s": 1, None: 1}
+
+
+def test_host_labels_leave_uncertain_hosts_out(spark):
+    hosts = {"adult-x.example.net": 1, "free-bets.org": 1, "m.ads-track.org": 1, "bigcasino.net": 1, "roads.org": 0, "alphabet.net": 0, "my-site.org": None, "news24.net": None}
+    urls = spark.createDataFrame([(h, f"http://{h}/a") for h in hosts], "host string, url string")
+    assert {r[0]: r[1] for r in urls.select("host", queries.host_label(F.col("url"))).collect()} == hosts
+
+
+def test_bad_hosts_without_a_label_are_blocked(spark, tmp_path):
+    """Bad hosts that no listed word gives away, under suffixes that no rule covers; all made up."""
+    names = ["river", "garden", "window", "mountain", "paper", "silver", "market", "forest"]
+    good = [f"http://{'www.' if i % 3 else ''}{names[i % 8]}{names[i // 8 % 8]}.{'org' if i % 2 else 'net'}/en/{i}" for i in range(600)]
+    bad = [f"http://{w}-{names[i % 8]}.{s}/en/{i}" for i in range(20) for w in ("free-bets", "adult-x", "ads-track") for s in ("com", "net", "org")]
+    held_out = [f"http://{w}.{s}/en/7" for w in ("win-big-money", "hot-girls-x", "cheap-meds-now") for s in ("net", "org")]
+    urls = good + bad + held_out
+    spark.createDataFrame(list(enumerate(urls)), "page_id int, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    verdicts = {urls[r["page_id"]]: r["verdict"] for r in queries.judge_urls(spark, str(tmp_path)).collect()}
+    assert all(verdicts[u] == "block" for u in held_out)
+    assert all(verdicts[u] == "allow" for u in good)
