@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import byte_bpe, embedding_dedup, minhash_dedup, packing, quality_classifier, quality_rules, secret_scan, sharding, suffix_tree, url_filter
+from barflow.llm import byte_bpe, embedding_dedup, fingerprints, minhash_dedup, packing, quality_classifier, quality_rules, ranked_search, secret_scan, sharding, spelling, suffix_tree, url_filter
 from barflow.llm.statistics import text_statistics
 from barflow.session import materialize
 
@@ -129,3 +129,36 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
 def group_near_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and components of near-duplicate vectors within each label."""
     return embedding_dedup.near_duplicates(table(spark, root, "embeddings"))
+
+
+def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document before and after an edit, and how alike they are.
+
+    The edit replaces the second half of a text by the beginning of the next document.
+    """
+    docs = table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    n = F.length("row.text")
+    pairs = fingerprints.beside_next(docs.withColumn("own", fingerprints.fingerprint(F.col("text"))), "doc_id", ["text", "own"])
+    edited = F.concat(F.left("row.text", n - F.floor(n / 2)), F.left("next.text", F.floor(n / 2)))
+    found = pairs.select("row.doc_id", n.cast("bigint").alias("n_chars"), edited.alias("edited"), "row.own", F.col("next.own").alias("next"))
+    found = found.select("*", fingerprints.fingerprint(F.col("edited")).alias("after"))
+    return found.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text(F.col("own")).alias("fingerprint"), fingerprints.as_text(F.col("after")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("own"), F.col("after")).alias("near_edited"), fingerprints.likeness(F.col("own"), F.col("next")).alias("near_next"),
+    )
+
+
+def group_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """The common words of all documents, each led to its most common spelling.
+
+    One in 199 words of a document is misspelt on purpose, so that there are variants to find.
+    """
+    words = spelling.count_words(table(spark, root, "documents"), "doc_id", "text", least_length=6, damage=199)
+    return spelling.group_variants(words.where("n >= 5"))
+
+
+def rank_for_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents closest to each benchmark item by the terms they share."""
+    found = ranked_search.search(table(spark, root, "documents"), "doc_id", "text", table(spark, root, "benchmark"), "item_id", "text")
+    return found.select("item_id", "rank", "doc_id", "score")
