@@ -133,9 +133,13 @@ def order_intents(spark: SparkSession, root: str) -> DataFrame:
 def sampled_trade_ledger(spark: SparkSession, root: str, step: int = 1) -> DataFrame:
     """The ledger run on prices sampled once per step, as a polling process
     would see them: one held price can advance several stages on successive
-    samples."""
-    runs = price_runs(valid_ticks(tables.messages(spark, root)), step)
-    ev = ledger.trade_events(ledger.SampledPath(runs, step), signals_full(spark, root))
+    samples. The runs of equal prices on days with a signal are stored once."""
+    sig = signals_full(spark, root)
+    sessions = sig.select("symbol", "session_date", F.col("signal_ts").alias("start_ts"), "stop_ts").distinct()
+    days = sessions.select("symbol", ledger._window_days("session_date", "stop_ts").alias("_d")).distinct()
+    ticks = valid_ticks(tables.messages(spark, root)).select("symbol", "ts", "seq", "ltp", F.to_date("ts").alias("_d"))
+    runs = materialize(price_runs(ticks.join(days, ["symbol", "_d"], "left_semi"), sessions, step))
+    ev = ledger.trade_events(ledger.SampledPath(runs, step), sig)
     return ev.select(*KEY, "event_no", "ts", "stage", "price", "lots", "remaining_lots")
 
 
@@ -188,22 +192,24 @@ SELECT DISTINCT seq, symbol, ltp, ts FROM tick_messages
 WHERE symbol IS NOT NULL AND ltp IS NOT NULL AND ltp > 0
 """
 
-# The price path sampled once a second: per symbol and date, every whole
-# second from the first tick (rounded up) to the last (rounded up), with the
-# price of the last tick at or before it.
-SAMPLED_PRICES_SQL = """
+# The price path sampled once a second: every whole second from a date's first
+# tick (rounded up) to its last (rounded up), and every second of a session from
+# the first tick since its date began, with the price of the last tick before.
+SAMPLED_PRICES_SQL = f"""
 WITH t AS (
-  SELECT DISTINCT seq, symbol, ltp, ts FROM tick_messages
+  SELECT DISTINCT seq, symbol, ltp, ts, CAST(ts AS DATE) AS d,
+    date_trunc('second', ts + INTERVAL 999999 MICROSECOND) AS g FROM tick_messages
   WHERE symbol IS NOT NULL AND ltp IS NOT NULL AND ltp > 0
 ), span AS (
-  SELECT symbol, CAST(ts AS DATE) AS d,
-    min(date_trunc('second', ts) + CASE WHEN ts > date_trunc('second', ts) THEN INTERVAL 1 SECOND
-                                        ELSE INTERVAL 0 SECOND END) AS g0,
-    max(date_trunc('second', ts) + CASE WHEN ts > date_trunc('second', ts) THEN INTERVAL 1 SECOND
-                                        ELSE INTERVAL 0 SECOND END) AS g1
-  FROM t GROUP BY symbol, CAST(ts AS DATE)
+  SELECT symbol, d, min(g) AS g0, max(g) AS g1 FROM t GROUP BY symbol, d
+), since AS (
+  SELECT s.symbol, s.start_ts, s.stop_ts, min(span.g0) AS g0
+  FROM (SELECT DISTINCT symbol, session_date, start_ts, stop_ts FROM ({SESSION_CALENDAR_SQL})) s
+  JOIN span ON span.symbol = s.symbol AND span.d >= s.session_date GROUP BY s.symbol, s.session_date, s.start_ts, s.stop_ts
 ), grid AS (
   SELECT symbol, unnest(generate_series(g0, g1, INTERVAL 1 SECOND)) AS g FROM span
+  UNION
+  SELECT symbol, unnest(generate_series(greatest(g0, start_ts), stop_ts - INTERVAL 1 SECOND, INTERVAL 1 SECOND)) FROM since
 ), o AS (
   SELECT symbol, ts, arg_max(ltp, seq) AS ltp FROM t GROUP BY symbol, ts
 )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barflow.functions.time import hour_grid_floor
 from barflow.operators import ledger
 from barflow.operators.positions import open_pnl
-from barflow.operators.sampling import price_runs
+from barflow.operators.sampling import price_runs, sampled_prices
 from barflow.operators.sessions import in_session_ticks, session_calendar
 
 DAY = dt.date(2026, 2, 2)
@@ -120,9 +120,9 @@ def test_one_jump_past_t4_moves_one_stage_per_tick_but_four_when_sampled(spark):
     ticks = _ticks(spark, [(at(10, 1), 100.0), (at(10, 2), 120.0)])
     per_tick = _stages(ledger.trade_events(ledger.TickPath(ticks), sig))
     assert per_tick == [("in_position", 4, 4), ("t1_hit", 1, 3), ("squared_off_stoptime", 3, 0)]
-    # Samples run to the day's last tick; the price of 120 holds until then.
-    later = _ticks(spark, [(at(10, 1), 100.0), (at(10, 2), 120.0), (at(10, 10), 120.0)])
-    sampled = _stages(ledger.trade_events(ledger.SampledPath(price_runs(later), 1), sig))
+    # The price of 120 is sampled on and on until the session stops.
+    sessions = sig.select("symbol", "session_date", F.col("signal_ts").alias("start_ts"), "stop_ts")
+    sampled = _stages(ledger.trade_events(ledger.SampledPath(price_runs(ticks, sessions), 1), sig))
     assert sampled == [("in_position", 4, 4), ("t1_hit", 1, 3), ("t2_hit", 1, 2), ("t3_hit", 1, 1), ("t4_hit", 1, 0)]
 
 
@@ -166,3 +166,25 @@ def test_empty_input_gives_an_empty_ledger_with_its_columns(spark):
     ev = ledger.trade_events(ledger.TickPath(ticks), sig)
     assert ev.count() == 0
     assert ev.columns == ledger.EVENT_COLUMNS
+
+
+def test_prices_are_sampled_until_the_sessions_stop(spark):
+    """Held against the rule applied to every minute of three days."""
+    day = lambda n: DAY + dt.timedelta(days=n)
+    ticks = [(at(9, 30), 1.0), (at(9, 30, 20), 2.0), (at(9, 33), 3.0), (at(23, 59, 30, day(1)), 4.0), (at(0, 0, 0, day(2)), 5.0), (at(1, 0, 0, day(2)), 6.0)]
+    # Overlapping, overnight and later sessions of each date.
+    hours = [(9, 15, 9, 40), (9, 20, 9, 50), (9, 55, 10, 0), (22, 0, 26, 0), (0, 0, 0, 0)]
+    sessions = [("NSE:X", day(n), at(0, 0, 0, day(n)) + dt.timedelta(hours=a, minutes=b), at(0, 0, 0, day(n)) + dt.timedelta(hours=c, minutes=d)) for n in range(3) for a, b, c, d in hours]
+    table = spark.createDataFrame(sessions, "symbol string, session_date date, start_ts timestamp_ntz, stop_ts timestamp_ntz")
+    found = [(r["sample_ts"], r["ltp"]) for r in sampled_prices(_ticks(spark, ticks), table, 60).collect()]
+    up = lambda ts: ts + dt.timedelta(seconds=-ts.second % 60)
+    expected = []
+    for minute in range(4 * 1440):
+        g = at(0, 0) + dt.timedelta(minutes=minute)
+        known = [(ts, p) for ts, p in ticks if ts <= g]
+        dates = [[up(ts) for ts, _ in ticks if ts.date() == day(n)] for n in range(3)]
+        sampled = any(ts and min(ts) <= g <= max(ts) for ts in dates)
+        sampled |= any(start <= g < stop and any(ts.date() >= date for ts, _ in known) for _, date, start, stop in sessions)
+        if sampled and known:
+            expected.append((g, known[-1][1]))
+    assert sorted(found) == expected
