@@ -128,21 +128,52 @@ def unsqueeze_codes(data: bytes) -> np.ndarray:
     return np.cumsum(steps, dtype=np.uint64)
 
 
-def count_codes(texts: list[str], marks: np.ndarray, parts: int, depth: int) -> Iterator[tuple]:
+def by_part(code: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The parts that distinct codes in order go to, by their latest three context symbols, and the codes' order by part."""
+    latest = code << np.uint64(8) >> np.uint64(40)
+    part = ((latest * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)).astype(np.uint32)
+    order = np.argsort(part.astype(np.uint16) if parts < 1 << 16 else part, kind="stable")
+    return part[order], order
+
+
+def count_codes(texts: list[list[bytes]], marks: np.ndarray, parts: int, depth: int) -> Iterator[tuple]:
     """Rows for ``word_blocks``: the distinct codes of some texts (``words``) and their number in marked texts (``counts``).
 
     Their parts are numbered from -2 downwards.
     """
-    code, text = spell([b" ".join(split(t)) for t in texts], depth)
-    marked = marks[text]
-    known, n = np.unique(code[marked], return_counts=True)
-    other = np.setdiff1d(code[~marked], known)
-    code, n = np.concatenate([known, other]), np.concatenate([n, np.zeros(len(other), np.int64)])
-    latest = code << np.uint64(8) >> np.uint64(40)
-    part = ((latest * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
-    order = np.lexsort((code, part))
-    for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
-        yield -2 - int(part[own[0]]), None, None, None, squeeze_codes(code[own]), squeeze(n[own])
+    spelt, text = spell([b" ".join(words) for words in texts], depth)
+    known, times = np.unique(spelt[marks[text]], return_counts=True)
+    code = np.unique(spelt)
+    n = np.zeros(len(code), np.int64)
+    n[np.searchsorted(code, known)] = times
+    part, order = by_part(code, parts)
+    for own, number in zip(np.split(order, np.flatnonzero(np.diff(part)) + 1), np.unique(part).tolist()):
+        yield -2 - number, None, None, None, squeeze_codes(code[own]), squeeze(n[own])
+
+
+# Probabilities travel as whole multiples of this power of ten, in three bytes.
+STEP = -1 / (1 << 19)
+
+
+def squeeze_scores(p: np.ndarray) -> bytes:
+    """Compress the probabilities of codes; neighbours often have the same."""
+    steps = np.minimum(np.round(np.log10(p) / STEP), (1 << 24) - 1).astype("<u4")
+    return zstandard.ZstdCompressor(level=3).compress(steps.view(np.uint8).reshape(-1, 4)[:, :3].T.tobytes())
+
+
+def unsqueeze_scores(data: bytes) -> np.ndarray:
+    """The log10 of the probabilities."""
+    low = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(3, -1).astype(np.int64)
+    return (low[0] | low[1] << 8 | low[2] << 16) * STEP
+
+
+def squeeze_totals(n: np.ndarray) -> bytes:
+    """Compress 64-bit counts, most of which are small."""
+    return zstandard.ZstdCompressor(level=3).compress(n.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def unsqueeze_totals(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
 
 
 def word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -182,7 +213,7 @@ def shared_level(blocks: DataFrame, settings: Settings) -> Level:
 
 
 def judge_codes(blocks: DataFrame, shared: Level, settings: Settings) -> DataFrame:
-    """For every block and part, the log10 probability of its codes (``counts``), each from the code on that ``words`` has."""
+    """For every block and part, the probabilities of its codes in order (``counts``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, waiting, size = [], [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
@@ -197,14 +228,10 @@ def judge_codes(blocks: DataFrame, shared: Level, settings: Settings) -> DataFra
         code, n = add_equal(*map(np.concatenate, zip(*waiting)))
         if not rows:
             return
-        p = np.log10(grow(code, n, shared, range(SHARED + 1, settings.depth + 1), settings).p).astype("<f4")
+        p = grow(code, n, shared, range(SHARED + 1, settings.depth + 1), settings).p
         for row in rows:
-            own = unsqueeze_codes(row["words"])
-            found = p[np.searchsorted(code, own)]
-            # Codes of other parts may lie between those that differ in their first four bytes.
-            branch = own >> np.uint64(32)
-            new = np.concatenate([[True], (found[1:] != found[:-1]) | (branch[1:] != branch[:-1])])
-            row["part"], row["words"], row["counts"] = -row["part"] + (1 << 30), squeeze_codes(own[new]), squeeze(found[new].view("<u4"))
+            found = p[np.searchsorted(code, unsqueeze_codes(row["words"]))]
+            row["part"], row["words"], row["counts"] = -row["part"] + (1 << 30), None, squeeze_scores(found)
             yield pa.RecordBatch.from_pylist([row], schema)
 
     return blocks.where(F.col("part") < DOCUMENTS).repartition("part").mapInArrow(run, blocks.schema)
@@ -219,8 +246,8 @@ def score(docs: DataFrame, key: str, text: str, training: str, settings: Setting
     or empty text is an end alone. Null and repeated keys keep their own rows.
     Without training rows every symbol is equally likely.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    codes_of = lambda texts, marks: count_codes(texts, marks, parts, settings.depth)
+    n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    codes_of = lambda texts, marks: count_codes(texts, marks, n_parts, settings.depth)
     blocks = materialize(word_blocks(docs, key, text, split, training, more=codes_of))
     texts = docs.where(F.col(training)).count()
     n, v = count_words(blocks).agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("v"), F.lit(0))).first()
@@ -238,10 +265,10 @@ def score(docs: DataFrame, key: str, text: str, training: str, settings: Setting
                         counts.append(0)
                     counts[at] += c
                 rows.append(row)
-        total = np.array(counts, np.float64)
+        total = np.array(counts, np.int64)
         for row in rows:
             at = np.fromiter(map(place.__getitem__, words_of(row)), np.int64)
-            row["counts"] = zstandard.ZstdCompressor(level=3).compress(total[at].astype("<f8").tobytes())
+            row["counts"] = squeeze_totals(total[at])
             yield pa.RecordBatch.from_pylist([row], schema)
 
     def add_up(documents: dict, parts: Iterator[dict]) -> pa.RecordBatch:
@@ -250,20 +277,22 @@ def score(docs: DataFrame, key: str, text: str, training: str, settings: Setting
         seen, words, judged = np.zeros(size), np.full(size, b"", object), []
         for row in parts:
             if row["numbers"] is None:
-                judged.append((unsqueeze_codes(row["words"]), unsqueeze(row["counts"]).view("<f4")))
+                # They come in order of parts, as they were counted.
+                judged.append(unsqueeze_scores(row["counts"]))
                 continue
             number = unsqueeze(row["numbers"])
-            seen[number] = np.frombuffer(zstandard.ZstdDecompressor().decompress(row["counts"]), "<f8")
+            seen[number] = unsqueeze_totals(row["counts"])
             words[number] = words_of(row)
         doc = np.repeat(np.arange(len(sizes)), sizes)
         per_text = lambda values: np.bincount(doc, weights=values[numbers], minlength=len(sizes))
         known = per_text((seen > 0).astype(float)).astype(np.int64) + (texts > 0)
         base = per_text(np.log10(seen + 1)) + end_base - (sizes + 1) * level
         ends = np.cumsum(sizes)
-        code, line = spell([b" ".join(words[numbers[a:b]]) for a, b in zip(ends - sizes, ends)], settings.depth)
-        first, p = map(np.concatenate, zip(*judged))
-        order = np.argsort(first)
-        total = np.bincount(line, weights=p[order][np.searchsorted(first[order], code, "right") - 1], minlength=len(sizes))
+        spelt, line = spell([b" ".join(words[numbers[a:b]]) for a, b in zip(ends - sizes, ends)], settings.depth)
+        code, place = np.unique(spelt, return_inverse=True)
+        p = np.zeros(len(code))
+        p[by_part(code, n_parts)[1]] = np.concatenate(judged)
+        total = np.bincount(line, weights=p[place], minlength=len(sizes))
         columns = [documents["keys"], sizes + 1, known, np.full(len(sizes), n), base, total]
         kinds = [pa.int64()] * 4 + [pa.float64()] * 2
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [key, "n_tokens", "n_known", "train_tokens", "base_score", "score"])

@@ -40,7 +40,7 @@ def unsqueeze(data: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
-def word_blocks(docs: DataFrame, key: str, text: str, split: Callable[[str], list[str] | list[bytes]], marked: str | None = None, only: str = "", more: Callable[[list[str], np.ndarray], Iterator[tuple]] | None = None) -> DataFrame:
+def word_blocks(docs: DataFrame, key: str, text: str, split: Callable[[str], list[str] | list[bytes]], marked: str | None = None, only: str = "", more: Callable[[list[list], np.ndarray], Iterator[tuple]] | None = None) -> DataFrame:
     """Cut documents into blocks of numbered words.
 
     Of each block, the row of part -1 has the ``keys`` of its documents, their
@@ -49,7 +49,7 @@ def word_blocks(docs: DataFrame, key: str, text: str, split: Callable[[str], lis
     (``sizes``), the words (``words``) and how often documents whose
     ``marked`` column is true hold each (``counts``). ``only`` asks for one of
     the two kinds of rows, "documents" or "words". ``more`` adds rows of its own,
-    made from a block's texts and marks: all columns after ``block``. ``docs`` should be a stored
+    made from the words of a block's texts and their marks: all columns after ``block``. ``docs`` should be a stored
     table, so that every reading finds the same rows in the same order.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -62,7 +62,8 @@ def word_blocks(docs: DataFrame, key: str, text: str, split: Callable[[str], lis
 
     def block(number: int, keys: list, texts: list[str], marks: list[bool]) -> pa.RecordBatch:
         known: dict[str, int] = {}
-        found = [[known.setdefault(w, len(known)) for w in split(t)] for t in texts]
+        pieces = [split(t) for t in texts]
+        found = [[known.setdefault(w, len(known)) for w in words] for words in pieces]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         numbers = np.fromiter((n for f in found for n in f), np.uint32, int(sizes.sum()))
         documents = [(number, DOCUMENTS, keys, squeeze(sizes), squeeze(numbers), None, None)] if only != "words" else []
@@ -78,7 +79,7 @@ def word_blocks(docs: DataFrame, key: str, text: str, split: Callable[[str], lis
             joined = zstandard.ZstdCompressor(level=3).compress(b"".join([words[i] for i in own]))
             rows.append((number, int(part[own[0]]), None, squeeze(lengths[own]), squeeze(own), joined, squeeze(counts[own]) if marked else None))
         if more:
-            rows += [(number, *row) for row in more(texts, np.array(marks, bool))]
+            rows += [(number, *row) for row in more(pieces, np.array(marks, bool))]
         return batch_of(rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
