@@ -12,7 +12,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
-from barflow.llm.word_blocks import SPACED_WORD, by_block, squeeze, unsqueeze, word_blocks, words_of
+from barflow.llm.word_blocks import DOCUMENTS, SPACED_WORD, by_block, squeeze, unsqueeze, word_blocks, words_of
 
 # How the published vocabulary splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,7 +33,8 @@ def encode(docs: DataFrame, key: str, text: str, ranks: str) -> DataFrame:
 
     ``ranks`` is the content of a rank file. Words are taken with the white
     space before them, which never shares a token with the word before. A null
-    or empty text has no ids. Null and repeated keys keep their own rows.
+    or empty text has no ids. Null and repeated keys keep their own rows; keys are whole numbers. The
+    documents are read twice and must come in the same order and parts; else the job fails.
     """
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,10 +57,14 @@ def encode(docs: DataFrame, key: str, text: str, ranks: str) -> DataFrame:
 
     def put_together(documents: dict, words: Iterator[dict]) -> pa.RecordBatch:
         numbers, sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        missing = documents["check"]
         for row in words:
+            missing -= row["check"]
             numbers.append(unsqueeze(row["numbers"]))
             sizes.append(unsqueeze(row["sizes"]))
             ids.append(unsqueeze(row["words"]))
+        if missing or documents["part"] != DOCUMENTS:
+            raise RuntimeError("the documents were read differently the second time; store them as a table, and run again if executors came or left")
         joined = np.concatenate(ids).astype(np.int32)
         listed, number = np.concatenate(sizes).astype(np.int64), np.concatenate(numbers).astype(np.int64)
         size, start = np.zeros(len(number), np.int64), np.zeros(len(number), np.int64)

@@ -179,7 +179,7 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     kept; pieces of length 0 or null get a place of no size.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
-    groups = max(1, round(pieces.count() / GROUP))
+    groups, names = max(1, round(pieces.count() / GROUP)), pieces.columns
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id bigint, offset bigint"
 
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -194,5 +194,8 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
         rows["offset"] = before - np.repeat(before[firsts], counts)
         return rows
 
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*[c for c in pieces.columns if c != "ids"]), F.lit(groups)))
-    return dealt.groupBy("_group").applyInPandas(lambda key, rows: run(key, rows.drop(columns="_group")), schema)
+    # Rows are dealt by their place in the stored table, so that equal ones spread too. Numbers stand for
+    # names meanwhile, which thus can't clash.
+    numbered = [F.col(f"`{c}`").alias(str(i)) for i, c in enumerate(pieces.columns)]
+    dealt = pieces.select(*numbered, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)).alias("group"))
+    return dealt.groupBy("group").applyInPandas(lambda key, rows: run(key, rows.drop(columns="group").set_axis(names, axis=1)), schema)

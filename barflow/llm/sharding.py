@@ -68,33 +68,33 @@ def row_at(places: np.ndarray, n_rows: int, seed: int = 0) -> np.ndarray:
     return out
 
 
-def number_rows(df: DataFrame, order_by: list[str], number: str = "row_number") -> tuple[DataFrame, int]:
-    """Number all rows from 0 in the order of ``order_by``; returns the rows and their count.
+def number_rows(df: DataFrame, order_by: list[str]) -> tuple[DataFrame, int]:
+    """Number all rows from 0 in the order of ``order_by``; returns them as structs ``row`` beside ``number``, and their count.
 
     Nulls sort first. Ties are ordered by a hash of the whole row, so only
     identical rows can swap numbers. The rows are dealt out by range and
     stored once; only one count per partition reaches the driver.
     """
-    # Rows equal in everything else are spread by their place in the input, so one repeated row can't fill a task.
-    keys = [*order_by, "_hash", "_spread"]
+    # The row stands in a column of its own, so that no other name can clash with its columns. Rows equal
+    # in everything else are spread by their place in the input, so one repeated row can't fill a task.
+    keys = [*[F.col(f"row.`{c}`") for c in order_by], "hash", "spread"]
     placed = (
-        df.withColumns({"_hash": F.xxhash64(*df.columns), "_spread": F.monotonically_increasing_id()})
+        df.select(F.struct(*df.columns).alias("row"), F.xxhash64(*df.columns).alias("hash"), F.monotonically_increasing_id().alias("spread"))
         .repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
-        .drop("_hash", "_spread")
-        .withColumn("_place", F.monotonically_increasing_id())
+        .select("row", F.monotonically_increasing_id().alias("place"))
     )
     placed = materialize(placed)
-    part = F.shiftright("_place", 33)
+    part = F.shiftright("place", 33)
     counts = sorted((r[0], r[1]) for r in placed.groupBy(part.alias("part")).count().collect())
     starts, total = {}, 0
     for p, n in counts:
         starts[p] = total - (p << 33)
         total += n
-    shift = placed.sparkSession.createDataFrame([*starts.items()] or [(0, 0)], "_part int, _shift bigint")
+    shift = placed.sparkSession.createDataFrame([*starts.items()] or [(0, 0)], "part int, shift bigint")
     # One row per partition of the range exchange: small whatever the data's size.
-    numbered = placed.withColumn("_part", part.cast("int")).join(F.broadcast(shift), "_part")
-    return numbered.withColumn(number, F.col("_place") + F.col("_shift")).drop("_part", "_shift", "_place"), total
+    numbered = placed.withColumn("part", part.cast("int")).join(F.broadcast(shift), "part")
+    return numbered.select("row", (F.col("place") + F.col("shift")).alias("number")), total
 
 
 def shuffle_into_shards(df: DataFrame, order_by: list[str], n_shards: int, seed: int = 0) -> DataFrame:
@@ -113,8 +113,6 @@ def shuffle_into_shards(df: DataFrame, order_by: list[str], n_shards: int, seed:
     def place(rows: pd.Series) -> pd.Series:
         return pd.Series(permute(rows.to_numpy(), total, seed))
 
-    return (
-        numbered.withColumn("_at", place("row_number"))
-        .withColumns({"shard": (F.col("_at") % n_shards).cast("int"), "slot": F.floor(F.col("_at") / n_shards).cast("bigint")})
-        .drop("_at")
-    )
+    at = F.col("at")
+    placed = numbered.select("row", "number", place("number").alias("at"))
+    return placed.select("row.*", F.col("number").alias("row_number"), (at % n_shards).cast("int").alias("shard"), F.floor(at / n_shards).cast("bigint").alias("slot"))

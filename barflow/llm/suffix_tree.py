@@ -63,9 +63,10 @@ def spell(lines: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.fromiter(map(len, lines), np.int64, len(lines)) + 2
     ends = np.cumsum(lengths)
     starts = ends - lengths
-    code = data.astype(np.uint64) << np.uint64(56)
-    for k in range(1, depth + 1):
-        code[k:] |= data[:-k].astype(np.uint64) << np.uint64(56 - 8 * k)
+    # Read backwards from a symbol, eight bytes are the symbol and its context.
+    backwards = np.concatenate([data[::-1], np.zeros(8, np.uint8)])
+    code = np.ndarray(len(data), ">u8", backwards, strides=(1,))[::-1].astype(np.uint64)
+    code &= ~np.uint64((1 << 8 * (7 - depth)) - 1)
     for k in range(1, depth):
         # Nothing stands before the start of a text.
         near = (starts + k)[starts + k < ends]
@@ -142,12 +143,13 @@ def count_codes(texts: list[list[bytes]], marks: np.ndarray, parts: int, depth:
     Their parts are numbered from -2 downwards.
     """
     spelt, text = spell([b" ".join(words) for words in texts], depth)
-    known, times = np.unique(spelt[marks[text]], return_counts=True)
-    code = np.unique(spelt)
-    n = np.zeros(len(code), np.int64)
-    n[np.searchsorted(code, known)] = times
+    marked = marks[text]
+    # With counts, numpy sorts, which is much faster here than its other way.
+    counted = [np.unique(spelt[some], return_counts=True) for some in (marked, ~marked)]
+    code, n = add_equal(np.concatenate([c for c, _ in counted]), np.concatenate([counted[0][1], np.zeros(len(counted[1][0]), np.int64)]))
     part, order = by_part(code, parts)
-    for own, number in zip(np.split(order, np.flatnonzero(np.diff(part)) + 1), np.unique(part).tolist()):
+    first = np.flatnonzero(np.diff(part)) + 1
+    for own, number in zip(np.split(order, first), part[[0, *first]].tolist()):
         yield -2 - number, None, None, None, squeeze_codes(code[own]), squeeze(n[own])
 
 
@@ -243,7 +245,7 @@ def score(docs: DataFrame, key: str, text: str, training: str, settings: Setting
     Returns ``key``, ``n_tokens`` (words and one end), ``n_known`` (tokens seen
     in training), ``train_tokens``, ``base_score`` (log10, single tokens with
     one added to every count) and ``score`` (log10, by the suffix tree). A null
-    or empty text is an end alone. Null and repeated keys keep their own rows.
+    or empty text is an end alone. Null and repeated keys keep their own rows; keys are whole numbers.
     Without training rows every symbol is equally likely.
     """
     n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

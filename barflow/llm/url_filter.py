@@ -42,6 +42,8 @@ class Settings:
     seed: int = 7
 
 
+COMMON = 10_000
+
 LEXICAL = ["url_length", "host_length", "host_depth", "path_depth", "digit_ratio", "hyphens", "entropy", "parameters", "suffix_share", "suffix_blocked"]
 
 
@@ -97,13 +99,21 @@ def lexical_features(pages: DataFrame) -> DataFrame:
 
 
 def suffix_statistics(pages: DataFrame) -> DataFrame:
-    """Per host suffix: its share of all URLs and the smoothed share that is blocked among its labelled ones."""
+    """Per common host suffix: its share of all URLs and the smoothed share that is blocked among its labelled ones.
+
+    Common are those of at least one URL in ``COMMON``, so there are no more than that many.
+    """
     counts = pages.groupBy("suffix").agg(F.count("*").alias("_n"), F.count("label").alias("_labelled"), F.coalesce(F.sum("label"), F.lit(0)).alias("_blocked"))
     total = counts.agg(F.greatest(F.sum("_n"), F.lit(1)).alias("_all"), (F.coalesce(F.sum("_blocked"), F.lit(0)) + 1).alias("_b"), (F.coalesce(F.sum("_labelled"), F.lit(0)) + 2).alias("_l"))
     # The joined side is one row.
     return counts.join(F.broadcast(total)).select(
         "suffix", (F.col("_n") / F.col("_all")).alias("suffix_share"), ((F.col("_blocked") + 10 * F.col("_b") / F.col("_l")) / (F.col("_labelled") + 10)).alias("suffix_blocked")
-    )
+    ).where(F.col("suffix_share") >= 1 / COMMON)
+
+
+def with_suffixes(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """Add the statistics of each URL's suffix, 0 for rare ones. They are few enough to be sent to all tasks."""
+    return urls.join(F.broadcast(suffixes), "suffix", "left").fillna(0.0, ["suffix_share", "suffix_blocked"])
 
 
 def filter_urls(pages: DataFrame, rules: list[UrlRule], labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -120,15 +130,13 @@ def filter_urls(pages: DataFrame, rules: list[UrlRule], labels: DataFrame, setti
     known = labels.select("url", "label").withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     known = lexical_features(known)
     suffixes = suffix_statistics(known)
-    model = grow(known.where(F.col("label").isin(0, 1)).join(suffixes, "suffix"), settings)
+    model = grow(with_suffixes(known.where(F.col("label").isin(0, 1)), suffixes), settings)
     by_rule = listed.select(*[c for c in listed.columns if c != "_rule"], F.col("_rule.pattern").alias("rule"), F.col("_rule.verdict").alias("verdict"))
     if model is None:
         return by_rule.withColumn("verdict", F.coalesce("verdict", F.lit("allow")))
-    hosts = suffixes.withColumnRenamed("suffix", "_suffix")
-    extra = [*LEXICAL, "suffix", "_suffix", "features", "rawPrediction", "probability", "prediction"]
+    extra = [*LEXICAL, "suffix", "features", "rawPrediction", "probability", "prediction"]
     packed = by_rule.select(F.struct(*by_rule.columns).alias("_row"), "url", "host", "path")
-    judged = lexical_features(packed)
-    judged = judged.join(hosts, judged["suffix"] == hosts["_suffix"], "left").fillna(0.0, ["suffix_share", "suffix_blocked"])
+    judged = with_suffixes(lexical_features(packed), suffixes)
     judged = model.transform(VectorAssembler(inputCols=LEXICAL, outputCol="features").transform(judged))
     blocked = vector_to_array("probability")[1] >= 0.5
     verdict = F.coalesce("_row.verdict", F.when(blocked, "block").otherwise("allow"))

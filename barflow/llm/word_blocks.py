@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -48,16 +49,17 @@ def word_blocks(docs: DataFrame, key: str, text: str, split: Callable[[str], lis
     rows hold the distinct words of one part: ``numbers``, lengths in bytes
     (``sizes``), the words (``words``) and how often documents whose
     ``marked`` column is true hold each (``counts``). ``only`` asks for one of
-    the two kinds of rows, "documents" or "words". ``more`` adds rows of its own,
-    made from the words of a block's texts and their marks: all columns after ``block``. ``docs`` should be a stored
+    the two kinds of rows, "documents" or "words". ``check`` adds up over a block's word rows to the value of
+    its first row, so that rows of different readings can't be taken for one block. ``more`` adds rows of its own,
+    made from the words of a block's texts and their marks: the columns from ``part`` to ``counts``. ``docs`` should be a stored
     table, so that every reading finds the same rows in the same order.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = ["block", "part", "keys", "sizes", "numbers", "words", "counts"]
+    names = ["block", "part", "keys", "sizes", "numbers", "words", "counts", "check"]
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         columns = zip(*rows) if rows else [()] * len(names)
-        types = [pa.int64(), pa.int32(), pa.list_(pa.int64()), *[pa.binary()] * 4]
+        types = [pa.int64(), pa.int32(), pa.list_(pa.int64()), *[pa.binary()] * 4, pa.int64()]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     def block(number: int, keys: list, texts: list[str], marks: list[bool]) -> pa.RecordBatch:
@@ -65,21 +67,24 @@ def word_blocks(docs: DataFrame, key: str, text: str, split: Callable[[str], lis
         pieces = [split(t) for t in texts]
         found = [[known.setdefault(w, len(known)) for w in words] for words in pieces]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        numbers = np.fromiter((n for f in found for n in f), np.uint32, int(sizes.sum()))
-        documents = [(number, DOCUMENTS, keys, squeeze(sizes), squeeze(numbers), None, None)] if only != "words" else []
+        numbers = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+        words = [w if isinstance(w, bytes) else w.encode("utf-8", "surrogatepass") for w in known]
+        codes = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
+        # Which words there are, and in which order.
+        checks = codes * np.arange(1, len(words) + 1) & 0xFFFFFFFF
+        documents = [(number, DOCUMENTS, keys, squeeze(sizes), squeeze(numbers), None, None, int(checks.sum()))] if only != "words" else []
         if only == "documents":
             return batch_of(documents)
         counts = np.bincount(numbers[np.repeat(np.array(marks, bool), sizes)], minlength=len(known))
-        words = [w if isinstance(w, bytes) else w.encode("utf-8", "surrogatepass") for w in known]
-        part = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % parts
+        part = codes % parts
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         rows = documents
         order = np.argsort(part, kind="stable")
         for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []:
             joined = zstandard.ZstdCompressor(level=3).compress(b"".join([words[i] for i in own]))
-            rows.append((number, int(part[own[0]]), None, squeeze(lengths[own]), squeeze(own), joined, squeeze(counts[own]) if marked else None))
+            rows.append((number, int(part[own[0]]), None, squeeze(lengths[own]), squeeze(own), joined, squeeze(counts[own]) if marked else None, int(checks[own].sum())))
         if more:
-            rows += [(number, *row) for row in more(pieces, np.array(marks, bool))]
+            rows += [(number, *row, None) for row in more(pieces, np.array(marks, bool))]
         return batch_of(rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +103,7 @@ def word_blocks(docs: DataFrame, key: str, text: str, split: Callable[[str], lis
             yield block(number, keys, texts, marks)
 
     rows = docs.select(F.col(key).cast("bigint"), F.col(text), (F.col(marked) if marked else F.lit(False)).alias("_marked"))
-    return rows.mapInArrow(run, "block bigint, part int, keys array<bigint>, sizes binary, numbers binary, words binary, counts binary")
+    return rows.mapInArrow(run, "block bigint, part int, keys array<bigint>, sizes binary, numbers binary, words binary, counts binary, check bigint")
 
 
 def words_of(row: dict) -> list[bytes]:

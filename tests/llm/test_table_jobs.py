@@ -49,6 +49,14 @@ def test_shards_of_repeated_null_and_no_rows(spark):
     assert sharding.shuffle_into_shards(docs.limit(0), ["doc_id"], 4).count() == 0
 
 
+def test_shards_keep_columns_of_any_name(spark):
+    names = ["_hash", "_place", "row", "number", "at", "part", "shift", "place", "spread", "shard"]
+    rows = spark.createDataFrame([tuple(range(i, i + 10)) for i in range(30)], ", ".join(f"`{n}` int" for n in names))
+    found = sharding.shuffle_into_shards(rows, ["row", "_hash"], 4)
+    assert found.columns == [*names[:-1], "row_number", "shard", "slot"]
+    assert sorted(tuple(r)[:9] for r in found.collect()) == [tuple(range(i, i + 9)) for i in range(30)]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     rng = random.Random(1)
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(rng.randint(200, 400), rng.randint(200, 400)) for _ in range(150)]
