@@ -40,6 +40,9 @@ SHARED = 2
 # Codes that a task gathers before it adds up equal ones.
 CODES_AT_ONCE = 4_000_000
 
+# Symbols of a block's texts that are scored together.
+SYMBOLS_AT_ONCE = 500_000
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -73,7 +76,7 @@ def spell(lines: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
         code[near] &= ~np.uint64((1 << (56 - 8 * k)) - 1)
     symbols = np.ones(len(data), bool)
     symbols[starts] = False
-    return code[symbols], np.repeat(np.arange(len(lines)), lengths - 1)
+    return code[symbols], np.repeat(np.arange(len(lines), dtype=np.int32), lengths - 1)
 
 
 def add_equal(code: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -291,10 +294,13 @@ def score(docs: DataFrame, key: str, text: str, training: str, settings: Setting
         base = per_text(np.log10(seen + 1)) + end_base - (sizes + 1) * level
         ends = np.cumsum(sizes)
         spelt, line = spell([b" ".join(words[numbers[a:b]]) for a, b in zip(ends - sizes, ends)], settings.depth)
-        code, place = np.unique(spelt, return_inverse=True)
-        p = np.zeros(len(code))
+        code = np.unique(spelt, return_counts=True)[0]
+        p, total = np.zeros(len(code)), np.zeros(len(sizes))
         p[by_part(code, n_parts)[1]] = np.concatenate(judged)
-        total = np.bincount(line, weights=p[place], minlength=len(sizes))
+        for at in range(0, len(spelt), SYMBOLS_AT_ONCE):
+            # Sorted symbols are looked up much faster.
+            order = at + np.argsort(spelt[at : at + SYMBOLS_AT_ONCE])
+            total += np.bincount(line[order], weights=p[np.searchsorted(code, spelt[order])], minlength=len(sizes))
         columns = [documents["keys"], sizes + 1, known, np.full(len(sizes), n), base, total]
         kinds = [pa.int64()] * 4 + [pa.float64()] * 2
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [key, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
