@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.levels import direction_sign, ladder_columns
 from barflow.functions.time import add_seconds
+from barflow.operators.sessions import in_session
 from barflow.session import materialize
 
 KEY = ["config_id", "session_date"]
@@ -63,6 +64,21 @@ def _window_days(from_ts: str, to_ts: str) -> Column:
     return F.explode(F.sequence(F.to_date(from_ts), F.to_date(F.col(to_ts) - F.expr("INTERVAL 1 MICROSECOND"))))
 
 
+def first_and_last(armed: DataFrame, crossed: Column) -> DataFrame:
+    """Per key: the first tick meeting ``crossed``, and the last tick."""
+    point = F.struct("ts", "seq", "ltp")
+    return armed.groupBy(*KEY).agg(F.min(F.when(crossed, point)).alias("entry"), F.max(point).alias("last"))
+
+
+def first_after(armed: DataFrame, is_stop: Column, is_target: Column, name: str) -> DataFrame:
+    """Per key: the first tick after (from_ts, from_seq) meeting the stop or target condition."""
+    after = (F.col("ts") > F.col("from_ts")) | ((F.col("ts") == F.col("from_ts")) & (F.col("seq") > F.col("from_seq")))
+    hit = F.struct("ts", "seq", "ltp", is_stop.alias("is_stop"))
+    # Only crossing prices reach the aggregate; a signal with none has no
+    # row, which callers treat like no hit.
+    return armed.where(after & (is_stop | is_target)).groupBy(*KEY).agg(F.min(hit).alias(name))
+
+
 class TickPath:
     """Every valid tick once, in (ts, seq) order. ``ticks``: symbol, ts, seq, ltp."""
 
@@ -80,38 +96,46 @@ class TickPath:
     def first_and_last(self, state: DataFrame, crossed: Column) -> DataFrame:
         """Per key: the first price meeting ``crossed`` and the last price, from
         ``from_ts`` (inclusive) to ``stop_ts``."""
-        armed = self._armed(state)
-        point = F.struct("ts", "seq", "ltp")
-        return armed.groupBy(*KEY).agg(F.min(F.when(crossed, point)).alias("entry"), F.max(point).alias("last"))
+        return first_and_last(self._armed(state), crossed)
 
     def first_after(self, state: DataFrame, is_stop: Column, is_target: Column, name: str) -> DataFrame:
         """Per key: the first price strictly after (from_ts, from_seq) meeting the
         stop or target condition, flagged ``is_stop``."""
-        armed = self._armed(state)
-        after = (F.col("ts") > F.col("from_ts")) | ((F.col("ts") == F.col("from_ts")) & (F.col("seq") > F.col("from_seq")))
-        hit = F.struct("ts", "seq", "ltp", is_stop.alias("is_stop"))
-        # Only crossing prices reach the aggregate; a signal with none has no
-        # row, which callers treat like no hit.
-        return armed.where(after & (is_stop | is_target)).groupBy(*KEY).agg(F.min(hit).alias(name))
+        return first_after(self._armed(state), is_stop, is_target, name)
 
 
 class ConfigPath:
-    """Ticks already assigned to configurations (config_id, ts, seq, ltp), e.g.
-    the in-session ticks of each configuration. Windows are open-ended across
-    days, so the join is on config_id with the range as a filter; a busy
-    configuration's partition is split by adaptive skew handling and every
-    split is reduced by the partial minimum."""
+    """Ticks inside each configuration's session hours, followed over many days.
 
-    def __init__(self, ticks: DataFrame):
-        self.ticks = ticks.select("config_id", "ts", "seq", "ltp")
+    ``ticks``: symbol, ts, seq, ltp. ``settings``: config_id, symbol,
+    start_minute, stop_minute. Both should be stored, as every stage reads them.
+    The highest and lowest price of each configuration and day tell on which
+    day a stop or target is first reached. So a position meets the ticks of two
+    days at most in each stage: that on which the stage begins, and that on which it ends.
+    """
+
+    def __init__(self, ticks: DataFrame, settings: DataFrame):
+        self.ticks = ticks.select("symbol", "ts", "seq", "ltp", F.to_date("ts").alias("_d"))
+        self.hours = settings.select("config_id", "start_minute", "stop_minute")
+        own = self.ticks.join(settings.select("config_id", "symbol", "start_minute", "stop_minute"), "symbol").where(in_session())
+        extremes = own.groupBy("config_id", "_d").agg(F.min("ltp").alias("low"), F.max("ltp").alias("high"))
+        self.extremes = materialize(extremes.select("config_id", "_d", F.explode(F.array("low", "high")).alias("ltp")))
 
     def _armed(self, state: DataFrame) -> DataFrame:
-        return self.ticks.join(state.drop("symbol"), "config_id").where(
-            (F.col("ts") >= F.col("from_ts")) & (F.col("ts") < F.col("stop_ts"))
-        )
+        days = state.join(self.hours, "config_id")
+        inside = (F.col("ts") >= F.col("from_ts")) & (F.col("ts") < F.col("stop_ts")) & in_session()
+        return self.ticks.join(days, ["symbol", "_d"]).where(inside)
 
-    first_and_last = TickPath.first_and_last
-    first_after = TickPath.first_after
+    def first_and_last(self, state: DataFrame, crossed: Column) -> DataFrame:
+        """As :meth:`TickPath.first_and_last`, over all days of the window."""
+        return first_and_last(self._armed(state.withColumn("_d", _window_days("from_ts", "stop_ts"))), crossed)
+
+    def first_after(self, state: DataFrame, is_stop: Column, is_target: Column, name: str) -> DataFrame:
+        """As :meth:`TickPath.first_after`, over the first day and the first later one that reaches a level."""
+        later = (F.col("_d") > F.to_date("from_ts")) & (F.col("_d") <= F.to_date("stop_ts"))
+        reached = self.extremes.join(state, "config_id").where(later & (is_stop | is_target)).groupBy(*KEY).agg(F.min("_d").alias("_reached"))
+        days = F.array_compact(F.array(F.to_date("from_ts"), F.col("_reached")))
+        return first_after(self._armed(state.join(reached, KEY, "left").withColumn("_d", F.explode(days)).drop("_reached")), is_stop, is_target, name)
 
 
 class SampledPath:

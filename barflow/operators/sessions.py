@@ -7,7 +7,7 @@ one second after the start, when a running process first looks for a signal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.time import add_minutes, add_seconds
@@ -22,7 +22,7 @@ def trading_dates(messages: DataFrame) -> DataFrame:
     return valid_ticks(messages).select("symbol", F.to_date("ts").alias("date")).distinct()
 
 
-def overnight() -> "F.Column":
+def overnight() -> Column:
     return F.coalesce(F.col("stop_minute") < F.col("start_minute"), F.lit(False))
 
 
@@ -65,12 +65,22 @@ def in_session_ticks(settings: DataFrame, ticks: DataFrame) -> DataFrame:
     """
     configs = settings.select("config_id", "symbol", "start_minute", "stop_minute")
     joined = ticks.select("seq", "symbol", "ts", "ltp").join(configs, "symbol")
-    tod = F.timestamp_diff("MICROSECOND", F.to_date("ts").cast("timestamp_ntz"), F.col("ts"))
-    start = F.col("start_minute").cast("long") * 60_000_000
-    stop = F.col("stop_minute").cast("long") * 60_000_000
-    no_bound = F.col("start_minute").isNull() | F.col("stop_minute").isNull()
-    wraps = F.col("start_minute") > F.col("stop_minute")
-    keep = no_bound | F.when(wraps, (tod >= start) | (tod <= stop)).otherwise((tod >= start) & (tod <= stop))
-    morning = ~no_bound & wraps & (tod <= stop)
+    morning = F.coalesce((F.col("start_minute") > F.col("stop_minute")) & (time_of_day() <= _micros("stop_minute")), F.lit(False))
     session_date = F.when(morning, F.date_sub(F.to_date("ts"), 1)).otherwise(F.to_date("ts"))
-    return joined.where(keep).select("config_id", "seq", session_date.alias("session_date"), "ts", "ltp")
+    return joined.where(in_session()).select("config_id", "seq", session_date.alias("session_date"), "ts", "ltp")
+
+
+def time_of_day() -> Column:
+    """Microseconds since midnight at ``ts``."""
+    return F.timestamp_diff("MICROSECOND", F.to_date("ts").cast("timestamp_ntz"), F.col("ts"))
+
+
+def _micros(minute: str) -> Column:
+    return F.col(minute).cast("long") * 60_000_000
+
+
+def in_session() -> Column:
+    """Whether the time of day of ``ts`` lies between ``start_minute`` and ``stop_minute``, as in :func:`in_session_ticks`."""
+    after, before = time_of_day() >= _micros("start_minute"), time_of_day() <= _micros("stop_minute")
+    no_bound = F.col("start_minute").isNull() | F.col("stop_minute").isNull()
+    return no_bound | F.when(F.col("start_minute") > F.col("stop_minute"), after | before).otherwise(after & before)

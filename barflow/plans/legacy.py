@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from barflow.operators import ledger
 from barflow.operators import legacy as ops
-from barflow.operators.sessions import in_session_ticks
 from barflow.plans import tables
 from barflow.plans.ingest import CLEAN_SETTINGS_SQL, state_restore
 from barflow.plans.signals import CONFIG_SERIES_BARS_SQL
 from barflow.plans.ticks import SESSION_CALENDAR_SQL
+from barflow.plans.trades import signal_day_path
 from barflow.session import materialize, scratch_table_path
 from barflow.sources.settings import signal_configs
 from barflow.sources.state import read_state_files, restore_positions, state_files
@@ -60,9 +60,8 @@ def legacy_levels(spark: SparkSession, root: str) -> DataFrame:
 def legacy_trade_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Long-only ledger on the legacy ladder within each session; intraday
     products are squared off at the stop, unfilled signals lapse."""
-    ev = ledger.trade_events(
-        ledger.TickPath(valid_ticks(tables.messages(spark, root))), legacy_signal_rows(spark, root), ops.LegacyRules()
-    )
+    signals = materialize(legacy_signal_rows(spark, root))
+    ev = ledger.trade_events(signal_day_path(spark, root, signals), signals, ops.LegacyRules())
     return ev.select(*ledger.EVENT_COLUMNS)
 
 
@@ -109,7 +108,13 @@ class SessionBoundRules(ops.LegacyRules):
     positional products: the first, bounded pass of the positional ledger."""
 
 
-def positional_ledger(spark: SparkSession, root: str, signals: DataFrame, blocked: DataFrame | None = None) -> DataFrame:
+def config_path(spark: SparkSession, root: str) -> ledger.ConfigPath:
+    """The feed's valid ticks, stored once for all stages of positional trades."""
+    ticks = valid_ticks(tables.messages(spark, root)).select("symbol", "ts", "seq", "ltp")
+    return ledger.ConfigPath(materialize(ticks), materialize(tables.settings(spark, root)))
+
+
+def positional_ledger(spark: SparkSession, path: ledger.ConfigPath, signals: DataFrame, blocked: DataFrame | None = None) -> DataFrame:
     """Follow legacy signals where a positional trade carries across days.
 
     A configuration holds at most one trade at a time: an open trade blocks
@@ -125,8 +130,6 @@ def positional_ledger(spark: SparkSession, root: str, signals: DataFrame, blocke
     (config_id, blocked_until DATE) holds configurations that may not signal
     up to and including that date.
     """
-    cfg = tables.settings(spark, root)
-    path = ledger.ConfigPath(in_session_ticks(cfg, valid_ticks(tables.messages(spark, root))))
     pending = materialize(signals)
     first = materialize(ledger.trade_events(path, pending, SessionBoundRules()))
     last = first.groupBy(*KEY).agg(F.max_by(F.struct("stage", "remaining_lots"), "event_no").alias("e"))
@@ -153,9 +156,8 @@ def positional_ledger(spark: SparkSession, root: str, signals: DataFrame, blocke
     return events.join(taken, KEY, "left_semi")
 
 
-def follow_positions(cfg: DataFrame, ticks: DataFrame, carried: DataFrame) -> DataFrame:
+def follow_positions(path: ledger.ConfigPath, carried: DataFrame) -> DataFrame:
     """Events of trades restored from saved state: a row 'carried' (event 0), then what follows in session."""
-    path = ledger.ConfigPath(in_session_ticks(cfg, ticks))
     later = ledger.resumed_events(path, carried, PositionalRules()).select(*ledger.EVENT_COLUMNS)
     lots = F.col("remaining_lots")
     start = carried.select(
@@ -175,12 +177,12 @@ def blocked_by(events: DataFrame) -> DataFrame:
 def positional_run(spark: SparkSession, root: str, signals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Events of restored trades and of ``signals`` from the feed's first day on, and the restored trades."""
     cfg = tables.settings(spark, root)
-    ticks = valid_ticks(tables.messages(spark, root))
-    first_day = ticks.agg(F.min(F.to_date("ts"))).first()[0] or dt.date(1970, 1, 1)
+    path = config_path(spark, root)
+    first_day = path.ticks.agg(F.min("_d")).first()[0] or dt.date(1970, 1, 1)
     saved = restore_positions(read_state_files(spark, tables.table_path(root, "prior_state_files")))
     carried = materialize(ops.open_positions(saved, cfg, first_day))
-    resumed = materialize(follow_positions(cfg, ticks, carried))
-    events = positional_ledger(spark, root, signals, blocked_by(resumed))
+    resumed = materialize(follow_positions(path, carried))
+    events = positional_ledger(spark, path, signals, blocked_by(resumed))
     return materialize(resumed.unionByName(events.select(*ledger.EVENT_COLUMNS))), carried
 
 

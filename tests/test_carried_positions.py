@@ -3,6 +3,9 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
+from barflow.operators.ledger import ConfigPath
 from barflow.operators.legacy import open_positions
 from barflow.plans.legacy import blocked_by, follow_positions, legacy_positional_run
 from barflow.session import materialize
@@ -42,7 +45,7 @@ def test_target_then_stop_on_later_days(spark):
         ],
         "seq long, symbol string, ts timestamp_ntz, ltp double",
     )
-    events = materialize(follow_positions(cfg, ticks, carried))
+    events = materialize(follow_positions(ConfigPath(ticks, cfg), carried))
     rows = [(r.symbol, r.event_no, r.ts.day, r.stage, r.price, r.lots, r.remaining_lots) for r in events.orderBy("symbol", "event_no").collect()]
     assert rows == [
         ("NSE:A", 0, 2, "carried", 100.0, 3, 3),
@@ -64,3 +67,21 @@ def test_saved_state_is_read_back(spark, sf001, scratch):
     restored = restore_positions(read_state_files(spark, path)).collect()
     assert sorted(r.remaining_lots for r in restored) == sorted(last.values())
     assert all(r.position_state != "carried" and r.initial_sl is not None for r in restored)
+
+
+def test_a_position_meets_only_the_days_a_stage_begins_and_ends(spark, monkeypatch):
+    """A long-held position; the ticks it is joined with are counted."""
+    hour = lambda day: dt.datetime(2026, 2, day, 10)
+    ticks = spark.createDataFrame([(d, "NSE:X", hour(d), 80.0 if d in (9, 12) else 100.0) for d in range(2, 20)], "seq long, symbol string, ts timestamp_ntz, ltp double")
+    settings = spark.createDataFrame([("X_0", "NSE:X", 9 * 60, 15 * 60)], "config_id string, symbol string, start_minute int, stop_minute int")
+    state = spark.createDataFrame([("X_0", FIRST, "NSE:X", hour(3), 3, dt.datetime(9999, 1, 1))], "config_id string, session_date date, symbol string, from_ts timestamp_ntz, from_seq long, stop_ts timestamp_ntz")
+    met, armed = [], ConfigPath._armed
+
+    def counted(self, days):
+        met.append(armed(self, days).select("seq"))
+        return armed(self, days)
+
+    monkeypatch.setattr(ConfigPath, "_armed", counted)
+    (found,) = ConfigPath(ticks, settings).first_after(state, F.col("ltp") <= 90, F.col("ltp") >= 150, "hit").collect()
+    assert (found["hit"]["ts"], found["hit"]["is_stop"]) == (hour(9), True)
+    assert sorted(r["seq"] for r in met[0].collect()) == [3, 9]
