@@ -58,3 +58,16 @@ def ladder_columns(price, direction="direction", prefix: str = "") -> dict[str,
     out = {f"{prefix}t{k}": targets[k - 1] for k in range(1, 5)}
     out.update({f"{prefix}sl{k}": stops[k - 1] for k in range(1, 5)})
     return out
+
+
+def blocked_target() -> Column:
+    """The first of targets 1 to 3 that can't be reached, as its step closes no
+    lots or more than are left; null if none, or if the lots run out before."""
+    found, left, running = F.lit(None).cast("int"), F.col("entry_lots"), F.col("entry_lots") > 0
+    for k in range(1, 4):
+        step = F.col(f"tgt{k}_lots")
+        blocked = (step < 1) | (step > left)
+        found = F.coalesce(found, F.when(running & blocked, F.lit(k)))
+        running = running & ~blocked & (step < left)
+        left = left - step
+    return found

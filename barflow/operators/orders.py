@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from barflow.functions.levels import direction_sign
 
+#: The order status that tells a rejection.
+REJECTED = 5
+
 
 def order_intents(events: DataFrame, settings: DataFrame) -> DataFrame:
     """One market order request per fill: side d on entry, -d on exits.
@@ -92,24 +95,47 @@ def order_lookup(changes: DataFrame, snapshots: DataFrame, entries: DataFrame) -
     )
 
 
+def latest_orders(entries: DataFrame, fields: list[str]) -> DataFrame:
+    """Each order once, by id, with its ``fields`` as the latest snapshot that lists it shows them."""
+    latest = F.struct("taken_at", "snapshot_id", (-F.col("book_pos")).alias("neg_pos"))
+    orders = entries.where("book = 'orders' AND id IS NOT NULL")
+    return orders.groupBy("id").agg(F.max_by(F.struct(*fields), latest).alias("b")).select("id", "b.*")
+
+
+def reconcile_orders(intents: DataFrame, entries: DataFrame) -> DataFrame:
+    """Quantities asked for and quantities that accounts placed, filled and
+    rejected, per symbol, date and side.
+
+    ``intents``: order requests with the ``ts`` of their trade event.
+    ``entries``: order book entries; an order seen in many snapshots counts
+    once. Both sides are summed under one grouping, so a key found in only one
+    of them has zeros for the other.
+    """
+    amounts = ["asked_qty", "placed_qty", "filled_qty", "rejected_qty"]
+    asked = intents.select("symbol", F.to_date("ts").alias("date"), "side", F.col("qty").alias("asked_qty"))
+    orders = latest_orders(entries, ["symbol", "side", "qty", "filled_qty", "status", "placed_at"])
+    done = orders.dropna(subset=["symbol", "side", "placed_at"]).select(
+        "symbol", F.to_date("placed_at").alias("date"), "side", F.col("qty").alias("placed_qty"), "filled_qty",
+        F.when(F.col("status") == REJECTED, F.col("qty")).alias("rejected_qty"),
+    )
+    total = asked.unionByName(done, allowMissingColumns=True).groupBy("symbol", "date", "side").agg(
+        *[F.coalesce(F.sum(a), F.lit(0)).cast("long").alias(a) for a in amounts]
+    )
+    return total.withColumn("missing_qty", F.col("asked_qty") - F.col("filled_qty"))
+
+
 def order_amendments(changes: DataFrame, entries: DataFrame) -> DataFrame:
     """Each ordered id's type, limit price and quantity after applying changes:
     per field, the non-null value of the latest change (by seq), else the value
     in the latest snapshot listing the order."""
-    orders = entries.where(F.col("book") == "orders")
-    base = orders.groupBy("id").agg(
-        F.max_by(
-            F.struct("order_type", "limit_price", "qty"),
-            F.struct("taken_at", "snapshot_id", (-F.col("book_pos")).alias("neg_pos")),
-        ).alias("b")
-    ).where(F.col("id").isNotNull())
     fields = ["order_type", "limit_price", "qty"]
+    base = latest_orders(entries, fields)
     latest = changes.groupBy(F.col("order_id").alias("id")).agg(
         *[F.max_by(f, F.when(F.col(f).isNotNull(), F.col("seq"))).alias(f"c_{f}") for f in fields]
     )
     j = base.join(latest, "id", "left")
     return j.select(
         "id",
-        *[F.coalesce(F.col(f"c_{f}"), F.col(f"b.{f}")).alias(f) for f in fields],
+        *[F.coalesce(F.col(f"c_{f}"), F.col(f)).alias(f) for f in fields],
         F.coalesce(F.col("c_order_type").isNotNull() | F.col("c_limit_price").isNotNull() | F.col("c_qty").isNotNull(), F.lit(False)).alias("changed"),
     )

@@ -182,3 +182,35 @@ def signal_level_rows(patterns: DataFrame, settings: DataFrame) -> DataFrame:
         "config_id", "bar_ts", "direction", "trigger_price", "initial_stop",
         "t1", "t2", "t3", "t4", "sl1", "sl2", "sl3", "sl4",
     )
+
+
+def pattern_study(bars: DataFrame, horizons: list[int]) -> DataFrame:
+    """What prices did after reversal patterns, beside what they did after any bar.
+
+    A bar's move at horizon h is the change in percent from its close to that
+    of the h-th later bar of its series; both must be above 0. Returns, per
+    timeframe, direction and horizon, the number of patterns with a move, their
+    mean move in the pattern's direction and the share that went that way, and
+    the same figures over all bars.
+    """
+    series = ["symbol", "timeframe"]
+    line = Window.partitionBy(*series).orderBy("bar_ts")
+    later = F.array(*[F.struct(F.lit(h).alias("horizon"), F.lead("close", h).over(line).alias("close")) for h in horizons])
+    moves = with_patterns(bars, series).withColumn("later", later).where("close > 0")
+    moves = moves.select("timeframe", "direction", "close", F.explode("later").alias("later")).where("later.close > 0")
+    move = F.lit(100) * (F.col("later.close") - F.col("close")) / F.col("close")
+    # One pass over the bars; what follows has a few rows per timeframe.
+    sums = moves.groupBy("timeframe", "direction", F.col("later.horizon").alias("horizon")).agg(
+        F.count("*").alias("n"), F.sum(move).alias("total"), F.count_if(move > 0).alias("up"), F.count_if(move < 0).alias("down")
+    )
+    everywhere = Window.partitionBy("timeframe", "horizon")
+    sums = sums.withColumns({f"all_{c}": F.sum(c).over(everywhere) for c in ("n", "total", "up", "down")})
+    buy = F.col("direction") == "BUY"
+
+    def figures(prefix: str) -> tuple:
+        n, total, up, down = (F.col(prefix + c) for c in ("n", "total", "up", "down"))
+        return n, F.when(buy, total).otherwise(-total) / n, F.when(buy, up).otherwise(down) / n
+
+    names = ["patterns", "mean_move", "hit_share", "bars", "base_move", "base_share"]
+    found = [c.alias(name) for c, name in zip(figures("") + figures("all_"), names)]
+    return sums.where("direction IS NOT NULL").select("timeframe", "direction", "horizon", *found)

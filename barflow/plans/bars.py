@@ -15,7 +15,7 @@ from barflow.plans.ingest import CLEAN_SETTINGS_SQL
 from barflow.plans.signals import CONFIG_SERIES_BARS_SQL, first_signal_sql
 from barflow.plans.ticks import session_calendar_sql
 from barflow.session import materialize, scratch_table_path
-from barflow.sources.candles import append_complete_candles, bars_known_at, read_bar_table
+from barflow.sources.candles import bars_known_at, read_bar_table, upsert_candles
 from barflow.sources.settings import signal_configs
 from barflow.sources.ticks import distinct_ticks
 
@@ -33,10 +33,10 @@ def daily_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def candle_history_ingest(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """History payloads upserted into the bar table (requests already stored
-    are skipped); returns one bar per key with its final values."""
+    """History payloads merged by key into the bar table; returns the table,
+    which holds each bar once with its final values."""
     path = table_path or scratch_table_path(spark, "bar-table")
-    append_complete_candles(tables.payloads(spark, root), path)
+    upsert_candles(tables.payloads(spark, root), path)
     return read_bar_table(spark, path)
 
 
@@ -52,14 +52,15 @@ def monthly_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def bars_lookback(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """History bars inside the strategy's look-back window (default as-of:
-    12:30 on the last trading date)."""
-    as_of = as_of or tables.default_as_of(spark, root)
+    12:30 on the date of the last fetch)."""
+    as_of = as_of or tables.default_fetch_time(spark, root)
     return ops.bars_lookback(tables.history(spark, root), as_of)
 
 
 def completed_bars(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Bars as fetched by ``as_of`` that had finished by then, in series with two or more."""
-    as_of = as_of or tables.default_as_of(spark, root)
+    """Bars as fetched by ``as_of`` that had finished by then, in series with two or more
+    (default as-of: 12:30 on the date of the last fetch)."""
+    as_of = as_of or tables.default_fetch_time(spark, root)
     return ops.completed_bars(bars_known_at(tables.payloads(spark, root), as_of), as_of)
 
 
@@ -183,6 +184,27 @@ SELECT symbol, timeframe, bar_ts, candle[2] AS open, candle[3] AS high, candle[4
 FROM k WHERE rn = 1
 """
 
+# Moves after every fetched bar at three horizons, and after reversal patterns.
+PATTERN_STUDY_SQL = f"""
+WITH b AS (
+  SELECT *, row_number() OVER w AS n, lag(high) OVER w AS ph, lag(low) OVER w AS pl
+  FROM ({HISTORY_BARS_SQL}) WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY bar_ts)
+), m AS (
+  SELECT b.timeframe, h.horizon, 100 * (c.close - b.close) / b.close AS move,
+    CASE WHEN b.close > b.open AND b.high < b.ph AND b.low < b.pl THEN 'BUY'
+         WHEN b.close < b.open AND b.high > b.ph AND b.low > b.pl THEN 'SELL' END AS direction
+  FROM b CROSS JOIN (SELECT unnest([1, 3, 10]) AS horizon) h
+  JOIN b c ON c.symbol = b.symbol AND c.timeframe = b.timeframe AND c.n = b.n + h.horizon
+  WHERE b.close > 0 AND c.close > 0
+), d AS (SELECT * FROM (VALUES ('BUY', 1), ('SELL', -1)) v(direction, d))
+SELECT m.timeframe, d.direction, m.horizon, count(*) FILTER (WHERE m.direction = d.direction) AS patterns,
+  avg(d.d * move) FILTER (WHERE m.direction = d.direction) AS mean_move,
+  avg(CAST(d.d * move > 0 AS INTEGER)) FILTER (WHERE m.direction = d.direction) AS hit_share,
+  count(*) AS bars, avg(d.d * move) AS base_move, avg(CAST(d.d * move > 0 AS INTEGER)) AS base_share
+FROM m CROSS JOIN d GROUP BY m.timeframe, d.direction, m.horizon
+HAVING count(*) FILTER (WHERE m.direction = d.direction) > 0
+"""
+
 WEEKLY_BARS_SQL = f"""
 WITH h AS ({HISTORY_BARS_SQL}), d AS (
   SELECT *, CAST(bar_ts AS DATE) AS date FROM h WHERE timeframe = 1440
@@ -258,6 +280,11 @@ SELECT CAST(max(CAST(ts AS DATE)) AS TIMESTAMP) + INTERVAL 12 HOUR + INTERVAL 30
 FROM tick_messages WHERE symbol IS NOT NULL AND ltp IS NOT NULL AND ltp > 0
 """
 
+# The default time of history lookups: 12:30 on the date of the last fetch.
+DEFAULT_FETCH_TIME_SQL = """
+SELECT CAST(CAST(max(fetched_at) AS DATE) AS TIMESTAMP) + INTERVAL 12 HOUR + INTERVAL 30 MINUTE AS t FROM candle_payloads
+"""
+
 LAST_TWO_BARS_SQL = f"""
 WITH a AS ({DEFAULT_AS_OF_SQL}), cfg AS ({CLEAN_SETTINGS_SQL}), b AS ({CONFIG_SERIES_BARS_SQL}), r AS (
   SELECT c.config_id, b.bar_ts, b.open, b.close,
@@ -306,7 +333,7 @@ WHERE EXISTS (SELECT 1 FROM ({HISTORY_BARS_SQL}) h
 # Fetched bars inside the look-back window at the default time: intraday from
 # midnight 17 days before, daily from 5 days before through the next day.
 BARS_LOOKBACK_SQL = f"""
-WITH a AS ({DEFAULT_AS_OF_SQL}), h AS ({HISTORY_BARS_SQL})
+WITH a AS ({DEFAULT_FETCH_TIME_SQL}), h AS ({HISTORY_BARS_SQL})
 SELECT symbol, timeframe, bar_ts, open, high, low, close, volume FROM h, a
 WHERE (timeframe <> 1440 AND bar_ts >= CAST(CAST(a.t AS DATE) - 17 AS TIMESTAMP) AND bar_ts <= a.t)
    OR (timeframe = 1440 AND CAST(bar_ts AS DATE) BETWEEN CAST(a.t AS DATE) - 5 AND CAST(a.t AS DATE) + 1)
@@ -315,7 +342,7 @@ WHERE (timeframe <> 1440 AND bar_ts >= CAST(CAST(a.t AS DATE) - 17 AS TIMESTAMP)
 # Bars as fetched by the default time (latest copy, complete or forming) that
 # had finished by then, in series keeping at least two.
 COMPLETED_BARS_SQL = f"""
-WITH a AS ({DEFAULT_AS_OF_SQL}), c AS (
+WITH a AS ({DEFAULT_FETCH_TIME_SQL}), c AS (
   SELECT p.request_id, p.symbol, p.fetched_at,
     CASE WHEN p.resolution = 'D' THEN 1440 ELSE CAST(p.resolution AS INTEGER) END AS timeframe,
     unnest(p.candles) AS candle

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from barflow.operators.signals import (
     bars_asof as asof_op,
     first_bar_seen as first_bar_seen_op,
     first_signals,
+    pattern_study as study_op,
     reversal_patterns as patterns_op,
     signal_columns,
     signal_level_rows,
@@ -79,6 +82,12 @@ def first_bar_seen(spark: SparkSession, root: str) -> DataFrame:
     return first_bar_seen_op(bars_asof(spark, root))
 
 
+def pattern_study(spark: SparkSession, root: str, horizons: Sequence[int] = (1, 3, 10)) -> DataFrame:
+    """Whether reversal patterns in the fetched history foretell prices at all:
+    moves after them at several horizons, beside those after any bar."""
+    return study_op(tables.history(spark, root), list(horizons))
+
+
 def banded_targets(spark: SparkSession, root: str) -> DataFrame:
     """First-target percentage by price band for non-option configurations:
     1 up to 2000, 0.5 up to 5000, 0.25 above; and the first target it gives."""

@@ -58,6 +58,12 @@ def default_as_of(spark: SparkSession, root: str) -> dt.datetime:
     return dt.datetime.combine(last, dt.time(12, 30))
 
 
+def default_fetch_time(spark: SparkSession, root: str) -> dt.datetime:
+    """Default evaluation time of history lookups: 12:30 on the date of the last fetch."""
+    last = payloads(spark, root).agg(F.max("fetched_at").alias("t")).first()["t"]
+    return dt.datetime.combine(last.date() if last else dt.date(1970, 1, 1), dt.time(12, 30))
+
+
 def default_history_date(spark: SparkSession, root: str) -> dt.date:
     """Default as-of date for history lookups: the last daily bar's date."""
     last = (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barflow.functions.time import add_minutes, epoch_to_local
+from barflow.session import materialize
 from barflow.sources.paths import path_exists
 
 CANDLE_PAYLOAD_SCHEMA = T.StructType(
@@ -29,8 +30,22 @@ CANDLE_PAYLOAD_SCHEMA = T.StructType(
 )
 
 BAR_COLUMNS = ["symbol", "timeframe", "bar_ts", "open", "high", "low", "close", "volume"]
+BAR_KEY = ["symbol", "timeframe", "bar_ts"]
 DAILY_TIMEFRAME = 1440
 
+STORED_BAR_SCHEMA = T.StructType(
+    [T.StructField("symbol", T.StringType()), T.StructField("bar_ts", T.TimestampNTZType())]
+    + [T.StructField(price, T.DoubleType()) for price in ("open", "high", "low", "close")]
+    + [
+        T.StructField("volume", T.LongType()),
+        T.StructField("request_id", T.LongType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("timeframe", T.IntegerType()),
+        T.StructField("month", T.StringType()),
+    ]
+)
+BAR_PARTITION = ["timeframe", "month"]
+
 
 def read_candle_payloads(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CANDLE_PAYLOAD_SCHEMA).parquet(path)
@@ -105,21 +120,33 @@ def bars_known_at(payloads: DataFrame, as_of, zone: str = "Asia/Kolkata") -> Dat
     return _latest_copy(rows).select(*BAR_COLUMNS)
 
 
-def append_complete_candles(payloads: DataFrame, table_path: str, zone: str = "Asia/Kolkata") -> None:
-    """Upsert history into the bar table at ``table_path``.
+def upsert_candles(payloads: DataFrame, table_path: str, zone: str = "Asia/Kolkata") -> None:
+    """Merge history into the bar table at ``table_path``, keyed by symbol, timeframe and bar_ts.
 
-    The table stores complete candle copies with their request; requests
-    already stored are skipped, so re-running on the same payloads changes
-    nothing. :func:`read_bar_table` resolves each key to its latest copy.
+    A bar is replaced only by a complete copy of a later fetch, so the order of
+    loads doesn't matter and a repeated load changes nothing. The table is
+    partitioned by timeframe and month; only partitions with a new or changed
+    bar are written again, each by as many tasks as its size asks for.
     """
     spark = payloads.sparkSession
-    rows = candle_rows(payloads, zone).where("complete").drop("complete")
+    loaded = _latest_copy(candle_rows(payloads, zone).where("complete"))
+    loaded = loaded.withColumn("month", F.date_format("bar_ts", "yyyy-MM")).select(*STORED_BAR_SCHEMA.names)
     if path_exists(spark, table_path):
-        stored = spark.read.parquet(table_path).select("request_id").distinct()
-        rows = rows.join(stored, "request_id", "left_anti")
-    rows.write.mode("append").partitionBy("timeframe").parquet(table_path)
+        stored = spark.read.schema(STORED_BAR_SCHEMA).parquet(table_path)
+        at_hand = stored.join(loaded.select(*BAR_PARTITION).distinct(), BAR_PARTITION, "left_semi")
+        fetch = F.struct("fetched_at", "request_id")
+        known = at_hand.select(*BAR_KEY, "month", fetch.alias("known"))
+        newer = loaded.join(known, [*BAR_KEY, "month"], "left").where(F.col("known").isNull() | (fetch > F.col("known")))
+        # Stored, as it tells both which partitions change and what they gain.
+        newer = materialize(newer.select(*STORED_BAR_SCHEMA.names))
+        kept = stored.join(newer.select(*BAR_PARTITION).distinct(), BAR_PARTITION, "left_semi").join(newer, BAR_KEY, "left_anti")
+        # Dynamic overwriting replaces partitions when all tasks are done, so they can be read until then.
+        loaded = kept.select(*STORED_BAR_SCHEMA.names).unionByName(newer)
+    loaded.hint("rebalance", *BAR_PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        *BAR_PARTITION
+    ).parquet(table_path)
 
 
 def read_bar_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The bar table written by :func:`append_complete_candles`, one row per key."""
-    return _latest_copy(spark.read.parquet(table_path)).select(*BAR_COLUMNS, "request_id")
+    """The bar table written by :func:`upsert_candles`, which holds one row per key."""
+    return spark.read.schema(STORED_BAR_SCHEMA).parquet(table_path).select(*BAR_COLUMNS, "request_id")

@@ -179,7 +179,12 @@ def load_settings(spark: SparkSession, path: str) -> DataFrame:
     return clean_settings(read_settings_table(spark, path))
 
 
-def signal_configs(settings: DataFrame) -> DataFrame:
-    """Configurations that can signal on tick-built bars: timeframe divides 60."""
+def can_signal() -> Column:
+    """Whether tick-built bars exist for a configuration's timeframe: it divides 60."""
     tf = F.col("timeframe")
-    return settings.where(tf.isNotNull() & (tf > 0) & (tf <= 60) & (F.pmod(F.lit(60), tf) == 0))
+    return tf.isNotNull() & (tf > 0) & (tf <= 60) & (F.pmod(F.lit(60), tf) == 0)
+
+
+def signal_configs(settings: DataFrame) -> DataFrame:
+    """Configurations that can signal on tick-built bars."""
+    return settings.where(can_signal())

@@ -1,11 +1,13 @@
 """Ingest jobs: idempotent history upserts and a restartable tick landing stream."""
 
+import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
 
 from barflow.plans import bars, tables
-from barflow.sources.candles import append_complete_candles, history_bars, read_bar_table
+from barflow.sources.candles import CANDLE_PAYLOAD_SCHEMA, history_bars, read_bar_table, upsert_candles
 from barflow.sources.ticks import TICK_MESSAGE_SCHEMA, land_ticks, landed_ticks, read_landed_ticks, start_tick_landing_stream
 
 
@@ -17,11 +19,11 @@ def _same(a, b):
 def test_history_upsert_is_idempotent(spark, sf001, scratch):
     payloads = tables.payloads(spark, sf001)
     path = os.path.join(scratch, "bars")
-    append_complete_candles(payloads, path)
+    upsert_candles(payloads, path)
     first = read_bar_table(spark, path)
     assert _same(first, history_bars(payloads))
     before = spark.read.parquet(path).count()
-    append_complete_candles(payloads, path)
+    upsert_candles(payloads, path)
     assert spark.read.parquet(path).count() == before
     assert _same(read_bar_table(spark, path), first)
 
@@ -30,11 +32,32 @@ def test_history_upsert_in_two_loads_equals_one(spark, sf001, scratch):
     payloads = tables.payloads(spark, sf001)
     cut = payloads.agg(F.percentile_approx("request_id", 0.5)).first()[0]
     path = os.path.join(scratch, "bars")
-    append_complete_candles(payloads.where(F.col("request_id") <= cut), path)
-    append_complete_candles(payloads.where(F.col("request_id") > cut), path)
+    upsert_candles(payloads.where(F.col("request_id") <= cut), path)
+    upsert_candles(payloads.where(F.col("request_id") > cut), path)
     assert _same(read_bar_table(spark, path), bars.candle_history_ingest(spark, sf001))
 
 
+def test_older_fetches_and_other_months_leave_stored_bars_alone(spark, scratch):
+    def fetched(request, day, hour, *closes):
+        """One answer with five-minute bars from 09:15 on, exchange time."""
+        start = dt.datetime(2026, *day, 3, 45, tzinfo=dt.UTC).timestamp()
+        candles = [[start + 300 * k, 1.0, 1.0, 1.0, c, None] for k, c in enumerate(closes)]
+        return (request, "NSE:A", "5", None, None, dt.datetime(2026, *day, hour), "ok", candles)
+
+    def load(*rows):
+        upsert_candles(spark.createDataFrame(rows, CANDLE_PAYLOAD_SCHEMA), path)
+        stored = spark.read.parquet(path)
+        assert stored.count() == stored.select("symbol", "timeframe", "bar_ts").distinct().count()
+        return sorted((r["bar_ts"].month, r["close"], r["request_id"]) for r in stored.collect())
+
+    path = os.path.join(scratch, "bars")
+    assert load(fetched(1, (1, 5), 10, 1.0), fetched(2, (2, 5), 12, 2.0)) == [(1, 1.0, 1), (2, 2.0, 2)]
+    january = glob.glob(f"{path}/timeframe=5/month=2026-01/*.parquet")
+    assert load(fetched(3, (2, 5), 11, 7.0, 8.0)) == [(1, 1.0, 1), (2, 2.0, 2), (2, 8.0, 3)]
+    assert load(fetched(4, (2, 5), 13, 9.0)) == [(1, 1.0, 1), (2, 8.0, 3), (2, 9.0, 4)]
+    assert glob.glob(f"{path}/timeframe=5/month=2026-01/*.parquet") == january
+
+
 def test_tick_landing_stream_restarts_without_loss_or_copies(spark, sf001, scratch):
     msgs = tables.messages(spark, sf001)
     feed, out = os.path.join(scratch, "feed"), os.path.join(scratch, "out")

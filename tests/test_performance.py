@@ -2,8 +2,10 @@
 
 import datetime as dt
 
-from barflow.operators.performance import profit_summary, trade_profits
-from barflow.plans.performance import backtest_report, settings_search
+from barflow.operators.performance import capital_need, profit_summary, trade_profits
+from barflow.operators.performance import walk_forward as forward
+from barflow.plans import tables
+from barflow.plans.performance import backtest_report, candidate_profits, candidate_settings, settings_search, walk_forward
 
 EVENTS = "config_id string, session_date date, event_no int, stage string, direction string, price double, lots long"
 
@@ -24,18 +26,71 @@ def test_profit_and_drawdown(spark):
     assert row.asDict() == {"config_id": "a", "trades": 3, "wins": 1, "losses": 1, "pnl": -5.0, "max_drawdown": 20.0}
 
 
+def test_money_tied_up_carries_over_midnight(spark):
+    at = dt.datetime
+    day = dt.date(2026, 2, 1)
+    events = spark.createDataFrame(
+        [
+            ("a", day, 1, at(2026, 2, 1, 10), "in_position", 10.0, 4), ("a", day, 2, at(2026, 2, 1, 11), "t1_hit", 11.0, 1),
+            ("a", day, 3, at(2026, 2, 2, 0, 30), "squared_off_stoptime", 11.0, 0),
+            # Opens as the first one shrinks; its lots end before its last event.
+            ("b", day, 1, at(2026, 2, 1, 11), "in_position", 30.0, 1), ("b", day, 2, at(2026, 2, 2, 9), "t1_hit", 31.0, 0),
+            ("b", day, 3, at(2026, 2, 2, 10), "squared_off_stoptime", 31.0, 0),
+            ("c", day, 1, at(2026, 2, 3, 9), "expired_stoptime", None, 1),
+        ],
+        "config_id string, session_date date, event_no int, ts timestamp_ntz, stage string, price double, remaining_lots long",
+    )
+    assert [tuple(r) for r in capital_need(events).orderBy("date").collect()] == [
+        (dt.date(2026, 2, 1), 40.0, at(2026, 2, 1, 10), 1, 40.0, 2),
+        (dt.date(2026, 2, 2), 40.0, at(2026, 2, 2), 2, 0.0, 0),
+    ]
+
+
+def test_walk_forward_chooses_by_earlier_days_alone(spark):
+    day = [dt.date(2026, 2, d) for d in range(1, 5)]
+    candidates = spark.createDataFrame(
+        [("a", "slow", 5, 1.0, True, False), ("a", "fast", 1, 1.0, True, False), ("a", "own", 3, 1.0, False, True)],
+        "config_id string, candidate_id string, timeframe int, target_factor double, eligible boolean, own boolean",
+    )
+    dates = spark.createDataFrame([("a", d) for d in day], "config_id string, session_date date")
+    profits = spark.createDataFrame(
+        [("slow", day[0], 1.0), ("slow", day[2], 5.0), ("fast", day[1], 1.0), ("fast", day[3], -2.0), ("own", day[2], 90.0)],
+        "candidate_id string, session_date date, pnl double",
+    )
+    # A tie on the first two days goes to the shorter timeframe; the own settings can't be chosen.
+    assert [tuple(r) for r in forward(candidates, dates, profits, 2).orderBy("session_date").collect()] == [
+        ("a", day[2], 1, 1.0, 1.0, 0.0, 90.0), ("a", day[3], 5, 1.0, 5.0, 0.0, 0.0),
+    ]
+
+
+def test_walk_forward_agrees_with_a_plain_search(spark, sf001):
+    tried = candidate_settings(spark, sf001, (1, 5), (1.0, 2.0))
+    earned = {(r["config_id"], r["session_date"]): r["pnl"] for r in candidate_profits(spark, sf001, tried).collect()}
+    choices, own, want = {}, {}, {}
+    for r in tried.collect():
+        if r["eligible"]:
+            choices.setdefault(r["base_id"], []).append((r["timeframe"], r["target_factor"], r["config_id"]))
+        if r["own"]:
+            own[r["base_id"]] = r["config_id"]
+    dates = {}
+    for r in tables.sessions(spark, sf001).collect():
+        dates.setdefault(r["config_id"], []).append(r["session_date"])
+    for config, days in dates.items():
+        days.sort()
+        for k in range(3, len(days)):
+            past = {c: round(sum(earned.get((c[2], d), 0.0) for d in days[k - 3 : k]), 2) for c in choices[config]}
+            best = min(past, key=lambda c: (-past[c], c))
+            want[config, days[k]] = (*best[:2], past[best], earned.get((best[2], days[k]), 0.0), earned.get((own[config], days[k]), 0.0))
+    found = walk_forward(spark, sf001, 3, (1, 5), (1.0, 2.0)).collect()
+    assert want and {tuple(r[:2]): tuple(r[2:]) for r in found} == want
+
+
 def test_own_settings_score_as_in_the_backtest(spark, sf001):
     own = {r["config_id"]: r for r in backtest_report(spark, sf001).collect()}
     found = settings_search(spark, sf001).collect()
     assert {r["rank"] for r in found} == set(range(1, 10))
-    timeframes = {r["config_id"]: r["timeframe"] for r in _settings(spark, sf001)}
+    timeframes = {r["config_id"]: r["timeframe"] for r in tables.settings(spark, sf001).collect()}
     same = [r for r in found if r["target_factor"] == 1 and r["timeframe"] == timeframes[r["config_id"]]]
     assert same
     for r in same:
         assert (r["trades"], r["wins"], r["pnl"]) == tuple(own[r["config_id"]][c] for c in ("trades", "wins", "pnl"))
-
-
-def _settings(spark, root):
-    from barflow.plans import tables
-
-    return tables.settings(spark, root).collect()
