@@ -95,13 +95,12 @@ def bars_by_config(spark: SparkSession, root: str) -> DataFrame:
 def last_two_bars(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Each configuration's two latest complete tick-built bars side by side."""
     as_of = as_of or tables.default_as_of(spark, root)
-    return config_last_two(spark, root, as_of)
+    return last_two_by_config(signal_configs(tables.settings(spark, root)), tables.config_bars(spark, root), as_of)
 
 
-def config_last_two(spark: SparkSession, root: str, as_of) -> DataFrame:
-    cfg = signal_configs(tables.settings(spark, root)).select("config_id", "symbol", "timeframe")
-    series = ops.last_two(tables.config_bars(spark, root), ["symbol", "timeframe"], as_of)
-    return cfg.join(series, ["symbol", "timeframe"]).select(
+def last_two_by_config(configs: DataFrame, bars: DataFrame, as_of) -> DataFrame:
+    series = ops.last_two(bars, ["symbol", "timeframe"], as_of)
+    return configs.select("config_id", "symbol", "timeframe").join(series, ["symbol", "timeframe"]).select(
         "config_id", "prev_bar_ts", "prev_open", "prev_close", "prev_color",
         "last_bar_ts", "last_open", "last_close", "last_color",
     )

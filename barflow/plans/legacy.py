@@ -61,7 +61,7 @@ def legacy_trade_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Long-only ledger on the legacy ladder within each session; intraday
     products are squared off at the stop, unfilled signals lapse."""
     signals = materialize(legacy_signal_rows(spark, root))
-    ev = ledger.trade_events(signal_day_path(spark, root, signals), signals, ops.LegacyRules())
+    ev = ledger.trade_events(signal_day_path(tables.messages(spark, root), signals), signals, ops.LegacyRules())
     return ev.select(*ledger.EVENT_COLUMNS)
 
 

@@ -47,21 +47,19 @@ def config_bars(spark: SparkSession, root: str) -> DataFrame:
     return price_bars(messages(spark, root), signal_configs(settings(spark, root)))
 
 
-def default_as_of(spark: SparkSession, root: str) -> dt.datetime:
-    """Default evaluation time: 12:30 on the last date with a valid tick.
+def midday(date: dt.date | None) -> dt.datetime:
+    """12:30 on ``date``; a mid-session time shows positions in every stage."""
+    return dt.datetime.combine(date or dt.date(1970, 1, 1), dt.time(12, 30))
+
 
-    One scalar aggregate; a mid-session time shows positions in every stage.
-    """
-    last = valid_ticks(messages(spark, root)).agg(F.max(F.to_date("ts")).alias("d")).first()["d"]
-    if last is None:
-        return dt.datetime(1970, 1, 1, 12, 30)
-    return dt.datetime.combine(last, dt.time(12, 30))
+def default_as_of(spark: SparkSession, root: str) -> dt.datetime:
+    """Default evaluation time: 12:30 on the last date with a valid tick."""
+    return midday(valid_ticks(messages(spark, root)).agg(F.max(F.to_date("ts"))).first()[0])
 
 
 def default_fetch_time(spark: SparkSession, root: str) -> dt.datetime:
     """Default evaluation time of history lookups: 12:30 on the date of the last fetch."""
-    last = payloads(spark, root).agg(F.max("fetched_at").alias("t")).first()["t"]
-    return dt.datetime.combine(last.date() if last else dt.date(1970, 1, 1), dt.time(12, 30))
+    return midday(payloads(spark, root).agg(F.max(F.to_date("fetched_at"))).first()[0])
 
 
 def default_history_date(spark: SparkSession, root: str) -> dt.date:

@@ -26,17 +26,19 @@ def tick_path(spark: SparkSession, root: str) -> ledger.TickPath:
     return ledger.TickPath(valid_ticks(tables.messages(spark, root)))
 
 
-def ledger_events(spark: SparkSession, root: str, signals: DataFrame | None = None) -> DataFrame:
-    """The ledger of ``signals`` (default: all). Prices of the days on which a
+def ledger_events(
+    spark: SparkSession, root: str, signals: DataFrame | None = None, messages: DataFrame | None = None
+) -> DataFrame:
+    """The ledger of ``signals`` (default: all) in ``messages`` (default: the whole feed). Prices of the days on which a
     signal can act are stored once, and every stage reads those."""
     signals = signals if signals is not None else signals_full(spark, root)
-    return ledger.trade_events(signal_day_path(spark, root, signals), signals)
+    return ledger.trade_events(signal_day_path(messages or tables.messages(spark, root), signals), signals)
 
 
-def signal_day_path(spark: SparkSession, root: str, signals: DataFrame) -> ledger.TickPath:
+def signal_day_path(messages: DataFrame, signals: DataFrame) -> ledger.TickPath:
     """The prices of the days on which one of ``signals`` can act, stored once."""
     days = signals.select("symbol", ledger._window_days("signal_ts", "stop_ts").alias("_d")).distinct()
-    ticks = valid_ticks(tables.messages(spark, root)).select("symbol", "ts", "seq", "ltp", F.to_date("ts").alias("_d"))
+    ticks = valid_ticks(messages).select("symbol", "ts", "seq", "ltp", F.to_date("ts").alias("_d"))
     return ledger.TickPath(materialize(ticks.join(days, ["symbol", "_d"], "left_semi")))
 
 

@@ -4,15 +4,21 @@ last trading date)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barflow.functions.time import add_minutes
 from barflow.operators import positions as ops
+from barflow.operators.bars import price_bars
+from barflow.operators.sessions import session_calendar, trading_dates
+from barflow.operators.signals import first_signals
 from barflow.plans import tables
-from barflow.plans.bars import DEFAULT_AS_OF_SQL, LAST_TWO_BARS_SQL, config_last_two
+from barflow.plans.bars import DEFAULT_AS_OF_SQL, LAST_TWO_BARS_SQL, last_two_by_config
 from barflow.plans.ingest import CLEAN_SETTINGS_SQL
 from barflow.plans.signals import SIGNAL_SCAN_SQL, signals_full
 from barflow.plans.ticks import SESSION_CALENDAR_SQL
 from barflow.plans.trades import TRADE_LEDGER_SQL, ledger_events
-from barflow.session import scratch_table_path
+from barflow.session import materialize, scratch_table_path
+from barflow.sources.settings import signal_configs
 from barflow.sources.state import read_positions_snapshot, write_positions_snapshot
 from barflow.sources.ticks import valid_ticks
 
@@ -77,12 +83,27 @@ def eligible_configs(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def status_board(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """One status row per configuration with price, lots, profit and last bars."""
-    as_of = _as_of(spark, root, as_of)
-    return ops.status_board(
-        tables.settings(spark, root), positions_at(spark, root, as_of), _prices_at(spark, root, as_of),
-        config_last_two(spark, root, as_of), as_of,
-    )
+    """One status row per configuration with price, lots, profit and last bars.
+
+    After a look at the trading dates, the feed up to ``as_of`` is read once
+    into bars, which give the signals, latest prices and last bars; a second
+    reading follows only the signals of the board's date.
+    """
+    dates = materialize(trading_dates(tables.messages(spark, root)))
+    as_of = as_of or tables.midday(dates.agg(F.max("date")).first()[0])
+    t = F.lit(as_of).cast("timestamp_ntz")
+    known = tables.messages(spark, root).where(F.col("ts") <= t)
+    settings = tables.settings(spark, root)
+    configs = signal_configs(settings)
+    # Hourly bars give a price to configurations that can't signal, too.
+    series = configs.select("symbol", "timeframe").union(settings.select("symbol", F.lit(60)))
+    bars = materialize(price_bars(known, series))
+    prices = bars.groupBy("symbol").agg(F.max_by("close", "bar_ts").alias("ltp"))
+    complete = bars.where(add_minutes("bar_ts", F.col("timeframe")) <= t)
+    sessions = materialize(session_calendar(configs, dates).where(F.col("session_date") == F.to_date(t)))
+    found = materialize(first_signals(complete, sessions, configs).where(F.col("signal_ts") <= t))
+    positions = ops.position_state(found, ledger_events(spark, root, found, known), as_of)
+    return ops.status_board(settings, positions, prices, last_two_by_config(configs, complete, as_of), as_of)
 
 
 # Reference SQL (DuckDB) for the views at the default time (DEFAULT_AS_OF_SQL).
