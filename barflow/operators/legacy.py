@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from barflow.functions.levels import ROOT_FACTOR
 from barflow.functions.time import add_minutes
 from barflow.operators.ledger import KEY
+from barflow.operators.sessions import overnight
+from barflow.sources.state import LADDER
 
 # Fixed first-target percentage of the legacy ladder.
 LEGACY_T1_PERCENT = 13.06
@@ -116,6 +118,10 @@ def legacy_levels(signals: DataFrame, fills: DataFrame) -> DataFrame:
     )
 
 
+#: What is saved of a position at the end of a session.
+STATE_COLUMNS = ["position_state", "entry_taken", "exited_today", "entry_price", "remaining_lots", "initial_sl", *LADDER]
+
+
 class LegacyRules:
     """Long only. Stops: the initial stop, then T1 - points_1, T2 - points_2,
     T3 - points_3 (each stop sits below the target just reached). Square-off
@@ -178,17 +184,55 @@ def open_positions(restored: DataFrame, settings: DataFrame, first_day) -> DataF
 
     Each settings line counts with its latest saved state (by saved date, then
     time saved, then file); states saved on or after ``first_day`` are ignored.
+    A trade keeps the price levels saved with it, whatever the settings say now;
+    levels that are missing are worked out from its entry price. What an
+    overnight session saw in the morning of ``first_day`` doesn't count again.
     """
     day = F.lit(first_day).cast("date")
-    state = F.struct("position_state", "entry_taken", "exited_today", "entry_price", "remaining_lots", "initial_sl")
+    state = F.struct("saved_date", "position_state", "entry_taken", "exited_today", "entry_price", "remaining_lots", "initial_sl", *LADDER)
     latest = restored.where(F.col("saved_date") < day).groupBy(F.col("config_row").alias("row_index")).agg(
         F.max_by(state, F.struct("saved_date", "saved_at", "file_id", "key")).alias("s")
     )
     done = F.array_position(F.lit(["in_position", "t1_hit", "t2_hit", "t3_hit"]), F.col("s.position_state")) - 1
     found = latest.where("s.entry_taken AND NOT s.exited_today AND s.remaining_lots > 0 AND s.entry_price IS NOT NULL")
     found = found.withColumn("done", done).where("done >= 0").join(settings.where("product_type = 'positional'"), "row_index")
-    start = day.cast("timestamp_ntz")
-    return found.withColumns({
-        "session_date": day, "direction": F.lit("BUY"), "signal_ts": start, "stop_ts": start,
+    midnight = day.cast("timestamp_ntz")
+    seen = overnight() & (F.col("s.saved_date") == F.date_sub(day, 1))
+    start = F.when(seen, add_minutes(midnight, F.col("stop_minute")) + F.expr("INTERVAL 1 MICROSECOND")).otherwise(midnight)
+    found = found.withColumns({
+        "session_date": F.when(overnight() & ~seen, F.date_sub(day, 1)).otherwise(day), "direction": F.lit("BUY"), "signal_ts": start, "stop_ts": start, "saved_stage": F.col("s.position_state"),
         "initial_stop": F.col("s.initial_sl"), "entry_price": F.col("s.entry_price"), "remaining_lots": F.col("s.remaining_lots"),
-    }).drop("s")
+    })
+    targets = legacy_targets(F.col("entry_price"))
+    found = found.withColumns({t: F.coalesce(F.col(f"s.{t}"), level) for t, level in targets.items()})
+    stops = {f"sl{k}": F.coalesce(F.col(f"s.sl{k}"), F.col(f"t{k}") - F.col(f"sl{k}_points")) for k in range(1, 5)}
+    return found.withColumns(stops).drop("s")
+
+
+def session_states(trades: DataFrame, events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The state of each configuration at the end of every session that began
+    with an open position or took a signal.
+
+    ``trades``: KEY, product_type, entry_lots, initial_stop, the price levels and
+    ``saved_stage`` (null unless restored). ``events``: the trades' events with
+    ``day``, the session each fell in. ``sessions``: KEY of all sessions. A
+    state holds until the next one of its configuration: one sort per
+    configuration, whose rows grow with the calendar.
+    """
+    of_day = events.groupBy(*KEY, "day").agg(F.max_by(F.struct("stage", "remaining_lots"), "event_no").alias("e"))
+    fills = events.groupBy(*KEY).agg(F.min_by("price", "event_no").alias("entry_price"))
+    filled = F.col("e").isNotNull()
+    lots = F.coalesce("e.remaining_lots", "entry_lots")
+    stage = F.when(~filled, "waiting_entry").when(F.col("e.stage") == "carried", F.col("saved_stage")).otherwise(F.col("e.stage"))
+    known = trades.select(*KEY, "product_type", "entry_lots", "initial_stop", *LADDER, "saved_stage").join(fills, KEY, "left").join(of_day, KEY, "left").withColumns({
+        "day": F.coalesce("day", "session_date"), "position_state": stage, "entry_taken": filled,
+        "exited_today": filled & (lots == 0), "remaining_lots": lots.cast("long"), "initial_sl": F.col("initial_stop"),
+    })
+    state = F.struct("day", "product_type", *STATE_COLUMNS)
+    changes = known.groupBy("config_id", F.col("day").alias("session_date")).agg(F.max_by(state, "session_date").alias("s"))
+    so_far = Window.partitionBy("config_id").orderBy("session_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    line = sessions.select(*KEY, F.lit(True).alias("held")).join(changes, KEY, "full")
+    line = line.withColumn("s", F.last("s", ignorenulls=True).over(so_far)).where("held AND s IS NOT NULL")
+    # A later session begins with the position only if it is one that carries and has lots left.
+    carries = F.col("s.entry_taken") & ~F.col("s.exited_today") & (F.col("s.product_type") == "positional")
+    return line.where((F.col("s.day") == F.col("session_date")) | carries).select(*KEY, *[f"s.{c}" for c in STATE_COLUMNS])

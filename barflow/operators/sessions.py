@@ -65,9 +65,13 @@ def in_session_ticks(settings: DataFrame, ticks: DataFrame) -> DataFrame:
     """
     configs = settings.select("config_id", "symbol", "start_minute", "stop_minute")
     joined = ticks.select("seq", "symbol", "ts", "ltp").join(configs, "symbol")
+    return joined.where(in_session()).select("config_id", "seq", session_day().alias("session_date"), "ts", "ltp")
+
+
+def session_day() -> Column:
+    """The date of the session that ``ts`` falls in: the day before for the morning part of an overnight session."""
     morning = F.coalesce((F.col("start_minute") > F.col("stop_minute")) & (time_of_day() <= _micros("stop_minute")), F.lit(False))
-    session_date = F.when(morning, F.date_sub(F.to_date("ts"), 1)).otherwise(F.to_date("ts"))
-    return joined.where(in_session()).select("config_id", "seq", session_date.alias("session_date"), "ts", "ltp")
+    return F.when(morning, F.date_sub(F.to_date("ts"), 1)).otherwise(F.to_date("ts"))
 
 
 def time_of_day() -> Column:

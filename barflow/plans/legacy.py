@@ -4,12 +4,14 @@ positional trades carried across days, state restore and day rollover."""
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators import ledger
 from barflow.operators import legacy as ops
+from barflow.operators.sessions import session_day
 from barflow.plans import tables
 from barflow.plans.ingest import CLEAN_SETTINGS_SQL, state_restore
 from barflow.plans.signals import CONFIG_SERIES_BARS_SQL
@@ -17,7 +19,7 @@ from barflow.plans.ticks import SESSION_CALENDAR_SQL
 from barflow.plans.trades import signal_day_path
 from barflow.session import materialize, scratch_table_path
 from barflow.sources.settings import signal_configs
-from barflow.sources.state import read_state_files, restore_positions, state_files
+from barflow.sources.state import LADDER, read_state_files, restore_positions, state_files
 from barflow.sources.ticks import valid_ticks
 
 KEY = ledger.KEY
@@ -108,13 +110,34 @@ class SessionBoundRules(ops.LegacyRules):
     positional products: the first, bounded pass of the positional ledger."""
 
 
-def config_path(spark: SparkSession, root: str) -> ledger.ConfigPath:
-    """The feed's valid ticks, stored once for all stages of positional trades."""
+class SavedLadderRules(PositionalRules):
+    """Positional rules for restored trades, whose price levels were saved with them."""
+
+    def targets(self, price: Column) -> dict[str, Column]:
+        return {f"rt{k}": F.col(f"t{k}") for k in range(1, 5)}
+
+    def stops(self) -> list[Column]:
+        return [F.col("initial_stop"), F.col("sl1"), F.col("sl2"), F.col("sl3")]
+
+
+def config_path(spark: SparkSession, root: str, after: dt.date | None = None) -> ledger.ConfigPath:
+    """The feed's valid ticks, or those later than the date ``after``, stored
+    once for all stages of positional trades."""
     ticks = valid_ticks(tables.messages(spark, root)).select("symbol", "ts", "seq", "ltp")
+    if after is not None:
+        ticks = ticks.where(F.to_date("ts") > F.lit(after))
     return ledger.ConfigPath(materialize(ticks), materialize(tables.settings(spark, root)))
 
 
-def positional_ledger(spark: SparkSession, path: ledger.ConfigPath, signals: DataFrame, blocked: DataFrame | None = None) -> DataFrame:
+def with_session_day(events: DataFrame, path: ledger.ConfigPath) -> DataFrame:
+    """``events`` with ``day``, the date of the session in which each took place."""
+    day = F.when(F.col("stage") == "squared_off_stoptime", F.col("session_date")).otherwise(F.greatest(session_day(), "session_date"))
+    return events.join(path.hours, "config_id").select(*ledger.EVENT_COLUMNS, day.alias("day"))
+
+
+def positional_ledger(
+    spark: SparkSession, path: ledger.ConfigPath, signals: DataFrame, blocked: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Follow legacy signals where a positional trade carries across days.
 
     A configuration holds at most one trade at a time: an open trade blocks
@@ -128,7 +151,8 @@ def positional_ledger(spark: SparkSession, path: ledger.ConfigPath, signals: Dat
     for positions still open at the session stop, again with no end, over the
     configuration's in-session ticks of the following days. ``blocked``
     (config_id, blocked_until DATE) holds configurations that may not signal
-    up to and including that date.
+    up to and including that date. Returns the events, with their session days,
+    and the keys of the signals taken, filled or not.
     """
     pending = materialize(signals)
     first = materialize(ledger.trade_events(path, pending, SessionBoundRules()))
@@ -138,12 +162,12 @@ def positional_ledger(spark: SparkSession, path: ledger.ConfigPath, signals: Dat
     ).select(*KEY)
     carried = pending.join(still_open, KEY, "left_semi").where(F.col("product_type") == "positional")
     rest = materialize(ledger.trade_events(path, carried, PositionalRules()))
-    events = first.join(carried.select(*KEY), KEY, "left_anti").unionByName(rest)
-    ends = events.groupBy(*KEY).agg(F.max_by(F.struct("ts", "stage", "remaining_lots"), "event_no").alias("e"))
+    events = with_session_day(first.join(carried.select(*KEY), KEY, "left_anti").unionByName(rest), path)
+    ends = events.groupBy(*KEY).agg(F.max_by(F.struct("day", "stage", "remaining_lots"), "event_no").alias("e"))
     done = F.col("e.stage").isin(*ledger.TERMINAL_STAGES) | (F.col("e.remaining_lots") == 0)
     block_date = (
         F.when(F.col("e").isNull(), F.col("session_date"))
-        .when(done, F.greatest(F.to_date("e.ts"), F.col("session_date")))
+        .when(done, F.col("e.day"))
         .when(F.col("product_type") != "positional", F.col("session_date"))
         .otherwise(F.lit("9999-12-31").cast("date"))
     )
@@ -152,44 +176,58 @@ def positional_ledger(spark: SparkSession, path: ledger.ConfigPath, signals: Dat
     )
     if blocked is None:
         blocked = spark.createDataFrame([], "config_id string, blocked_until date")
-    taken = taken_signals(summary, blocked)
-    return events.join(taken, KEY, "left_semi")
+    taken = materialize(taken_signals(summary, blocked))
+    return events.join(taken, KEY, "left_semi"), taken
 
 
 def follow_positions(path: ledger.ConfigPath, carried: DataFrame) -> DataFrame:
     """Events of trades restored from saved state: a row 'carried' (event 0), then what follows in session."""
-    later = ledger.resumed_events(path, carried, PositionalRules()).select(*ledger.EVENT_COLUMNS)
+    later = ledger.resumed_events(path, carried, SavedLadderRules()).select(*ledger.EVENT_COLUMNS)
     lots = F.col("remaining_lots")
     start = carried.select(
         *KEY, F.lit(0).alias("event_no"), "symbol", F.col("signal_ts").alias("ts"), F.lit("carried").alias("stage"),
         "direction", F.col("entry_price").alias("price"), lots.alias("lots"), lots.alias("remaining_lots"),
     )
-    return start.unionByName(later)
+    return with_session_day(start.unionByName(later), path)
 
 
 def blocked_by(events: DataFrame) -> DataFrame:
     """Until when restored trades keep their configuration from new signals: the day of their exit, or for good."""
-    last = events.groupBy("config_id").agg(F.max_by(F.struct("ts", "remaining_lots"), "event_no").alias("e"))
-    until = F.when(F.col("e.remaining_lots") == 0, F.to_date("e.ts")).otherwise(F.lit("9999-12-31").cast("date"))
+    last = events.groupBy("config_id").agg(F.max_by(F.struct("day", "remaining_lots"), "event_no").alias("e"))
+    until = F.when(F.col("e.remaining_lots") == 0, F.col("e.day")).otherwise(F.lit("9999-12-31").cast("date"))
     return last.select("config_id", until.alias("blocked_until"))
 
 
-def positional_run(spark: SparkSession, root: str, signals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Events of restored trades and of ``signals`` from the feed's first day on, and the restored trades."""
-    cfg = tables.settings(spark, root)
-    path = config_path(spark, root)
-    first_day = path.ticks.agg(F.min("_d")).first()[0] or dt.date(1970, 1, 1)
-    saved = restore_positions(read_state_files(spark, tables.table_path(root, "prior_state_files")))
-    carried = materialize(ops.open_positions(saved, cfg, first_day))
+@dataclass
+class PositionalRun:
+    """What a run followed: restored trades, keys of the signals taken, and the events of both."""
+
+    carried: DataFrame
+    taken: DataFrame
+    events: DataFrame
+
+
+def positional_run(
+    spark: SparkSession, root: str, signals: DataFrame, saved: DataFrame, after: dt.date | None = None
+) -> PositionalRun:
+    """Follow open trades of the ``saved`` state and new ``signals`` from the feed's first day on, or from the day after ``after``."""
+    path = config_path(spark, root, after)
+    first_day = after + dt.timedelta(days=1) if after else path.ticks.agg(F.min("_d")).first()[0] or dt.date(1970, 1, 1)
+    carried = materialize(ops.open_positions(saved, tables.settings(spark, root), first_day))
     resumed = materialize(follow_positions(path, carried))
-    events = positional_ledger(spark, path, signals, blocked_by(resumed))
-    return materialize(resumed.unionByName(events.select(*ledger.EVENT_COLUMNS))), carried
+    events, taken = positional_ledger(spark, path, signals, blocked_by(resumed))
+    return PositionalRun(carried, taken, materialize(resumed.unionByName(events)))
+
+
+def state_before_feed(spark: SparkSession, root: str) -> DataFrame:
+    return restore_positions(read_state_files(spark, tables.table_path(root, "prior_state_files")))
 
 
 def positional_trades(spark: SparkSession, root: str) -> DataFrame:
     """Legacy trades of positional configurations carried across days, those
     open in the state saved before the feed included."""
-    return positional_run(spark, root, legacy_signal_rows(spark, root).where("product_type = 'positional'"))[0]
+    signals = legacy_signal_rows(spark, root).where("product_type = 'positional'")
+    return positional_run(spark, root, signals, state_before_feed(spark, root)).events.select(*ledger.EVENT_COLUMNS)
 
 
 def day_rollover(spark: SparkSession, root: str, today=None) -> DataFrame:
@@ -202,35 +240,45 @@ def day_rollover(spark: SparkSession, root: str, today=None) -> DataFrame:
     return ops.day_rollover(restored, tables.settings(spark, root), today)
 
 
-def end_states(events: DataFrame, signals: DataFrame, carried: DataFrame, settings: DataFrame, last_day) -> DataFrame:
-    """The state of each configuration's latest trade after ``last_day``, in the fields of a saved position."""
-    stops = signals.select(*KEY, "initial_stop").unionByName(carried.select(*KEY, "initial_stop"))
-    trades = events.groupBy(*KEY).agg(
-        F.max_by(F.struct("stage", "remaining_lots"), "event_no").alias("e"),
-        F.min_by("price", "event_no").alias("entry_price"),
-    ).join(stops, KEY)
-    latest = trades.groupBy("config_id").agg(F.max(F.struct("session_date", "e", "entry_price", "initial_stop")).alias("t"))
-    # A restored trade without a new event keeps the stage it was saved with.
-    stage = F.when(F.col("t.e.stage") == "carried", F.element_at(F.lit(["in_position", "t1_hit", "t2_hit", "t3_hit"]), F.col("done").cast("int") + 1))
-    known = latest.join(carried.select("config_id", "done"), "config_id", "left").join(settings, "config_id")
-    return known.select(
-        F.col("row_index").alias("file_id"), F.concat_ws("_", "symbol", "row_index").alias("key"), F.lit(last_day).alias("saved_date"),
-        F.lit(True).alias("signal_detected"), F.lit(True).alias("entry_taken"), (F.col("t.e.remaining_lots") == 0).alias("exited_today"),
-        stage.otherwise(F.col("t.e.stage")).alias("position_state"), "product_type", F.col("t.entry_price").alias("entry_price"),
-        F.col("t.e.remaining_lots").alias("remaining_lots"), F.col("t.initial_stop").alias("initial_sl"),
-    )
+def legacy_positional_run(spark: SparkSession, root: str, out_root: str | None = None, after: dt.date | None = None) -> DataFrame:
+    """The legacy long-only run over all sessions: restores open positions,
+    takes opening signals, follows trades across days, and saves the state of
+    every session's end with its price levels. Returns these states.
 
-
-def legacy_positional_run(spark: SparkSession, root: str, state_path: str | None = None) -> DataFrame:
-    """The legacy run: resume the positional trades saved before the feed,
-    follow them and new legacy signals across days, and write the state at the
-    end as state files that the next run restores. Returns the events."""
-    signals = materialize(legacy_signal_rows(spark, root))
-    events, carried = positional_run(spark, root, signals)
-    last = valid_ticks(tables.messages(spark, root)).agg(F.max("ts")).first()[0] or dt.datetime(1970, 1, 1)
-    states = end_states(events, signals, carried, tables.settings(spark, root), last.date())
-    state_files(states, last).write.mode("overwrite").parquet(state_path or scratch_table_path(spark, "legacy-state"))
-    return events
+    Under ``out_root`` it writes the trade events and one state file per
+    configuration and session. With ``after``, it starts again from the state
+    files written there up to that date, and replaces what came later.
+    """
+    out = out_root or scratch_table_path(spark, "legacy-run")
+    later = F.lit(True) if after is None else F.col("session_date") > F.lit(after)
+    saved = state_before_feed(spark, root)
+    if after is not None:
+        own = restore_positions(read_state_files(spark, f"{out}/state")).where(F.col("saved_date") <= F.lit(after))
+        saved = materialize(saved.unionByName(own))
+    signals = materialize(legacy_signal_rows(spark, root).where(later))
+    run = positional_run(spark, root, signals, saved, after)
+
+    fills = run.events.where("stage = 'in_position'").select(*KEY, F.col("price").alias("fill_price"))
+    levels = ops.legacy_levels(signals, fills).join(run.taken, KEY, "left_semi").drop("initial_stop")
+    kept = [*KEY, "product_type", "entry_lots", "initial_stop"]
+    trades = signals.select(*kept).join(levels.select(*KEY, *LADDER), KEY)
+    trades = trades.unionByName(run.carried.select(*kept, *LADDER, "saved_stage"), allowMissingColumns=True)
+    states = materialize(ops.session_states(trades, run.events, tables.sessions(spark, root).where(later)))
+
+    write_by_date(run.events.select(*ledger.EVENT_COLUMNS), "session_date", f"{out}/trade_events")
+    lines = tables.settings(spark, root).select("config_id", "row_index", "symbol", "product_type")
+    positions = states.join(lines, "config_id").withColumns({
+        "file_id": F.unix_date("session_date").cast("long") * 2**32 + F.col("row_index"),
+        "key": F.concat_ws("_", "symbol", "row_index"), "saved_date": F.col("session_date"), "signal_detected": F.lit(True),
+    })
+    saved_at = F.timestamp_add("DAY", F.lit(1), F.col("saved_date").cast("timestamp_ntz"))
+    write_by_date(state_files(positions, saved_at, "session_date"), "session_date", f"{out}/state")
+    return states
+
+
+def write_by_date(rows: DataFrame, date: str, path: str) -> None:
+    """Write ``rows`` in one partition per date, replacing only dates that they hold."""
+    rows.hint("rebalance", date).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date).parquet(path)
 
 
 # Reference SQL (DuckDB) for the legacy opening rules.

@@ -6,11 +6,11 @@ import json
 from pyspark.sql import functions as F
 
 from barflow.operators.ledger import ConfigPath
-from barflow.operators.legacy import open_positions
+from barflow.operators.legacy import open_positions, session_states
 from barflow.plans.legacy import blocked_by, follow_positions, legacy_positional_run
 from barflow.session import materialize
 from barflow.sources.settings import RAW_SETTINGS_SCHEMA, clean_settings
-from barflow.sources.state import STATE_FILE_SCHEMA, read_state_files, restore_positions
+from barflow.sources.state import STATE_FILE_SCHEMA, restore_positions
 
 FIRST = dt.date(2026, 2, 2)
 
@@ -57,16 +57,35 @@ def test_target_then_stop_on_later_days(spark):
     assert until == {"NSE:A_0": dt.date(2026, 2, 3), "NSE:B_1": dt.date(9999, 12, 31)}
 
 
-def test_saved_state_is_read_back(spark, sf001, scratch):
-    path = f"{scratch}/state"
-    events = legacy_positional_run(spark, sf001, path).collect()
-    assert any(e.stage == "carried" for e in events)
-    last = {}
-    for e in sorted(events, key=lambda e: (e.session_date, e.event_no)):
-        last[e.config_id] = e.remaining_lots
-    restored = restore_positions(read_state_files(spark, path)).collect()
-    assert sorted(r.remaining_lots for r in restored) == sorted(last.values())
-    assert all(r.position_state != "carried" and r.initial_sl is not None for r in restored)
+def test_a_restored_trade_keeps_its_saved_levels(spark):
+    # By these settings, the targets would be 113.06, 200, 300 and 400.
+    line = ["4"] + ["5"] * 4 + ["1"] * 4 + ["1", "100", "200", "300", "9:15", "15:15", "IO", "positional"]
+    cfg = clean_settings(spark.createDataFrame([(0, "NSE:A", "5", *line)], RAW_SETTINGS_SCHEMA))
+    levels = {"t1": 110.0, "t2": 120.0, "t3": 130.0, "t4": 140.0, "sl1": 104.0, "sl2": 116.0, "sl3": 126.0, "sl4": 136.0}
+    body = {"date": "2026-01-30", "positions": {"NSE:A_0": saved("t1_hit", 3, **levels)}}
+    files = spark.createDataFrame([(0, dt.datetime(2026, 1, 30, 23), json.dumps(body))], STATE_FILE_SCHEMA)
+    carried = materialize(open_positions(restore_positions(files), cfg, FIRST))
+    ticks = spark.createDataFrame(
+        [(k, "NSE:A", dt.datetime(2026, 2, 2 + k, 10), price) for k, price in enumerate([105.0, 121.0, 115.0])],
+        "seq long, symbol string, ts timestamp_ntz, ltp double",
+    )
+    events = materialize(follow_positions(ConfigPath(ticks, cfg), carried))
+    assert [r.stage for r in events.orderBy("event_no").collect()] == ["carried", "t2_hit", "exited_sl2"]
+    days = spark.createDataFrame([("NSE:A_0", FIRST + dt.timedelta(d)) for d in range(5)], "config_id string, session_date date")
+    states = session_states(carried, events, days).orderBy("session_date").collect()
+    assert [(r.session_date.day, r.position_state, r.remaining_lots, r.exited_today, r.t2, r.sl2) for r in states] == [
+        (2, "t1_hit", 3, False, 120.0, 116.0), (3, "t2_hit", 2, False, 120.0, 116.0), (4, "exited_sl2", 0, True, 120.0, 116.0),
+    ]
+
+
+def test_a_run_started_again_gives_the_same_later_sessions(spark, sf01, scratch):
+    whole = {(r.config_id, r.session_date): r for r in legacy_positional_run(spark, sf01, scratch).collect()}
+    dates = sorted({date for _, date in whole})
+    after = dates[len(dates) // 2]
+    assert any(r.session_date == after and r.entry_taken and not r.exited_today for r in whole.values())
+    assert {r.position_state for r in whole.values()} >= {"waiting_entry", "squared_off_stoptime"}
+    again = legacy_positional_run(spark, sf01, scratch, after).collect()
+    assert {(r.config_id, r.session_date): r for r in again} == {key: r for key, r in whole.items() if key[1] > after}
 
 
 def test_a_position_meets_only_the_days_a_stage_begins_and_ends(spark, monkeypatch):
