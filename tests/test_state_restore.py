@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+from barflow.operators.legacy import day_rollover
 from barflow.sources.state import STATE_FILE_SCHEMA, restore_positions, unreadable_state_files
 
 FIELDS = ["signal_detected", "entry_taken", "exited_today", "position_state", "entry_price", "remaining_lots",
@@ -64,3 +65,20 @@ def test_latest_file_per_saved_date(spark):
 
 def test_unreadable_files_are_counted(spark):
     assert unreadable_state_files(_files(spark)).first()["unreadable_files"] == len(BAD)
+
+
+def test_only_open_positional_trades_roll_over(spark):
+    """States and settings made up for the test."""
+    settings = spark.createDataFrame([(1, "positional"), (2, "intraday")], "row_index long, product_type string")
+    old, today = dt.date(2026, 2, 2), dt.date(2026, 2, 3)
+    rows = [
+        ("open_1", 1, old, "t1_hit", 10.0, 2, True, False, True), ("exited_1", 1, old, "exited_sl", 10.0, 0, True, True, True),
+        ("waiting_1", 1, old, "waiting_entry", None, 4, False, False, True), ("intraday_2", 2, old, "in_position", 10.0, 4, True, False, True),
+        ("unknown_9", 9, old, "in_position", 10.0, 4, True, False, True), ("superseded_1", 1, today, "in_position", 10.0, 4, True, False, False),
+        # A state saved today stays as it is, and hides the open one of the day before.
+        ("today_2", 2, old, "in_position", 10.0, 4, True, False, True), ("today_2", 2, today, "exited_sl", 10.0, 0, True, True, True),
+    ]
+    names = "key string, config_row long, saved_date date, position_state string, entry_price double, remaining_lots long"
+    restored = spark.createDataFrame(rows, f"{names}, entry_taken boolean, exited_today boolean, latest boolean")
+    kept = {(r["key"], r["position_state"]) for r in day_rollover(restored, settings, today).collect()}
+    assert kept == {("open_1", "t1_hit"), ("today_2", "exited_sl")}
