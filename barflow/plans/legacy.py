@@ -52,7 +52,7 @@ def legacy_levels(spark: SparkSession, root: str) -> DataFrame:
     """Legacy ladder per opening signal, from the fill price when the trigger
     was crossed, else from the trigger."""
     sig = materialize(legacy_signal_rows(spark, root))
-    path = ledger.TickPath(valid_ticks(tables.messages(spark, root)))
+    path = signal_day_path(tables.messages(spark, root), sig)
     start = sig.select(*KEY, "symbol", "trigger_price", F.col("signal_ts").alias("from_ts"), "stop_ts")
     found = path.first_and_last(start, F.col("ltp") >= F.col("trigger_price"))
     fills = found.select(*KEY, F.col("entry.ltp").alias("fill_price"))
@@ -212,7 +212,7 @@ def positional_run(
 ) -> PositionalRun:
     """Follow open trades of the ``saved`` state and new ``signals`` from the feed's first day on, or from the day after ``after``."""
     path = config_path(spark, root, after)
-    first_day = after + dt.timedelta(days=1) if after else path.ticks.agg(F.min("_d")).first()[0] or dt.date(1970, 1, 1)
+    first_day = after + dt.timedelta(days=1) if after else path.slots.extremes.agg(F.min("_d")).first()[0] or dt.date(1970, 1, 1)
     carried = materialize(ops.open_positions(saved, tables.settings(spark, root), first_day))
     resumed = materialize(follow_positions(path, carried))
     events, taken = positional_ledger(spark, path, signals, blocked_by(resumed))
