@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.time import add_minutes
+from barflow.session import materialize
 
 SERIES = ["symbol", "timeframe"]
 
@@ -33,9 +34,10 @@ def reconcile_bars(bars: DataFrame, ticks: DataFrame) -> DataFrame:
     by_series = ticks.select("symbol", "ts", "seq", "ltp").join(series, "symbol").withColumn("slot", _slot(F.col("ts")))
     inside = by_series.join(slots, [*SERIES, "slot"]).where("ts >= bar_ts AND ts < end_ts")
     covers = F.col("next_ts").isNull() | (F.col("ts") < F.col("next_ts"))
-    met = inside.groupBy(*SERIES, "bar_ts", F.to_date("ts").alias("date")).agg(
+    # Stored, as two results come from it: otherwise ticks would meet bars twice.
+    met = materialize(inside.groupBy(*SERIES, "bar_ts", F.to_date("ts").alias("date")).agg(
         F.max(F.struct("ts", "seq", "ltp")).alias("last"), F.count_if(covers).alias("covered")
-    )
+    ))
 
     last = met.groupBy(*SERIES, "bar_ts").agg(F.max("last").alias("last"))
     gap = F.abs(F.col("last.ltp") - F.col("close")) / F.nullif(F.col("close"), F.lit(0.0))

@@ -376,8 +376,10 @@ SELECT s.symbol, coalesce(x.close, 0.0) AS close FROM s LEFT JOIN x ON x.symbol
 
 def bar_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Missing bars, bars without ticks and differing closes of the fetched
-    history, per instrument, timeframe and date of the feed."""
-    return reconcile_bars(materialize(tables.history(spark, root)), distinct_ticks(tables.messages(spark, root)))
+    history, per instrument, timeframe and date of the feed. The distinct ticks
+    are stored, as they are read twice."""
+    ticks = distinct_ticks(tables.messages(spark, root)).select("symbol", "ts", "seq", "ltp")
+    return reconcile_bars(materialize(tables.history(spark, root)), materialize(ticks))
 
 
 # Reference SQL (DuckDB): every tick against every bar of its symbol.

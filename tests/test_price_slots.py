@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators.ledger import ConfigPath, SampledPath, TickPath
 from barflow.operators.ranking import rank_within
+from barflow.operators.reconciliation import reconcile_bars
 
 DAY = dt.date(2026, 2, 2)
 NINE = dt.datetime(2026, 2, 2, 9)
@@ -61,3 +62,12 @@ def test_ticks_are_numbered_without_shuffling_every_pair(spark):
     # The last join is followed by no exchange or sort of its rows.
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan.split("Join Inner")[0]
+
+
+def test_ticks_meet_bars_once_for_both_results(spark):
+    bars = spark.createDataFrame([("NSE:X", 5, NINE, 100.0)], "symbol string, timeframe int, bar_ts timestamp_ntz, close double")
+    ticks = spark.createDataFrame([("NSE:X", at(5), 1, 90.0), ("NSE:X", at(400), 2, 95.0)], "symbol string, ts timestamp_ntz, seq long, ltp double")
+    found = reconcile_bars(bars, ticks)
+    assert [(r.bars, r.empty_bars, r.uncovered_ticks, round(r.max_close_gap, 9)) for r in found.collect()] == [(1, 0, 1, 0.1)]
+    # The pairs are stored, so the result's own plan no longer deals bars to slots of time.
+    assert "explode" not in found._jdf.queryExecution().optimizedPlan().toString()
