@@ -43,8 +43,10 @@ def opening_signals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def legacy_signal_rows(spark: SparkSession, root: str) -> DataFrame:
-    sessions = _sessions_with_start(spark, root)
-    opening = ops.opening_signals(tables.config_bars(spark, root), sessions)
+    """Legacy signals in the ledger's shape. Bars and sessions are stored, as several
+    branches of the search read them and each would read the whole feed again."""
+    sessions = materialize(_sessions_with_start(spark, root))
+    opening = ops.opening_signals(materialize(tables.config_bars(spark, root)), sessions)
     return ops.legacy_signals(opening, sessions, signal_configs(tables.settings(spark, root)))
 
 
