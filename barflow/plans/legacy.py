@@ -124,11 +124,11 @@ class SavedLadderRules(PositionalRules):
 
 def config_path(spark: SparkSession, root: str, after: dt.date | None = None) -> ledger.ConfigPath:
     """The feed's valid ticks, or those later than the date ``after``, stored
-    once for all stages of positional trades."""
+    once, in slots of time, for all stages of positional trades."""
     ticks = valid_ticks(tables.messages(spark, root)).select("symbol", "ts", "seq", "ltp")
     if after is not None:
         ticks = ticks.where(F.to_date("ts") > F.lit(after))
-    return ledger.ConfigPath(materialize(ticks), materialize(tables.settings(spark, root)))
+    return ledger.ConfigPath(ticks, materialize(tables.settings(spark, root)))
 
 
 def with_session_day(events: DataFrame, path: ledger.ConfigPath) -> DataFrame:
