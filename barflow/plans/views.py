@@ -17,7 +17,7 @@ from barflow.plans.ingest import CLEAN_SETTINGS_SQL
 from barflow.plans.signals import SIGNAL_SCAN_SQL, signals_full
 from barflow.plans.ticks import SESSION_CALENDAR_SQL
 from barflow.plans.trades import TRADE_LEDGER_SQL, ledger_events
-from barflow.session import materialize, scratch_table_path
+from barflow.session import materialize, materialize_large, scratch_table_path
 from barflow.sources.settings import signal_configs
 from barflow.sources.state import read_positions_snapshot, write_positions_snapshot
 from barflow.sources.ticks import valid_ticks
@@ -97,7 +97,7 @@ def status_board(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     configs = signal_configs(settings)
     # Hourly bars give a price to configurations that can't signal, too.
     series = configs.select("symbol", "timeframe").union(settings.select("symbol", F.lit(60)))
-    bars = materialize(price_bars(known, series))
+    bars = materialize_large(price_bars(known, series))
     prices = bars.groupBy("symbol").agg(F.max_by("close", "bar_ts").alias("ltp"))
     complete = bars.where(add_minutes("bar_ts", F.col("timeframe")) <= t)
     sessions = materialize(session_calendar(configs, dates).where(F.col("session_date") == F.to_date(t)))
