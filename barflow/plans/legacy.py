@@ -17,7 +17,7 @@ from barflow.plans.ingest import CLEAN_SETTINGS_SQL, state_restore
 from barflow.plans.signals import CONFIG_SERIES_BARS_SQL
 from barflow.plans.ticks import SESSION_CALENDAR_SQL
 from barflow.plans.trades import signal_day_path
-from barflow.session import materialize, scratch_table_path
+from barflow.session import materialize, materialize_large, scratch_table_path
 from barflow.sources.settings import signal_configs
 from barflow.sources.state import LADDER, read_state_files, restore_positions, state_files
 from barflow.sources.ticks import valid_ticks
@@ -46,7 +46,7 @@ def legacy_signal_rows(spark: SparkSession, root: str) -> DataFrame:
     """Legacy signals in the ledger's shape. Bars and sessions are stored, as several
     branches of the search read them and each would read the whole feed again."""
     sessions = materialize(_sessions_with_start(spark, root))
-    opening = ops.opening_signals(materialize(tables.config_bars(spark, root)), sessions)
+    opening = ops.opening_signals(materialize_large(tables.config_bars(spark, root)), sessions)
     return ops.legacy_signals(opening, sessions, signal_configs(tables.settings(spark, root)))
 
 
